@@ -46,7 +46,7 @@ def parse_event_time(text: Column | str) -> Column:
     offset_minutes = F.when(no_offset, F.lit(0)).otherwise(sign * (zone_hours * 60 + zone_minutes))
     offset_ok = no_offset | ((zone_hours < 24) & (zone_minutes < 60))
     valid = shaped & (second_text.try_cast("int") < 60) & offset_ok
-    return F.when(valid, F.timestampadd("MINUTE", -offset_minutes, local))
+    return F.when(valid, F.timestamp_add("MINUTE", -offset_minutes, local))
 
 
 def local_time(utc: Column | str, zone: str = COURSE_TIME_ZONE) -> Column:

@@ -67,3 +67,15 @@ def distinct_pairs(outcomes: DataFrame) -> DataFrame:
     Rows equal in the pair are copies of one another, so any copy serves.
     """
     return outcomes.dropDuplicates(["subject_id", "assignment_id", "problem_id"])
+
+
+def attach_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row of ``df``.
+
+    The single row is broadcast and matched on a constant key, so the plan is a
+    broadcast hash join whose build side is one row whatever the data size.
+    """
+    key = "_single_row_key"
+    left = df.withColumn(key, F.lit(1))
+    right = F.broadcast(one_row.withColumn(key, F.lit(1)))
+    return left.join(right, key, "left").drop(key)
