@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursepulse.operators import approx as A
 from coursepulse.operators import concepts as K
 from coursepulse.operators import quality as Q
 from coursepulse.operators import students as S
@@ -124,3 +125,23 @@ def run_student_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     features = S.student_feature_table(_t(spark, folder, "roster"), _t(spark, folder, "outcomes"), _t(spark, folder, "event_log"))
     path = write_table_version(features, run_folder(spark, "student_feature_table"))
     return spark.read.parquet(path)
+
+
+def run_approx_students_per_problem(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_students_per_problem(_t(spark, folder, "event_log"))
+
+
+def run_approx_score_quantiles_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_score_quantiles_by_hour(_t(spark, folder, "event_log"))
+
+
+def run_approx_daily_active_students(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_daily_active_students(_t(spark, folder, "event_log"))
+
+
+def run_approx_time_to_solve_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_time_to_solve_quantiles(L.time_to_first_success(_t(spark, folder, "event_log")))
+
+
+def run_frequent_problems(spark: SparkSession, folder: str) -> DataFrame:
+    return A.frequent_problems(_t(spark, folder, "event_log"))
