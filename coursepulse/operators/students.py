@@ -203,16 +203,15 @@ FROM {TIMED_EVENTS} t WHERE subject_id IS NOT NULL GROUP BY subject_id
 """
 
 
-def student_event_rollup(events: DataFrame) -> DataFrame:
-    """Per student: the event counts, score sums and time range the feature tables use."""
-    timed = timed_events(
-        events,
-        ["subject_id", "problem_id", "event_type", "score", "compile_result"],
-        where=F.col("subject_id").isNotNull(),
-        keep_untimed=True,
-    )
+def student_problem_rollup(timed: DataFrame) -> DataFrame:
+    """Per (student, problem id): the mergeable counts, sums and time range of their events.
+
+    Expects distinct events with ``event_time`` (NULL when untimed). Every
+    measure is a count, sum, min or max, so the rollup also works as a
+    streaming aggregation and as a partial result to combine later.
+    """
     is_compile = F.col("event_type") == COMPILE
-    per_problem = timed.groupBy("subject_id", "problem_id").agg(
+    return timed.groupBy("subject_id", "problem_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("score").alias("score_sum"),
         F.count("score").alias("score_n"),
@@ -225,6 +224,10 @@ def student_event_rollup(events: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
     )
+
+
+def student_rollup_from_problems(per_problem: DataFrame) -> DataFrame:
+    """Per student, from ``student_problem_rollup`` rows."""
     return per_problem.groupBy("subject_id").agg(
         F.sum("n").cast("bigint").alias("events"),
         F.sum(F.when(F.col("problem_id").isNotNull(), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("problem_events"),
@@ -243,6 +246,15 @@ def student_event_rollup(events: DataFrame) -> DataFrame:
     )
 
 
+ROLLUP_INPUT = ["subject_id", "problem_id", "event_type", "score", "compile_result"]
+
+
+def student_event_rollup(events: DataFrame) -> DataFrame:
+    """Per student: the event counts, score sums and time range the feature tables use."""
+    timed = timed_events(events, ROLLUP_INPUT, where=F.col("subject_id").isNotNull(), keep_untimed=True)
+    return student_rollup_from_problems(student_problem_rollup(timed))
+
+
 def activity_from_rollup(rollup: DataFrame) -> DataFrame:
     """The eight activity features from ``student_event_rollup``."""
     span = seconds_between("first_time", "last_time")

@@ -88,6 +88,11 @@ FROM {TIMED_EVENTS} t WHERE event_time IS NOT NULL GROUP BY 1
 def study_sessions(events: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     """Work sessions split where a student is inactive for more than ``gap_minutes``."""
     timed = timed_events(events, ["subject_id", "event_type", "problem_id"], where=F.col("subject_id").isNotNull())
+    return sessions_from_timed(timed, gap_minutes)
+
+
+def sessions_from_timed(timed: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
+    """Sessions from distinct timed events (event_id, subject_id, event_type, problem_id, event_time)."""
     sessions = with_session_start(timed, gap_seconds=gap_minutes * 60.0)
     summary = sessions.groupBy("subject_id", "session_start").agg(
         F.max("event_time").alias("session_end"),
