@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coursepulse.operators import approx as A
 from coursepulse.operators import concepts as K
 from coursepulse.operators import quality as Q
+from coursepulse.operators import report as R
 from coursepulse.operators import students as S
 from coursepulse.operators import timeline as L
 from coursepulse.session import run_folder
@@ -145,3 +146,7 @@ def run_approx_time_to_solve_quantiles(spark: SparkSession, folder: str) -> Data
 
 def run_frequent_problems(spark: SparkSession, folder: str) -> DataFrame:
     return A.frequent_problems(_t(spark, folder, "event_log"))
+
+
+def run_course_activity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return R.course_activity_report(_t(spark, folder, "event_log"), _t(spark, folder, "roster"), _t(spark, folder, "outcomes"))

@@ -59,3 +59,16 @@ def test_sessions_law(spark, small_dir):
     per_student = sessions.groupBy("subject_id").agg({"events": "sum"}).withColumnRenamed("sum(events)", "n")
     mismatch = per_student.join(timed, "subject_id").where("n != timed_events").count()
     assert mismatch == 0
+
+
+def test_activity_report_sections_match_their_queries(spark, small_dir):
+    from coursepulse.plans import problem_jobs, student_jobs
+
+    report = J.run_course_activity_report(spark, small_dir)
+    sections = {r["section"]: r["n"] for r in report.groupBy("section").agg({"*": "count"}).withColumnRenamed("count(1)", "n").collect()}
+    assert sections["student_counts"] == 2
+    assert sections["runs_by_hour"] == student_jobs.run_runs_by_hour(spark, small_dir).count()
+    assert sections["problem_struggle"] == 3 * problem_jobs.run_problem_struggle(spark, small_dir).count()
+    counts = student_jobs.run_student_counts(spark, small_dir).first()
+    got = {r["metric"]: r["value"] for r in report.where("section = 'student_counts'").collect()}
+    assert got == {"students_in_log": counts[0], "students_in_roster": counts[1]}
