@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,33 +93,36 @@ USING (assignment_id, problem_id)
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson r and pair count for every ordered pair of numeric columns.
 
-    Each pair uses the rows where both values are present. All pairs come from a
-    single aggregation pass; the result is reshaped into one row per pair.
+    Each pair uses the rows where both values are present. Every row emits one
+    (pair, x, y) value per unordered column pair, a fixed expansion of
+    c(c+1)/2 values per row, and a single grouped aggregation with map-side
+    combining reduces them to one row per pair, however many rows there are.
     """
     if columns is None:
         columns = ["grade", *FEATURE_COLUMNS]
-    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    aggs = []
-    for i, a in enumerate(columns):
-        aggs.append(F.count(a).alias(f"n_{i}_{i}"))
-        aggs.append(pearson(F.col(a), F.col(a)).alias(f"r_{i}_{i}"))
-    for (i, a), (j, b) in combinations(enumerate(columns), 2):
-        aggs.append(F.regr_count(F.col(a), F.col(b)).alias(f"n_{i}_{j}"))
-        aggs.append(pearson(F.col(a), F.col(b)).alias(f"r_{i}_{j}"))
-    wide = values.agg(*aggs)
-    cells = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            lo, hi = min(i, j), max(i, j)
-            cells.append(
-                F.struct(
-                    F.lit(a).alias("feature_a"),
-                    F.lit(b).alias("feature_b"),
-                    F.col(f"n_{lo}_{hi}").cast("bigint").alias("n"),
-                    F.col(f"r_{lo}_{hi}").alias("r"),
-                )
+    spark = df.sparkSession
+    unordered = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(k).alias("pair"),
+                F.col(columns[i]).cast("double").alias("x"),
+                F.col(columns[j]).cast("double").alias("y"),
             )
-    return wide.select(F.inline(F.array(*cells)))
+            for k, (i, j) in enumerate(unordered)
+        ]
+    )
+    stats = df.select(F.inline(cells)).groupBy("pair").agg(
+        F.regr_count("y", "x").alias("n"), pearson(F.col("y"), F.col("x")).alias("r")
+    )
+    # One row per ordered pair of column names: bounded by the number of columns squared.
+    layout = spark.createDataFrame(
+        [(k, columns[i], columns[j]) for k, (i, j) in enumerate(unordered)]
+        + [(k, columns[j], columns[i]) for k, (i, j) in enumerate(unordered) if i != j],
+        "pair int, feature_a string, feature_b string",
+    )
+    joined = layout.join(F.broadcast(stats), "pair", "left")
+    return joined.select("feature_a", "feature_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "r")
 
 
 def _correlation_sql(columns: list[str]) -> str:
