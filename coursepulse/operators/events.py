@@ -3,8 +3,12 @@
 The log is delivered at least once: about one event in a hundred arrives twice
 with the same ``event_id`` and identical values. Analyses filter first (copies
 are identical, so a filter keeps or drops all copies alike), project the
-columns they need, and only then drop copies with one shuffle keyed by
-``event_id``, which spreads evenly however skewed students or problems are.
+columns they need, and only then drop copies with one shuffle. Because copies
+are identical, ``distinct()`` over the projected columns (event_id included)
+drops exactly the copies; it plans as a hash aggregate, where keeping the
+first row per event_id would need a sort-based aggregate for text columns.
+The shuffle is keyed by a hash that includes event_id, so it spreads evenly
+however skewed students or problems are.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ def distinct_events(events: DataFrame, columns: list[str] | None = None, where:
     df = events if where is None else events.where(where)
     if columns is not None:
         df = df.select("event_id", *[c for c in columns if c != "event_id"])
-    return df.dropDuplicates(["event_id"])
+    return df.distinct()
 
 
 def timed_events(events: DataFrame, columns: list[str], where: Column | None = None, keep_untimed: bool = False) -> DataFrame:
@@ -41,7 +45,7 @@ def timed_events(events: DataFrame, columns: list[str], where: Column | None = N
     if not keep_untimed:
         df = df.where(F.col("event_time").isNotNull())
     wanted = ["event_id", *[c for c in columns if c not in ("event_id", "event_time")], "event_time"]
-    return df.select(*wanted).dropDuplicates(["event_id"])
+    return df.select(*wanted).distinct()
 
 
 def has_keys(*names: str) -> Column:
@@ -64,9 +68,10 @@ def count_where(condition: Column) -> Column:
 def distinct_pairs(outcomes: DataFrame) -> DataFrame:
     """Outcome rows, each (subject_id, assignment_id, problem_id) pair once.
 
-    Rows equal in the pair are copies of one another, so any copy serves.
+    Rows equal in the pair are copies of one another (identical rows), so
+    ``distinct()`` keeps one of each and plans as a hash aggregate.
     """
-    return outcomes.dropDuplicates(["subject_id", "assignment_id", "problem_id"])
+    return outcomes.distinct()
 
 
 def attach_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:

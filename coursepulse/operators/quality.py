@@ -28,8 +28,8 @@ def reasons_array(rules: list[tuple[str, Column]]) -> Column:
 
 
 def dedupe_event_log(events: DataFrame) -> DataFrame:
-    """One row per event_id with all its columns; copies are identical, so any one serves."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event_id with all its columns; copies are identical rows, so ``distinct()`` serves."""
+    return events.distinct()
 
 
 DEDUPE_EVENT_LOG_SQL = f"SELECT {', '.join(EVENT_COLUMNS)} FROM {DISTINCT_EVENTS} e"
@@ -169,7 +169,7 @@ def attempts_reconciliation(outcomes: DataFrame, events: DataFrame) -> DataFrame
     """Outcome attempts against logged Compile events per (student, problem) pair."""
     compiles = distinct_events(events, PAIR, where=(F.col("event_type") == COMPILE) & has_keys(*PAIR))
     logged = compiles.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("logged_compiles"))
-    reported = outcomes.dropDuplicates(PAIR).select(*PAIR, "attempts", F.lit(True).alias("_has_outcome"))
+    reported = outcomes.select(*PAIR, "attempts").distinct().withColumn("_has_outcome", F.lit(True))
     joined = reported.join(logged, PAIR, "full_outer")
     logged_n = F.coalesce("logged_compiles", F.lit(0)).cast("bigint")
     difference = F.col("attempts") - logged_n
