@@ -5,6 +5,12 @@ training set grows with the number of students, not with the event log. Rows
 are hash-partitioned by key and sorted before fitting so that a rerun on the
 same data and settings fits the same model. Missing feature values are filled
 with the training rows' means (0 for a feature missing on every training row).
+
+The split rows are checkpointed to the shared checkpoint folder: the fit and
+the later predictions and metrics read them from there instead of recomputing
+the per-student features from the whole event log, and a lost executor does
+not force that recomputation either. Training rows are cached only while a
+model is fitted.
 """
 
 from __future__ import annotations
@@ -25,6 +31,7 @@ from coursepulse.operators.concepts import bounded_broadcast
 from coursepulse.operators.events import attach_single_row, has_keys
 from coursepulse.operators.split import graded_students, holdout_split
 from coursepulse.operators.students import FEATURE_COLUMNS, activity_features, phase_features
+from coursepulse.session import checkpoint_root
 
 SEED = 42
 NUM_TREES = 100
@@ -48,6 +55,12 @@ def _fit_layout(df: DataFrame, key_cols: list[str]) -> DataFrame:
     return df.repartition(parts, *key_cols).sortWithinPartitions(*key_cols)
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def impute_from(train: DataFrame, rows: DataFrame, features: list[str]) -> DataFrame:
     """Fill missing feature values in ``rows`` with the means over ``train``."""
     means = train.agg(*[F.avg(F.col(c).cast("double")).alias(f"_mean_{c}") for c in features])
@@ -68,7 +81,7 @@ def fit_forest_regressor(
     fraction: float = 0.2,
 ) -> FittedGradeModel:
     """Hold out a seeded fifth of ``rows`` and fit a random-forest regressor on the rest."""
-    split = holdout_split(rows, key_cols, fraction, seed).persist()
+    split = materialise(holdout_split(rows, key_cols, fraction, seed))
     train_raw = split.where(~F.col("is_test"))
     test_raw = split.where(F.col("is_test"))
     assembler = VectorAssembler(inputCols=features, outputCol="features")
@@ -83,6 +96,7 @@ def fit_forest_regressor(
         seed=seed,
     )
     model = forest.fit(train)
+    train.unpersist()
     test = assembler.transform(impute_from(train_raw, test_raw, features))
     predictions = model.transform(test).select(*key_cols, F.col("prediction").alias("predicted_grade"))
     return FittedGradeModel(model, features, train_raw, predictions)
@@ -153,13 +167,14 @@ def linear_grade_model(linear_rows: DataFrame, seed: int = SEED) -> tuple[DataFr
     training rows. The normal-equation solver gives the exact least-squares fit.
     """
     complete = linear_rows.dropna().distinct()
-    split = holdout_split(complete, ["subject_id", "grade"], 0.2, seed).persist()
+    split = materialise(holdout_split(complete, ["subject_id", "grade"], 0.2, seed))
     assembler = VectorAssembler(inputCols=LINEAR_FEATURES, outputCol="features")
     prepared = assembler.transform(split.withColumns({c: F.col(c).cast("double") for c in LINEAR_FEATURES}))
     train = _fit_layout(prepared.where(~F.col("is_test")), ["subject_id", "grade"]).persist()
     model = LinearRegression(
         featuresCol="features", labelCol="grade", solver="normal", regParam=0.0, elasticNetParam=0.0, fitIntercept=True
     ).fit(train)
+    train.unpersist()
     predictions = model.transform(prepared.where(F.col("is_test"))).select(
         "subject_id", "grade", F.col("prediction").alias("predicted_grade")
     )
@@ -206,13 +221,14 @@ def struggle_classifier(outcomes: DataFrame, seed: int = SEED, num_trees: int =
         "label",
         F.col("label").cast("double").alias("label_f"),
     )
-    split = holdout_split(pairs, keys, 0.2, seed).persist()
+    split = materialise(holdout_split(pairs, keys, 0.2, seed))
     assembler = VectorAssembler(inputCols=["attempts_f", "correct_f"], outputCol="features")
     prepared = assembler.transform(split)
     train = _fit_layout(prepared.where(~F.col("is_test")), keys).persist()
     model = RandomForestClassifier(
         featuresCol="features", labelCol="label_f", numTrees=num_trees, seed=seed, maxDepth=MAX_DEPTH
     ).fit(train)
+    train.unpersist()
     return model.transform(prepared.where(F.col("is_test"))).select(
         *keys, "label", (F.col("prediction") > 0.5).alias("predicted_label")
     )
@@ -232,12 +248,13 @@ def student_segments(behaviour: DataFrame, k: int = 3, seed: int = SEED, max_ite
     Cluster ids run 0, 1, 2 in ascending order of the segment's mean unscaled
     avg_score, so ids are stable across reruns.
     """
-    students = behaviour.where(F.col("subject_id").isNotNull())
+    students = materialise(behaviour.where(F.col("subject_id").isNotNull()))
     scaled = standardized_features(students, BEHAVIOUR_COLUMNS)
     assembler = VectorAssembler(inputCols=[f"{c}_z" for c in BEHAVIOUR_COLUMNS], outputCol="features")
     prepared = _fit_layout(assembler.transform(scaled.na.fill(0.0)), ["subject_id"]).persist()
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-12, featuresCol="features", predictionCol="raw_cluster").fit(prepared)
     assigned = model.transform(prepared).select("subject_id", "raw_cluster").join(students, "subject_id", "inner")
+    prepared.unpersist()
     # One row per fitted cluster (at most k), so the renumbering table is tiny.
     order = assigned.groupBy("raw_cluster").agg(F.avg("avg_score").alias("_mean_score"))
     renumber = order.select(

@@ -116,9 +116,9 @@ SELECT * FROM x WHERE len(reasons) > 0
 def check_outcomes(outcomes: DataFrame, problems: DataFrame, events: DataFrame) -> DataFrame:
     """Every distinct outcome pair with its values, copies and broken rules."""
     others = [c for c in outcomes.columns if c not in PAIR]
-    pairs = outcomes.groupBy(*PAIR).agg(
-        F.count(F.lit(1)).alias("copies"), *[F.first(c, ignorenulls=False).alias(c) for c in others]
-    )
+    # Rows equal in the pair are identical, so grouping on every column gives
+    # one row per pair with its copies, as a hash aggregate.
+    pairs = outcomes.groupBy(*PAIR, *others).agg(F.count(F.lit(1)).alias("copies"))
     catalogue = bounded_broadcast(problems.select("problem_id", F.col("assignment_id").alias("_catalogue_assignment")))
     logged = events.where(has_keys(*PAIR)).groupBy(*PAIR).agg(F.lit(True).alias("_in_log"))
     joined = pairs.join(catalogue, "problem_id", "left").join(logged, PAIR, "left")

@@ -196,18 +196,23 @@ def score_progression(events: DataFrame) -> DataFrame:
     """Per (student, problem): runs, first, last and best run score, and whether it improved.
 
     First and last come from ``min_by`` / ``max_by`` over (time, event_id), an
-    ordinary aggregate, so no per-pair sort is needed.
+    ordinary aggregate that combines map-side, so no per-pair sort is needed.
     """
     runs = timed_events(
         events,
         [*PAIR, "score"],
         where=(F.col("event_type") == RUN) & has_keys(*PAIR, "score"),
     )
-    order = F.struct("event_time", "event_id")
-    stats = runs.groupBy(*PAIR).agg(
+    # One decimal sort key holding (time in microseconds, event_id) keeps the
+    # min_by / max_by buffers fixed-width, so the aggregate stays hash-based.
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("event_time"))
+    order = micros.cast("decimal(38,0)") * F.lit(str(10**20)).cast("decimal(38,0)") + (
+        F.col("event_id").cast("decimal(38,0)") + F.lit(str(2**63)).cast("decimal(38,0)")
+    )
+    stats = runs.withColumn("_order", order.cast("decimal(38,0)")).groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("runs"),
-        F.min_by("score", order).alias("first_score"),
-        F.max_by("score", order).alias("last_score"),
+        F.min_by("score", "_order").alias("first_score"),
+        F.max_by("score", "_order").alias("last_score"),
         F.max("score").alias("best_score"),
     )
     return stats.withColumn("improved", F.col("best_score") > F.col("first_score"))
@@ -265,17 +270,27 @@ def submissions(events: DataFrame) -> DataFrame:
         keep_untimed=True,
     )
     is_run = F.col("event_type") == RUN
-    return logged.groupBy("code_state_id").agg(
-        F.min("subject_id").alias("subject_id"),
-        F.min("assignment_id").alias("assignment_id"),
-        F.min("problem_id").alias("problem_id"),
+    # Text columns are grouping keys of the first step (hash-based); the
+    # text minimum is then taken over about one row per snapshot.
+    per_owner = logged.groupBy("code_state_id", *PAIR).agg(
         F.count(F.lit(1)).alias("events"),
-        (count_where((F.col("event_type") == COMPILE) & (F.col("compile_result") == SUCCESS)) > 0).alias("compiled"),
+        count_where((F.col("event_type") == COMPILE) & (F.col("compile_result") == SUCCESS)).alias("compiled_ok"),
         count_where(F.col("event_type") == COMPILE_ERROR).alias("compile_errors"),
         count_where(is_run).alias("runs"),
         F.max(F.when(is_run, F.col("score"))).alias("best_score"),
         F.min("event_time").alias("first_event"),
     )
+    return per_owner.groupBy("code_state_id").agg(
+        F.min("subject_id").alias("subject_id"),
+        F.min("assignment_id").alias("assignment_id"),
+        F.min("problem_id").alias("problem_id"),
+        F.sum("events").cast("bigint").alias("events"),
+        (F.sum("compiled_ok") > 0).alias("compiled"),
+        F.sum("compile_errors").cast("bigint").alias("compile_errors"),
+        F.sum("runs").cast("bigint").alias("runs"),
+        F.max("best_score").alias("best_score"),
+        F.min("first_event").alias("first_event"),
+    )
 
 
 SUBMISSIONS_SQL = f"""
