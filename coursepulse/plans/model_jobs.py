@@ -64,3 +64,18 @@ def run_cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
 def run_segment_grades(spark: SparkSession, folder: str) -> DataFrame:
     segments = M.student_segments(behaviour_features(_t(spark, folder, "event_log")))
     return M.segment_grades(segments, _t(spark, folder, "roster"))
+
+
+def run_linear_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    rows = linear_features(_t(spark, folder, "roster"), _t(spark, folder, "event_log"), _t(spark, folder, "outcomes"))
+    predictions, train = M.linear_grade_model(rows)
+    return M.regression_metrics(predictions, train)
+
+
+def run_early_warning_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    fitted = M.early_warning_grade_model(_t(spark, folder, "roster"), _t(spark, folder, "outcomes"), _t(spark, folder, "event_log"))
+    return M.regression_metrics(fitted.predictions, fitted.train)
+
+
+def run_struggle_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return M.classifier_accuracy(M.struggle_classifier(_t(spark, folder, "outcomes")))

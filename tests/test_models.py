@@ -160,3 +160,12 @@ def test_actual_vs_predicted_line(spark, small_dir):
     assert rows
     for row in rows:
         assert row["line_min"] <= row["grade"] <= row["line_max"]
+
+
+def test_metric_reports(spark, small_dir):
+    for job in (J.run_linear_model_metrics, J.run_early_warning_metrics):
+        row = job(spark, small_dir).first()
+        assert row["test_rows"] > 0 and row["mse"] >= 0 and row["mae"] ** 2 <= row["mse"] + 1e-12
+        assert row["r2"] is None or row["r2"] <= 1
+    acc = J.run_struggle_classifier_accuracy(spark, small_dir).first()
+    assert acc["test_rows"] > 0 and 0 <= acc["accuracy"] <= 1
