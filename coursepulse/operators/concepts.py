@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.sqltext import DISTINCT_EVENTS, DISTINCT_PAIRS
-from coursepulse.operators.events import attach_single_row, count_where, distinct_events, distinct_pairs
+from coursepulse.operators.events import attach_single_row, count_where, distinct_events, distinct_pairs, left_join_keyed
 from coursepulse.sources.schemas import CONCEPT_FLAGS
 
 # The catalogue is a fixed list of problems (one row per problem), so its concept
@@ -140,7 +140,7 @@ def events_with_code(events: DataFrame, code_states: DataFrame) -> DataFrame:
     """Each distinct event with the source text of its code snapshot, byte for byte."""
     logged = distinct_events(events, ["subject_id", "assignment_id", "problem_id", "event_type", "code_state_id"])
     snapshots = code_states.select("code_state_id", "code", F.lit(True).alias("has_snapshot"))
-    joined = logged.join(snapshots, "code_state_id", "left")
+    joined = left_join_keyed(logged, snapshots, "code_state_id")
     return joined.select(
         "event_id",
         "subject_id",

@@ -84,3 +84,14 @@ def attach_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     left = df.withColumn(key, F.lit(1))
     right = F.broadcast(one_row.withColumn(key, F.lit(1)))
     return left.join(right, key, "left").drop(key)
+
+
+def left_join_keyed(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``key``, with NULL-key rows kept out of the shuffle.
+
+    A NULL key never matches, yet a sort-merge join would hash every NULL-key
+    row to the same partition; those rows skip the join and get NULL columns
+    from ``right`` instead.
+    """
+    keyed = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    return keyed.unionByName(left.where(F.col(key).isNull()), allowMissingColumns=True)

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from coursepulse.functions.sqltext import DISTINCT_EVENTS, DISTINCT_PAIRS, EVENT_TIME
 from coursepulse.functions.timeparse import parse_event_time
 from coursepulse.operators.concepts import bounded_broadcast
-from coursepulse.operators.events import COMPILE, RUN, distinct_events, has_keys
+from coursepulse.operators.events import COMPILE, RUN, distinct_events, has_keys, left_join_keyed
 from coursepulse.sources.schemas import SCHEMAS
 
 EVENT_COLUMNS = [f.name for f in SCHEMAS["event_log"].fields]
 PAIR = ["subject_id", "assignment_id", "problem_id"]
-STUDENT_ID = r"^[0-9a-f]{32}$"
+STUDENT_ID = r"^[0-9a-f]{32}\z"
 
 
 def reasons_array(rules: list[tuple[str, Column]]) -> Column:
@@ -40,7 +40,7 @@ def check_event_log(events: DataFrame, problems: DataFrame, code_states: DataFra
     logged = distinct_events(events)
     known_problems = bounded_broadcast(problems.select("problem_id").distinct().withColumn("_known_problem", F.lit(True)))
     snapshots = code_states.select("code_state_id", F.lit(True).alias("_known_snapshot"))
-    joined = logged.join(known_problems, "problem_id", "left").join(snapshots, "code_state_id", "left")
+    joined = left_join_keyed(logged.join(known_problems, "problem_id", "left"), snapshots, "code_state_id")
     score = F.col("score")
     rules = [
         ("bad_score", score.isNotNull() & ((score < 0) | (score > 1) | (F.col("event_type") != RUN))),

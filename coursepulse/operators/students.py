@@ -22,6 +22,7 @@ from coursepulse.operators.events import (
     distinct_events,
     distinct_pairs,
     has_keys,
+    left_join_keyed,
     timed_events,
 )
 from coursepulse.operators.sequence import with_previous_time
@@ -129,7 +130,7 @@ def events_with_grade(events: DataFrame, roster: DataFrame) -> DataFrame:
     ]
     logged = distinct_events(events, columns)
     grades = roster.where(F.col("subject_id").isNotNull()).select("subject_id", "grade").distinct()
-    return logged.join(grades, "subject_id", "left").select("event_id", *columns, "grade")
+    return left_join_keyed(logged, grades, "subject_id").select("event_id", *columns, "grade")
 
 
 EVENTS_WITH_GRADE_SQL = f"""

@@ -31,6 +31,7 @@ TEXTS = [
     (None, None),
     ("2026-02-03  21:07:44", None),
     (" 2026-02-03T21:07:44", None),
+    ("2026-02-03T21:07:44\n", None),
 ]
 
 
