@@ -99,3 +99,40 @@ def test_restart_resumes_without_loss_or_repeats(spark, odd_dir):
     assert table.count() == table.select("event_id").distinct().count()
     assert table.count() == con.execute("SELECT COUNT(DISTINCT event_id) FROM event_log").fetchone()[0]
     assert_same_rows(hours, con, C.RUNS_BY_HOUR_SQL)
+
+
+def _write_events(path, rows):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    names = ["event_id", "subject_id", "assignment_id", "problem_id", "code_state_id", "event_type", "score",
+             "server_timestamp", "server_timezone", "compile_result"]
+    types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.float64(),
+             pa.string(), pa.string(), pa.string()]
+    columns = {n: pa.array([r[i] for r in rows], type=t) for i, (n, t) in enumerate(zip(names, types))}
+    pq.write_table(pa.table(columns), path)
+
+
+def test_late_event_bridges_sessions(spark):
+    base = tempfile.mkdtemp(prefix="run-sessions-")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    clean, sessions, work = (os.path.join(base, n) for n in ("clean", "sessions", "work"))
+    # Made-up events of one student: 10:00 and 10:50 are two sessions until 10:25 arrives late.
+    first = [
+        (1, "s", 1, 1, "c1", "Run.Program", 0.5, "2026-02-03T10:00:00", "0", None),
+        (2, "s", 1, 1, "c2", "Run.Program", 1.0, "2026-02-03T10:50:00", "0", None),
+    ]
+    _write_events(os.path.join(landing, "part-000.parquet"), first)
+    E.ingest_events(spark, landing, clean, os.path.join(work, "ingest"))
+    E.refresh_sessions(spark, clean, sessions, os.path.join(work, "sessions"))
+    assert spark.read.parquet(E.latest_version_path(spark, sessions)).count() == 2
+    late = [
+        (3, "s", 1, 1, "c3", "Compile", None, "2026-02-03T10:25:00", "0", "Success"),
+        (1, "s", 1, 1, "c1", "Run.Program", 0.5, "2026-02-03T10:00:00", "0", None),
+    ]
+    _write_events(os.path.join(landing, "part-001.parquet"), late)
+    E.ingest_events(spark, landing, clean, os.path.join(work, "ingest"))
+    E.refresh_sessions(spark, clean, sessions, os.path.join(work, "sessions"))
+    rows = spark.read.parquet(E.latest_version_path(spark, sessions)).collect()
+    assert [(r["events"], r["runs"], r["duration_seconds"]) for r in rows] == [(3, 2, 3000.0)]
