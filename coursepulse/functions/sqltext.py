@@ -1,7 +1,7 @@
-"""Shared pieces of the reference SQL that states, in DuckDB, what queries return.
+"""Shared pieces of the DuckDB statements that state what each query returns.
 
-The reference SQL of each query lives beside the query's code and is built from
-these pieces. It runs over views named after the data-set tables.
+The expected-result SQL of each query lives beside the query's code and is
+built from these pieces. It runs over views named after the data-set tables.
 """
 
 from __future__ import annotations

@@ -120,10 +120,10 @@ def dataset_properties(metadata: DataFrame) -> DataFrame:
     scope = (F.col("property") == "EventOrderScopeColumns") & (
         F.array_sort(F.split(F.col("value"), ";")) == F.array(*[F.lit(c) for c in ORDER_SCOPE])
     )
-    verdict = metadata.agg(
+    check_status = metadata.agg(
         (F.coalesce(F.bool_or(consistent), F.lit(False)) & F.coalesce(F.bool_or(scope), F.lit(False))).alias("ordering_ok")
     )
-    return attach_single_row(metadata.select("property", "value"), verdict)
+    return attach_single_row(metadata.select("property", "value"), check_status)
 
 
 DATASET_PROPERTIES_SQL = """

@@ -81,19 +81,19 @@ def run_attempts_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_checked(checked: DataFrame, table_root: str) -> dict[str, str]:
-    """Write checked records once, split by verdict into two folders.
+    """Write checked records once, split by check_status into two folders.
 
     Returns the folders of the ``quarantined`` and ``passed`` tables.
     """
-    verdict = F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("passed"))
-    path = write_table_version(checked.withColumn("verdict", verdict), table_root, partition_by=["verdict"])
-    return {"quarantined": f"{path}/verdict=quarantined", "passed": f"{path}/verdict=passed"}
+    check_status = F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("passed"))
+    path = write_table_version(checked.withColumn("check_status", check_status), table_root, partition_by=["check_status"])
+    return {"quarantined": f"{path}/check_status=quarantined", "passed": f"{path}/check_status=passed"}
 
 
 def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     try:
         return spark.read.schema(like.schema).parquet(path)
-    except Exception:  # no record has this verdict, so the folder was not written
+    except Exception:  # no record has this check_status, so the folder was not written
         return spark.createDataFrame([], like.schema)
 
 

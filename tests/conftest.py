@@ -79,10 +79,10 @@ def normalised_rows(rows, digits=6):
 
 
 def assert_same_rows(spark_df, con, sql, digits=6):
-    """The Spark result and the DuckDB reference hold the same rows (as multisets)."""
-    reference = con.execute(sql)
-    ref_cols = [d[0] for d in reference.description]
-    ref_rows = reference.fetchall()
+    """The Spark result and the DuckDB statement hold the same rows (as multisets)."""
+    expected = con.execute(sql)
+    ref_cols = [d[0] for d in expected.description]
+    ref_rows = expected.fetchall()
     assert spark_df.columns == ref_cols, (spark_df.columns, ref_cols)
     got = [tuple(r) for r in spark_df.collect()]
     import datetime

@@ -1,4 +1,4 @@
-"""Per-problem reports against their DuckDB reference SQL on the sf0.01 tables."""
+"""Per-problem reports against their DuckDB expected-result SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, job, sql):
+def test_matches_expected_sql(spark, small_dir, job, sql):
     assert_same_rows(job(spark, small_dir), duckdb_for(small_dir), sql)
 
 

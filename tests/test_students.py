@@ -1,4 +1,4 @@
-"""Per-student features, cohort figures and chart tables against their reference SQL."""
+"""Per-student features, cohort figures and chart tables against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, job, sql):
+def test_matches_expected_sql(spark, small_dir, job, sql):
     assert_same_rows(job(spark, small_dir), duckdb_for(small_dir), sql)
 
 
