@@ -59,3 +59,12 @@ def test_scans_prune_and_push_down(spark, tiny_dir):
     assert "PushedFilters: [IsNotNull(compile_result), EqualTo(compile_result,Error)" in plan
     scanned = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
     assert "server_timestamp" not in scanned and "code_state_id" not in scanned and "event_id" in scanned
+
+
+def test_command_line_runs_a_job(tiny_dir, tmp_path):
+    from coursepulse.__main__ import available_jobs, main
+
+    assert "problem_struggle" in available_jobs() and "stream_runs_by_hour" in available_jobs()
+    out = tmp_path / "struggle"
+    assert main(["run", "problem_struggle", "--data", tiny_dir, "--out", str(out)]) == 0
+    assert any(p.suffix == ".parquet" for p in out.iterdir())
