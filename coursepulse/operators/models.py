@@ -28,7 +28,7 @@ from coursepulse.functions.grading import is_low_grade
 from coursepulse.operators.charts import standardized_features
 from coursepulse.operators.cohort import early_pairs
 from coursepulse.operators.concepts import bounded_broadcast
-from coursepulse.operators.events import attach_single_row, has_keys
+from coursepulse.operators.events import attach_single_row
 from coursepulse.operators.split import graded_students, holdout_split
 from coursepulse.operators.students import FEATURE_COLUMNS, activity_features, phase_features
 from coursepulse.session import checkpoint_root
@@ -282,7 +282,3 @@ def segment_grades(segments: DataFrame, roster: DataFrame) -> DataFrame:
         F.avg("grade").alias("mean_grade"),
         F.avg(is_low_grade("grade").cast("double")).alias("low_share"),
     )
-
-
-def keys_present(df: DataFrame, *cols: str) -> DataFrame:
-    return df.where(has_keys(*cols))
