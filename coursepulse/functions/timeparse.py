@@ -73,3 +73,13 @@ def local_week_start(utc: Column | str, zone: str = COURSE_TIME_ZONE) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in fractional seconds, microsecond precision."""
     return F.timestamp_diff("MICROSECOND", _to_column(start), _to_column(end)) / F.lit(1_000_000.0)
+
+
+def require_event_time(text: Column | str) -> Column:
+    """Like ``parse_event_time``, but a non-null text that is not a valid time fails the job."""
+    text = _to_column(text)
+    parsed = parse_event_time(text)
+    return F.when(
+        text.isNotNull() & parsed.isNull(),
+        F.raise_error(F.concat(F.lit("not an ISO 8601 event time: "), text)),
+    ).otherwise(parsed)

@@ -7,6 +7,7 @@ from coursepulse.sources.dataset import (
     load_course_dataset,
     load_csv_outcomes,
     load_table,
+    read_csv_inferred,
     read_csv_table,
     write_csv_table,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "load_course_dataset",
     "load_csv_outcomes",
     "load_table",
+    "read_csv_inferred",
     "read_csv_table",
     "read_table",
     "write_csv_table",

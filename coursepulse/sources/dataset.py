@@ -137,6 +137,16 @@ def read_csv_table_without_phase(spark: SparkSession, path: str) -> DataFrame:
     return renamed.select(*columns)
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read a saved CSV table (for example an exported feature table) with inferred types.
+
+    Header names of the course's export style are mapped to ours; missing-value
+    tokens become NULL.
+    """
+    raw = spark.read.csv(path, header=True, inferSchema=True, multiLine=True, escape='"', nullValue="NA")
+    return raw.select([F.col(f"`{c}`").alias(_csv_name(c)) for c in raw.columns])
+
+
 def write_csv_table(df: DataFrame, path: str) -> None:
     """Write a table as CSV with a header into a new folder (fails if it exists)."""
     df.write.mode("errorifexists").option("header", True).csv(path)

@@ -127,3 +127,43 @@ def test_versioned_table_replaces_without_deleting(spark):
     second = write_table_version(spark.createDataFrame([(2,), (3,)], "x int"), root)
     assert first != second and os.path.isdir(first.replace("file:", ""))
     assert sorted(r["x"] for r in read_table(spark, root).collect()) == [2, 3]
+
+
+def test_strict_event_time(spark):
+    from pyspark.errors import PySparkException
+
+    from coursepulse.functions.timeparse import require_event_time
+
+    ok = spark.createDataFrame([("2026-02-03T21:07:44",), (None,)], "s string")
+    assert [r[0] for r in ok.select(require_event_time("s")).collect()] == [dt.datetime(2026, 2, 3, 21, 7, 44), None]
+    bad = spark.createDataFrame([("n/a",)], "s string")
+    with pytest.raises(PySparkException, match="not an ISO 8601 event time"):
+        bad.select(require_event_time("s")).collect()
+
+
+def test_read_saved_feature_csv(spark):
+    from coursepulse.sources.dataset import read_csv_inferred
+
+    folder = tempfile.mkdtemp(prefix="run-features-")
+    path = os.path.join(folder, "features.csv")
+    # Made-up feature rows in the export's header style.
+    with open(path, "w", newline="") as fh:
+        fh.write("SubjectID,X-Grade,Attempts_early\r\ns1,0.5,2.5\r\ns2,NA,\r\n")
+    df = read_csv_inferred(spark, path)
+    assert df.columns == ["subject_id", "grade", "Attempts_early"]
+    assert dict(df.dtypes)["grade"] == "double"
+    assert sorted(map(tuple, df.collect())) == [("s1", 0.5, 2.5), ("s2", None, None)]
+
+
+def test_early_and_late_csv_become_one_outcome_table(spark):
+    from coursepulse.sources.dataset import load_csv_outcomes
+
+    folder = tempfile.mkdtemp(prefix="run-outcomes-")
+    early, late = os.path.join(folder, "early.csv"), os.path.join(folder, "late.csv")
+    # Made-up outcome rows; the late file has no Label column.
+    with open(early, "w", newline="") as fh:
+        fh.write("SubjectID,AssignmentID,ProblemID,Attempts,CorrectEventually,Label\r\ns1,439,1,2,True,False\r\n")
+    with open(late, "w", newline="") as fh:
+        fh.write("SubjectID,AssignmentID,ProblemID,Attempts,CorrectEventually\r\ns1,494,9,4,False\r\n")
+    rows = sorted(map(tuple, load_csv_outcomes(spark, early, late).collect()))
+    assert rows == [("s1", 439, 1, 2, True, False, "early"), ("s1", 494, 9, 4, False, None, "late")]
