@@ -72,3 +72,36 @@ def test_activity_report_sections_match_their_queries(spark, small_dir):
     counts = student_jobs.run_student_counts(spark, small_dir).first()
     got = {r["metric"]: r["value"] for r in report.where("section = 'student_counts'").collect()}
     assert got == {"students_in_log": counts[0], "students_in_roster": counts[1]}
+
+
+@pytest.mark.parametrize(
+    "check,keys",
+    [
+        (lambda spark, d: Q.check_event_log(J.load_table(spark, d, "event_log"), J.load_table(spark, d, "problems"),
+                                            J.load_table(spark, d, "code_states")), ["event_id"]),
+        (lambda spark, d: Q.check_roster(J.load_table(spark, d, "roster"), J.load_table(spark, d, "event_log")),
+         ["subject_id", "grade"]),
+        (lambda spark, d: Q.check_outcomes(J.load_table(spark, d, "outcomes"), J.load_table(spark, d, "problems"),
+                                           J.load_table(spark, d, "event_log")), ["subject_id", "assignment_id", "problem_id"]),
+    ],
+    ids=["event_log", "roster", "outcomes"],
+)
+def test_passed_and_quarantined_make_up_all_records(spark, odd_dir, tmp_path, check, keys):
+    checked = check(spark, odd_dir)
+    paths = J.write_checked(checked, str(tmp_path / "checked"))
+    passed = spark.read.parquet(paths["passed"])
+    quarantined = spark.read.parquet(paths["quarantined"])
+    assert passed.where("size(reasons) > 0").count() == 0
+    assert quarantined.where("size(reasons) = 0").count() == 0
+    both = passed.select(*keys).unionByName(quarantined.select(*keys))
+    assert both.count() == both.distinct().count() == checked.select(*keys).distinct().count()
+
+
+def test_property_check_turns_false(spark):
+    # Made-up metadata rows.
+    rows = [("IsEventOrderingConsistent", "True"), ("EventOrderScopeColumns", "SubjectID;AssignmentID")]
+    meta = spark.createDataFrame(rows, "property string, value string")
+    assert {r["ordering_ok"] for r in K.dataset_properties(meta).collect()} == {False}
+    rows[1] = ("EventOrderScopeColumns", "ProblemID;SubjectID;AssignmentID")
+    meta = spark.createDataFrame(rows, "property string, value string")
+    assert {r["ordering_ok"] for r in K.dataset_properties(meta).collect()} == {True}
