@@ -11,7 +11,7 @@ from coursepulse.functions.sqltext import DISTINCT_PAIRS, TIMED_EVENTS, new_york
 from coursepulse.functions.timeparse import COURSE_TIME_ZONE, local_hour
 from coursepulse.operators.cohort import pearson
 from coursepulse.operators.events import RUN, attach_single_row, distinct_pairs, timed_events
-from coursepulse.operators.students import FEATURE_COLUMNS, STUDENT_FEATURE_TABLE_SQL
+from coursepulse.operators.students import BEHAVIOUR_FEATURES_SQL, FEATURE_COLUMNS, STUDENT_FEATURE_TABLE_SQL
 
 
 def timed_runs(events: DataFrame, columns: list[str], zone: str = COURSE_TIME_ZONE) -> DataFrame:
@@ -161,3 +161,15 @@ def standardized_features(behaviour: DataFrame, columns: list[str] | None = None
             F.when(sd > 0, (F.col(c) - F.col(f"{c}_mean")) / sd).when(F.col(c).isNotNull(), F.lit(0.0)).alias(f"{c}_z")
         )
     return joined.select("subject_id", *zs)
+
+
+STANDARDIZED_FEATURES_SQL = f"""
+WITH b AS ({BEHAVIOUR_FEATURES_SQL}),
+m AS (SELECT AVG(error_rate) AS m1, STDDEV_POP(error_rate) AS s1, AVG(runs_per_problem) AS m2,
+             STDDEV_POP(runs_per_problem) AS s2, AVG(avg_score) AS m3, STDDEV_POP(avg_score) AS s3 FROM b)
+SELECT subject_id,
+       CASE WHEN s1 > 0 THEN (error_rate - m1) / s1 ELSE 0.0 END AS error_rate_z,
+       CASE WHEN s2 > 0 THEN (runs_per_problem - m2) / s2 ELSE 0.0 END AS runs_per_problem_z,
+       CASE WHEN s3 > 0 THEN (avg_score - m3) / s3 ELSE 0.0 END AS avg_score_z
+FROM b, m
+"""

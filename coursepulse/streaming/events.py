@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coursepulse.functions.sqltext import TIMED_EVENTS
 from coursepulse.functions.timeparse import COURSE_TIME_ZONE, local_hour, parse_event_time
 from coursepulse.operators.events import FAILED, RUN, has_keys
 from coursepulse.operators.students import (
@@ -188,3 +189,13 @@ def run_stream_aggregate(spark: SparkSession, name: str, clean_table_dir: str, w
     result_dir = f"{work_dir}/{name}"
     maintain_complete_aggregate(build(clean_event_stream(spark, clean_table_dir)), finalise, result_dir, f"{work_dir}/_checkpoints/{name}")
     return read_table(spark, result_dir)
+
+
+# Expected final results in DuckDB, over views named after the data-set tables.
+STREAM_EVENT_INGEST_SQL = f"SELECT * FROM {TIMED_EVENTS} t"
+
+HOURLY_EVENT_WINDOWS_SQL = f"""
+SELECT CAST(date_trunc('hour', event_time) AS TIMESTAMP) AS window_start, event_type, CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(COUNT(DISTINCT subject_id) AS BIGINT) AS students
+FROM {TIMED_EVENTS} t WHERE event_time IS NOT NULL GROUP BY ALL
+"""

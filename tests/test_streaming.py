@@ -57,6 +57,11 @@ FROM {timed} t WHERE event_time IS NOT NULL GROUP BY ALL
 
 def test_hourly_windows(spark, odd_dir):
     assert_same_rows(J.run_hourly_event_windows(spark, odd_dir), duckdb_for(odd_dir), HOURLY_SQL.format(timed=TIMED_EVENTS))
+    assert_same_rows(J.run_hourly_event_windows(spark, odd_dir), duckdb_for(odd_dir), E.HOURLY_EVENT_WINDOWS_SQL)
+
+
+def test_ingest_matches_expected_sql(spark, odd_dir):
+    assert_same_rows(J.run_stream_event_ingest(spark, odd_dir), duckdb_for(odd_dir), E.STREAM_EVENT_INGEST_SQL)
 
 
 def _split_log(source: str, landing: str, parts: int) -> list[str]:

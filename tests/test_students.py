@@ -31,6 +31,7 @@ CASES = [
     (J.run_errors_box_by_band, C.ERRORS_BOX_BY_BAND_SQL),
     (J.run_attempts_box_by_problem, C.ATTEMPTS_BOX_BY_PROBLEM_SQL),
     (J.run_correlation_matrix, C.CORRELATION_MATRIX_SQL),
+    (J.run_standardized_features, C.STANDARDIZED_FEATURES_SQL),
 ]
 
 
