@@ -27,7 +27,7 @@ def _ingest(spark: SparkSession, folder: str, job: str) -> tuple[str, str]:
 
 def run_stream_event_ingest(spark: SparkSession, folder: str) -> DataFrame:
     _, clean = _ingest(spark, folder, "stream_event_ingest")
-    return spark.read.parquet(clean)
+    return spark.read.parquet(clean).drop("subject_bucket")
 
 
 def run_stream_runs_by_hour(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,9 @@ with late and redelivered events. One ingest stream parses event times, drops
 redelivered copies (streaming deduplication on event_id, its state kept in the
 state store and checkpointed) and appends to a clean table through the
 exactly-once file sink. Downstream streams read that clean table as a stream,
-so every analysis sees each event once.
+so every analysis sees each event once. The clean table is partitioned by a
+hash bucket of the student id, so work that revisits some students' history
+reads only their buckets.
 
 Aggregating streams keep their per-key partial results in streaming state
 (complete output mode) and finalise them in ``foreachBatch``, writing a new
@@ -36,7 +38,18 @@ from coursepulse.operators.timeline import sessions_from_timed
 from coursepulse.sources.schemas import SCHEMAS
 from coursepulse.sources.tables import latest_version_path, read_table, write_table_version
 
-CLEAN_EVENT_SCHEMA = T.StructType(SCHEMAS["event_log"].fields + [T.StructField("event_time", T.TimestampNTZType())])
+# Hash buckets of the student id partitioning the clean event table.
+STUDENT_BUCKETS = 64
+
+CLEAN_EVENT_SCHEMA = T.StructType(
+    SCHEMAS["event_log"].fields
+    + [T.StructField("event_time", T.TimestampNTZType()), T.StructField("subject_bucket", T.LongType())]
+)
+
+
+def student_bucket(subject_id: str = "subject_id"):
+    """Bucket of a student id in the clean event table (NULL ids share one bucket)."""
+    return F.pmod(F.xxhash64(F.col(subject_id)), F.lit(STUDENT_BUCKETS))
 
 
 def raw_event_stream(spark: SparkSession, landing_dir: str, file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,9 +79,14 @@ def ingest_events(
     checkpoint resumes where the last run stopped.
     """
     stream = raw_event_stream(spark, landing_dir, file_pattern, max_files_per_trigger)
-    clean = stream.withColumn("event_time", parse_event_time("server_timestamp")).dropDuplicates(["event_id"])
+    clean = (
+        stream.withColumn("event_time", parse_event_time("server_timestamp"))
+        .dropDuplicates(["event_id"])
+        .withColumn("subject_bucket", student_bucket())
+    )
     query = (
         clean.writeStream.format("parquet")
+        .partitionBy("subject_bucket")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -153,17 +171,21 @@ def refresh_sessions(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.where(F.col("subject_id").isNotNull()).select("subject_id").distinct()
-        if touched.isEmpty():
+        touched = batch.where(F.col("subject_id").isNotNull()).select("subject_id", "subject_bucket").distinct().persist()
+        # At most STUDENT_BUCKETS values: the partitions to read back.
+        buckets = [r["subject_bucket"] for r in touched.select("subject_bucket").distinct().collect()]
+        if not buckets:
+            touched.unpersist()
             return
-        history = spark.read.schema(CLEAN_EVENT_SCHEMA).parquet(clean_table_dir)
-        timed = history.where(F.col("event_time").isNotNull()).join(touched, "subject_id", "left_semi")
+        history = spark.read.schema(CLEAN_EVENT_SCHEMA).parquet(clean_table_dir).where(F.col("subject_bucket").isin(buckets))
+        timed = history.where(F.col("event_time").isNotNull()).join(touched.select("subject_id"), "subject_id", "left_semi")
         rebuilt = sessions_from_timed(timed.select("event_id", "subject_id", "event_type", "problem_id", "event_time"), gap_minutes)
         previous = latest_version_path(spark, sessions_dir)
         if previous is not None:
-            kept = spark.read.parquet(previous).join(touched, "subject_id", "left_anti")
+            kept = spark.read.parquet(previous).join(touched.select("subject_id"), "subject_id", "left_anti")
             rebuilt = kept.unionByName(rebuilt)
         write_table_version(rebuilt, sessions_dir)
+        touched.unpersist()
 
     query = (
         clean_event_stream(spark, clean_table_dir)
