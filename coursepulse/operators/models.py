@@ -23,6 +23,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coursepulse.functions.grading import is_low_grade
 from coursepulse.operators.charts import standardized_features
@@ -102,15 +103,21 @@ def fit_forest_regressor(
     return FittedGradeModel(model, features, train_raw, predictions)
 
 
+def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ("subject_id", "grade")) -> list[str]:
+    """Names of the numeric columns of ``df`` (booleans are not numeric), minus ``exclude``."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in exclude]
+
+
 def grade_model_rows(features_table: DataFrame) -> DataFrame:
     """Feature-table rows for grade models: repeats once, grade present."""
     return features_table.where(F.col("grade").isNotNull()).distinct()
 
 
 def forest_grade_model(features_table: DataFrame, seed: int = SEED, num_trees: int = NUM_TREES) -> FittedGradeModel:
-    """The 100-tree forest on the twelve numeric features of the student feature table."""
+    """The 100-tree forest on every numeric feature of the student feature table (twelve)."""
     rows = grade_model_rows(features_table)
-    return fit_forest_regressor(rows, FEATURE_COLUMNS, ["subject_id", "grade"], num_trees=num_trees, seed=seed)
+    features = numeric_columns(rows)
+    return fit_forest_regressor(rows, features, ["subject_id", "grade"], num_trees=num_trees, seed=seed)
 
 
 def held_out_predictions(fitted: FittedGradeModel) -> DataFrame:

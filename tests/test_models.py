@@ -169,3 +169,12 @@ def test_metric_reports(spark, small_dir):
         assert row["r2"] is None or row["r2"] <= 1
     acc = J.run_struggle_classifier_accuracy(spark, small_dir).first()
     assert acc["test_rows"] > 0 and 0 <= acc["accuracy"] <= 1
+
+
+def test_numeric_columns_skip_booleans_and_keys(spark):
+    df = spark.createDataFrame([("a", 0.5, 1, True, 2.0, "x")], "subject_id string, grade double, n bigint, flag boolean, r double, t string")
+    assert M.numeric_columns(df) == ["n", "r"]
+    features = spark.createDataFrame([], "subject_id string, grade double, " + ", ".join(
+        f"{c} {'bigint' if c in ('total_compile_errors', 'unique_problems_attempted', 'run_program_count', 'compile_count') else 'double'}"
+        for c in FEATURE_COLUMNS))
+    assert M.numeric_columns(features) == FEATURE_COLUMNS
