@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursepulse.functions.boxstats import box_stats
+from coursepulse.functions.boxstats import exact_quantiles
 from coursepulse.functions.sqltext import TIMED_EVENTS, new_york
 from coursepulse.functions.timeparse import COURSE_TIME_ZONE, local_date, local_hour, local_week_start, seconds_between
 from coursepulse.operators.events import (
@@ -178,7 +178,9 @@ def problem_time_to_solve(solve_times: DataFrame) -> DataFrame:
             "mean_runs_before_success"
         ),
     )
-    quartiles = box_stats(solve_times, keys, "seconds_to_success").select(*keys, "q1", "median", "q3")
+    quartiles = exact_quantiles(solve_times, keys, "seconds_to_success", [0.25, 0.5, 0.75]).select(
+        *keys, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
+    )
     joined = counts.join(quartiles, keys, "left")
     return joined.select(*keys, "students", "solved", "q1", "median", "q3", "mean_runs_before_success")
 
