@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coursepulse.functions.grading import is_low_grade
+from coursepulse.functions.grading import grade_band, is_low_grade
 from coursepulse.operators.charts import standardized_features
 from coursepulse.operators.cohort import early_pairs
 from coursepulse.operators.concepts import bounded_broadcast
@@ -188,6 +188,28 @@ def linear_grade_model(linear_rows: DataFrame, seed: int = SEED) -> tuple[DataFr
     return predictions, train.select("subject_id", "grade", *LINEAR_FEATURES)
 
 
+EARLY_WARNING_FEATURES = ["attempts_early", "correct_eventually_early", *FEATURE_COLUMNS[4:]]
+
+
+def early_evidence(
+    outcomes: DataFrame, events: DataFrame, early_assignments: list[int] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Per-student early-phase outcome features and activity features of early assignments.
+
+    Early assignments default to those of the early-phase outcome rows, a table
+    bounded by the number of assignments.
+    """
+    if early_assignments is None:
+        early_ids = outcomes.where(F.col("phase") == "early").select("assignment_id").distinct()
+    else:
+        early_ids = events.sparkSession.createDataFrame([(int(a),) for a in early_assignments], "assignment_id bigint")
+    early_events = events.join(bounded_broadcast(early_ids), "assignment_id", "left_semi")
+    phase = phase_features(outcomes.where(F.col("phase") == "early")).select(
+        "subject_id", "attempts_early", "correct_eventually_early"
+    )
+    return phase, activity_features(early_events)
+
+
 def early_warning_grade_model(
     roster: DataFrame,
     outcomes: DataFrame,
@@ -198,21 +220,76 @@ def early_warning_grade_model(
     """A grade forest using only early-phase evidence.
 
     Outcome features come from early-phase pairs; activity features from events
-    of the early assignments only. Early assignments default to those of the
-    early-phase outcome rows, a table bounded by the number of assignments.
+    of the early assignments only.
     """
-    if early_assignments is None:
-        early_ids = outcomes.where(F.col("phase") == "early").select("assignment_id").distinct()
-    else:
-        early_ids = events.sparkSession.createDataFrame([(int(a),) for a in early_assignments], "assignment_id bigint")
-    early_events = events.join(bounded_broadcast(early_ids), "assignment_id", "left_semi")
-    phase = phase_features(outcomes.where(F.col("phase") == "early")).select(
-        "subject_id", "attempts_early", "correct_eventually_early"
-    )
-    activity = activity_features(early_events)
+    phase, activity = early_evidence(outcomes, events, early_assignments)
     rows = graded_students(roster).join(phase, "subject_id", "left").join(activity, "subject_id", "left")
-    features = ["attempts_early", "correct_eventually_early", *FEATURE_COLUMNS[4:]]
-    return fit_forest_regressor(rows, features, ["subject_id", "grade"], seed=seed)
+    return fit_forest_regressor(rows, EARLY_WARNING_FEATURES, ["subject_id", "grade"], seed=seed)
+
+
+def early_warning_list(
+    roster: DataFrame,
+    outcomes: DataFrame,
+    events: DataFrame,
+    struggle_threshold: float = 0.5,
+    struggling_label: bool = True,
+    seed: int = SEED,
+) -> DataFrame:
+    """Students whose early-phase evidence puts them at risk, most at risk first.
+
+    The early-warning forest (fitted on the graded students' training rows) is
+    applied to every student with early-phase evidence -- outcome rows of the
+    early phase or events of early assignments -- graded or not, since the list
+    is meant for the weeks before final grades exist. A student is at risk when
+    the predicted grade falls in the lowest band or when the student struggled
+    on at least ``struggle_threshold`` of their labelled early problems.
+    ``in_training`` marks students whose grade the forest was fitted on (their
+    prediction is in-sample). Every at-risk student is listed; nothing is capped.
+    """
+    phase, activity = early_evidence(outcomes, events)
+    students = (
+        phase.select("subject_id").unionByName(activity.select("subject_id")).where(F.col("subject_id").isNotNull()).distinct()
+    )
+    # One pass over the event log: the fit and the scoring both read this copy.
+    rows = materialise(students.join(phase, "subject_id", "left").join(activity, "subject_id", "left"))
+    graded = graded_students(roster).join(rows, "subject_id", "left")
+    fitted = fit_forest_regressor(graded, EARLY_WARNING_FEATURES, ["subject_id", "grade"], seed=seed)
+    assembler = VectorAssembler(inputCols=EARLY_WARNING_FEATURES, outputCol="features")
+    scored = fitted.model.transform(assembler.transform(impute_from(fitted.train, rows, EARLY_WARNING_FEATURES))).select(
+        "subject_id", F.col("prediction").alias("predicted_grade")
+    )
+    struggled = (F.col("label") == F.lit(struggling_label)).cast("int")
+    profile = early_pairs(outcomes).where(F.col("subject_id").isNotNull()).groupBy("subject_id").agg(
+        F.count(F.lit(1)).alias("early_problems"),
+        F.avg(F.col("correct_eventually").cast("int")).alias("success_rate"),
+        F.avg(struggled).alias("struggle_rate"),
+    )
+    trained = fitted.train.select("subject_id").distinct().withColumn("in_training", F.lit(True))
+    low = F.coalesce(is_low_grade("predicted_grade"), F.lit(False))
+    high_struggle = F.coalesce(F.col("struggle_rate") >= F.lit(struggle_threshold), F.lit(False))
+    listed = (
+        scored.join(profile, "subject_id", "left")
+        .join(trained, "subject_id", "left")
+        .select(
+            "subject_id",
+            "predicted_grade",
+            grade_band("predicted_grade").alias("predicted_band"),
+            F.coalesce("early_problems", F.lit(0)).cast("bigint").alias("early_problems"),
+            "success_rate",
+            "struggle_rate",
+            low.alias("low_predicted_grade"),
+            high_struggle.alias("high_struggle"),
+            (low.cast("int") + high_struggle.cast("int")).alias("risk_level"),
+            F.coalesce("in_training", F.lit(False)).alias("in_training"),
+        )
+        .where(F.col("risk_level") > 0)
+    )
+    return listed.orderBy(
+        F.col("risk_level").desc(),
+        F.col("predicted_grade").asc(),
+        F.col("struggle_rate").desc_nulls_last(),
+        F.col("subject_id").asc(),
+    )
 
 
 def struggle_classifier(outcomes: DataFrame, seed: int = SEED, num_trees: int = NUM_TREES) -> DataFrame:

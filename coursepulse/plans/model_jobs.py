@@ -79,3 +79,7 @@ def run_early_warning_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_struggle_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return M.classifier_accuracy(M.struggle_classifier(_t(spark, folder, "outcomes")))
+
+
+def run_struggle_early_warning_list(spark: SparkSession, folder: str) -> DataFrame:
+    return M.early_warning_list(_t(spark, folder, "roster"), _t(spark, folder, "outcomes"), _t(spark, folder, "event_log"))

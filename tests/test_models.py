@@ -178,3 +178,48 @@ def test_numeric_columns_skip_booleans_and_keys(spark):
         f"{c} {'bigint' if c in ('total_compile_errors', 'unique_problems_attempted', 'run_program_count', 'compile_count') else 'double'}"
         for c in FEATURE_COLUMNS))
     assert M.numeric_columns(features) == FEATURE_COLUMNS
+
+
+def _struggle_by_student(folder):
+    from coursepulse.functions.sqltext import DISTINCT_PAIRS
+    from conftest import duckdb_for
+
+    sql = f"""
+    SELECT subject_id, COUNT(*) AS early_problems, AVG(CAST(label AS INTEGER)) AS struggle_rate
+    FROM {DISTINCT_PAIRS} p WHERE phase = 'early' AND subject_id IS NOT NULL GROUP BY subject_id
+    """
+    return {r[0]: (r[1], r[2]) for r in duckdb_for(folder).execute(sql).fetchall()}
+
+
+def test_early_warning_list_against_brute_force(spark, small_dir):
+    listed = J.run_struggle_early_warning_list(spark, small_dir).collect()
+    assert listed
+    ids = [r["subject_id"] for r in listed]
+    assert len(ids) == len(set(ids))
+    struggle = _struggle_by_student(small_dir)
+    for row in listed:
+        low = row["predicted_grade"] <= 0.3
+        high = row["struggle_rate"] is not None and row["struggle_rate"] >= 0.5
+        assert row["low_predicted_grade"] == low and row["high_struggle"] == high
+        assert row["risk_level"] == int(low) + int(high) >= 1
+        if row["subject_id"] in struggle:
+            problems, rate = struggle[row["subject_id"]]
+            assert row["early_problems"] == problems
+            assert rate is None and row["struggle_rate"] is None or math.isclose(rate, row["struggle_rate"])
+    # Every student who struggled on half or more of their early problems is listed.
+    must = {sid for sid, (_, rate) in struggle.items() if rate is not None and rate >= 0.5}
+    assert must <= set(ids)
+    # Most at risk first, then lowest predicted grade.
+    keys = [(-r["risk_level"], r["predicted_grade"]) for r in listed]
+    assert keys == sorted(keys)
+    # Held-out students get the same prediction as the early-warning model reports.
+    held_out = {r["subject_id"]: r["predicted_grade"] for r in J.run_early_warning_grade_model(spark, small_dir).collect()}
+    for row in listed:
+        if not row["in_training"] and row["subject_id"] in held_out:
+            assert math.isclose(row["predicted_grade"], held_out[row["subject_id"]], abs_tol=1e-9)
+
+
+def test_early_warning_list_on_odd_tables(spark, odd_dir):
+    listed = J.run_struggle_early_warning_list(spark, odd_dir).collect()
+    ids = [r["subject_id"] for r in listed]
+    assert None not in ids and len(ids) == len(set(ids))
