@@ -12,6 +12,7 @@ from coursepulse.operators import report as R
 from coursepulse.operators import students as S
 from coursepulse.operators import timeline as L
 from coursepulse.session import run_folder
+from coursepulse.sources.csv_export import csv_roundtrip
 from coursepulse.sources.dataset import dataset_inventory, load_course_dataset, load_table
 from coursepulse.sources.tables import write_table_version
 
@@ -76,6 +77,10 @@ def run_load_course_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return dataset_inventory(load_course_dataset(spark, folder))
 
 
+def run_csv_dataset_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_roundtrip(spark, load_course_dataset(spark, folder))
+
+
 def run_attempts_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return Q.attempts_reconciliation(_t(spark, folder, "outcomes"), _t(spark, folder, "event_log"))
 

@@ -1,5 +1,6 @@
 """Declared schemas, data-set loaders, CSV reading and versioned table writes."""
 
+from coursepulse.sources.csv_export import csv_roundtrip, export_csv_dataset, read_csv_dataset
 from coursepulse.sources.dataset import (
     MissingColumnError,
     bind_schema,
@@ -20,12 +21,15 @@ __all__ = [
     "SCHEMAS",
     "TABLE_NAMES",
     "bind_schema",
+    "csv_roundtrip",
     "dataset_inventory",
+    "export_csv_dataset",
     "latest_version_path",
     "load_course_dataset",
     "load_csv_outcomes",
     "load_table",
     "read_csv_inferred",
+    "read_csv_dataset",
     "read_csv_table",
     "read_table",
     "write_csv_table",

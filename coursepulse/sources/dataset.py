@@ -85,8 +85,9 @@ def _typed_from_text(text: Column, data_type: T.DataType) -> Column:
         lowered = F.lower(cleaned)
         return F.when(lowered.isin(TRUE_TOKENS), F.lit(True)).when(lowered.isin(FALSE_TOKENS), F.lit(False))
     if isinstance(data_type, (T.LongType, T.IntegerType)):
-        # '439.0' is a whole number written as a decimal; read it through double.
-        return cleaned.try_cast("double").cast(data_type)
+        # Whole numbers read exactly; '439.0' (a whole number written as a decimal)
+        # falls back to a read through double.
+        return F.coalesce(cleaned.try_cast(data_type), cleaned.try_cast("double").try_cast(data_type))
     if isinstance(data_type, T.DoubleType):
         return cleaned.try_cast("double")
     return cleaned.try_cast(data_type)
