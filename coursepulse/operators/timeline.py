@@ -57,22 +57,20 @@ def weekly_active_students(events: DataFrame, zone: str = COURSE_TIME_ZONE) -> D
     timed = timed_events(events, ["subject_id", "assignment_id", "problem_id"]).withColumn(
         "week_start", local_week_start("event_time", zone)
     )
-    students = (
-        timed.groupBy("week_start", "subject_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("week_start")
-        .agg(F.count("subject_id").alias("active_students"), F.sum("n").cast("bigint").alias("events"))
+    # One pass over the events: a separate branch per distinct count would
+    # deduplicate the whole log twice (a filter on one branch's keys is pushed
+    # below the distinct, so the two shuffles could not be shared).
+    per_key = timed.groupBy("week_start", "subject_id", "assignment_id", "problem_id").agg(F.count(F.lit(1)).alias("n"))
+    weekly = per_key.groupBy("week_start").agg(
+        F.count_distinct("subject_id").alias("active_students"),
+        F.sum("n").alias("events"),
+        F.count_distinct("assignment_id", "problem_id").alias("problems_touched"),
     )
-    problems = (
-        timed.where(has_keys("assignment_id", "problem_id"))
-        .groupBy("week_start", "assignment_id", "problem_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("week_start")
-        .agg(F.count(F.lit(1)).alias("problems_touched"))
-    )
-    joined = students.join(problems, "week_start", "left")
-    return joined.select(
-        "week_start", "active_students", "events", F.coalesce("problems_touched", F.lit(0)).cast("bigint").alias("problems_touched")
+    return weekly.select(
+        "week_start",
+        F.col("active_students").cast("bigint").alias("active_students"),
+        F.col("events").cast("bigint").alias("events"),
+        F.col("problems_touched").cast("bigint").alias("problems_touched"),
     )
 
 
