@@ -68,3 +68,9 @@ def test_command_line_runs_a_job(tiny_dir, tmp_path):
     out = tmp_path / "struggle"
     assert main(["run", "problem_struggle", "--data", tiny_dir, "--out", str(out)]) == 0
     assert any(p.suffix == ".parquet" for p in out.iterdir())
+
+
+def test_weekly_activity_reads_the_log_once(spark, tiny_dir):
+    plan = more_jobs.run_weekly_active_students(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "event_log" in line]
+    assert len(scans) == 1, scans
