@@ -8,18 +8,26 @@ drawn without padding, and no sequence crosses two documents.
 
 from __future__ import annotations
 
+import re
+import struct
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose tokens a worker remembers before it starts afresh; about 200 bytes each.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
+
+
+#: A letter and the mark after it, which are never in one token: a-z or a Latin letter of two bytes.
+LETTER_AND_MARK = re.compile(rb"([a-z]|\xc3[\x9f-\xb6\xb8-\xbf])([.,!?:;*$%&#|])")
 
 
 class WordTokens:
-    """Token ids of whole texts, for tokenizers that never join text across white space.
+    """Token ids of whole texts, for byte-level tokenizers that ignore case and white space.
 
     Texts are cut at ASCII white space, and each distinct word is tokenised once.
     Ids are kept as little-endian unsigned 32-bit numbers.
@@ -27,24 +35,59 @@ class WordTokens:
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, bytes] = {}
+        own = {b for b in range(256) if chr(b) in ByteLevel.alphabet()}
+        rest = (b for b in range(256) if b not in own)
+        self.letters = {b: 256 + i for i, b in enumerate(rest)}  # the bytes that the model writes as other characters
+        if self._whole(["Déjà  vu."])[0] != b"".join([self._letters("déjà"), self._letters("vu"), *self._whole(["."])]):
+            raise ValueError(f"{tokenizer_file} is not a byte-level tokenizer that ignores case and white space")
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        import numpy as np
-
         for text in texts:
-            words = (text or "").encode("utf-8").split()
-            new = [w for w in set(words) if w not in self.known]
+            data = (text or "").encode("utf-8")
+            if b"<|" not in data:  # special tokens are told by their case
+                data = LETTER_AND_MARK.sub(rb"\1 \2", data.lower())
+            words = data.split()
+            new = set(words).difference(self.known)
             if new:
                 if len(self.known) + len(new) > REMEMBERED_WORDS:
-                    self.known = {}
-                    new = list(set(words))
-                found = self.tokenizer.encode_batch([w.decode("utf-8") for w in new], add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+                    self.known.clear()
+                    new = set(words)
+                self._learn(new)
             yield b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, new: set[bytes]) -> None:
+        """Tokenise new words. Lower-case letters need no normalising and go to the model at once."""
+        other = []
+        for word in new:
+            text = word.decode("utf-8")
+            if text.isalpha() and text.islower() and unicodedata.is_normalized("NFC", text):
+                self.known[word] = self._letters(text)
+            else:
+                other.append(text)
+        self.known.update(zip((text.encode("utf-8") for text in other), self._whole(other)))
+
+    def _letters(self, word: str) -> bytes:
+        if not word.isascii():
+            word = word.encode("utf-8").decode("latin-1").translate(self.letters)
+        return _packed([token.id for token in self.tokenizer.model.tokenize(word)])
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [_packed(e.ids) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_file: str) -> WordTokens:
+    """One per worker process, so that words stay known from task to task."""
+    return WordTokens(tokenizer_file)
+
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
     """Powers of two that add up to ``tokens``, longest first, none above ``longest``."""
@@ -71,7 +114,7 @@ def pack_documents(
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_file)
+        tokens = word_tokens(tokenizer_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):  # a few texts at a time bound the memory of their tokens
                 part = batch.slice(at, 256)
