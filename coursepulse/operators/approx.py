@@ -7,22 +7,17 @@
 - Quantiles use ``percentile_approx`` (a mergeable Greenwald-Khanna summary per
   group) whose rank error is at most n / accuracy and which always returns one
   of the group's values.
-- Frequent problems use one Misra-Gries summary per partition (at most k
-  counters), merged by summing; every count is under-estimated by at most
-  N / (k + 1).
+- Frequent problems are counted exactly: one row per problem fits any task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.timeparse import COURSE_TIME_ZONE, local_date
 from coursepulse.operators.charts import timed_runs
-from coursepulse.operators.events import attach_single_row, has_keys, timed_events
+from coursepulse.operators.events import has_keys, timed_events
 
 # log2 of the HyperLogLog register count: 2^14 registers, about 0.8 % standard error.
 HLL_LG_K = 14
@@ -64,49 +59,12 @@ def approx_time_to_solve_quantiles(solve_times: DataFrame, accuracy: int = QUANT
     return stats.select("assignment_id", "problem_id", "solved", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def _misra_gries(column: str, counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict = {}
-        total = 0
-        for batch in batches:
-            values = batch[column]
-            total += len(values)
-            for value, count in values.value_counts().items():
-                summary[value] = summary.get(value, 0) + int(count)
-            if len(summary) > counters:
-                cut = sorted(summary.values(), reverse=True)[counters]
-                summary = {v: c - cut for v, c in summary.items() if c > cut}
-        items = pd.DataFrame(
-            {"item": pd.array(list(summary), dtype="Int64"), "count": pd.array(list(summary.values()), dtype="Int64")}
-        )
-        items["is_total"] = False
-        totals = pd.DataFrame({"item": pd.array([None], dtype="Int64"), "count": pd.array([total], dtype="Int64"), "is_total": [True]})
-        yield pd.concat([items, totals], ignore_index=True)
-
-    return summarise
-
-
-def frequent_items(df: DataFrame, column: str, support: float = 0.05, slack: float = 0.01, counters: int | None = None) -> DataFrame:
-    """Values of an integer ``column`` holding at least ``support`` of the rows, with counts.
-
-    One pass; each task keeps at most ``counters`` counters. Every value with
-    share >= ``support`` is returned, none with share < ``support - slack``,
-    and each count is within N x slack / 2 below the exact count.
+def frequent_problems(events: DataFrame, support: float = 0.05) -> DataFrame:
+    """Problems drawing at least ``support`` of all delivered events (repeats counted).
+
+    The counts are exact: each task combines its events into one row per problem,
+    so memory grows with the number of problems only.
     """
-    if counters is None:
-        counters = int(2.0 / slack) + 1
-    rows = df.where(F.col(column).isNotNull()).select(F.col(column).cast("bigint").alias(column))
-    partial = rows.mapInPandas(_misra_gries(column, counters), "item bigint, count bigint, is_total boolean")
-    merged = partial.where(~F.col("is_total")).groupBy("item").agg(F.sum("count").alias("estimate"))
-    total = partial.where(F.col("is_total")).agg(F.sum("count").alias("_n"))
-    with_total = attach_single_row(merged, total)
-    # Estimates are low by at most N / (counters + 1) <= N x slack / 2.
-    threshold = F.lit(support - slack / 2.0) * F.col("_n")
-    return with_total.where(F.col("estimate") >= threshold).select(
-        F.col("item").alias(column), F.col("estimate").cast("bigint").alias("events_estimate")
-    )
-
-
-def frequent_problems(events: DataFrame, support: float = 0.05, slack: float = 0.01) -> DataFrame:
-    """Problems drawing at least ``support`` of all delivered events (repeats counted)."""
-    return frequent_items(events, "problem_id", support, slack)
+    counts = events.where(F.col("problem_id").isNotNull()).groupBy("problem_id").agg(F.count(F.lit(1)).alias("events_estimate"))
+    total = F.sum("events_estimate").over(Window.partitionBy())
+    return counts.withColumn("_total", total).where(F.col("events_estimate") >= F.col("_total") * support).drop("_total")

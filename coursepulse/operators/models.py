@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 from coursepulse.functions.grading import grade_band, is_low_grade
 from coursepulse.operators.charts import standardized_features
 from coursepulse.operators.cohort import early_pairs
-from coursepulse.operators.concepts import bounded_broadcast
 from coursepulse.operators.events import attach_single_row
 from coursepulse.operators.split import graded_students, holdout_split
 from coursepulse.operators.students import FEATURE_COLUMNS, activity_features, phase_features
@@ -203,7 +202,7 @@ def early_evidence(
         early_ids = outcomes.where(F.col("phase") == "early").select("assignment_id").distinct()
     else:
         early_ids = events.sparkSession.createDataFrame([(int(a),) for a in early_assignments], "assignment_id bigint")
-    early_events = events.join(bounded_broadcast(early_ids), "assignment_id", "left_semi")
+    early_events = events.join(early_ids, "assignment_id", "left_semi")
     phase = phase_features(outcomes.where(F.col("phase") == "early")).select(
         "subject_id", "attempts_early", "correct_eventually_early"
     )
@@ -265,7 +264,9 @@ def early_warning_list(
         F.avg(struggled).alias("struggle_rate"),
     )
     trained = fitted.train.select("subject_id").distinct().withColumn("in_training", F.lit(True))
-    low = F.coalesce(is_low_grade("predicted_grade"), F.lit(False))
+    # A prediction may fall below 0; it is as low as 0.
+    floored = F.greatest(F.col("predicted_grade"), F.lit(0.0))
+    low = F.coalesce(is_low_grade(floored), F.lit(False))
     high_struggle = F.coalesce(F.col("struggle_rate") >= F.lit(struggle_threshold), F.lit(False))
     listed = (
         scored.join(profile, "subject_id", "left")
@@ -273,7 +274,7 @@ def early_warning_list(
         .select(
             "subject_id",
             "predicted_grade",
-            grade_band("predicted_grade").alias("predicted_band"),
+            grade_band(floored).alias("predicted_band"),
             F.coalesce("early_problems", F.lit(0)).cast("bigint").alias("early_problems"),
             "success_rate",
             "struggle_rate",

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.sqltext import DISTINCT_EVENTS, DISTINCT_PAIRS, EVENT_TIME
 from coursepulse.functions.timeparse import parse_event_time
-from coursepulse.operators.concepts import bounded_broadcast
 from coursepulse.operators.events import COMPILE, RUN, distinct_events, has_keys, left_join_keyed
 from coursepulse.sources.schemas import SCHEMAS
 
@@ -38,7 +37,7 @@ DEDUPE_EVENT_LOG_SQL = f"SELECT {', '.join(EVENT_COLUMNS)} FROM {DISTINCT_EVENTS
 def check_event_log(events: DataFrame, problems: DataFrame, code_states: DataFrame) -> DataFrame:
     """Every distinct event with the array of rules it breaks (empty when it passes)."""
     logged = distinct_events(events)
-    known_problems = bounded_broadcast(problems.select("problem_id").distinct().withColumn("_known_problem", F.lit(True)))
+    known_problems = problems.select("problem_id").distinct().withColumn("_known_problem", F.lit(True))
     snapshots = code_states.select("code_state_id", F.lit(True).alias("_known_snapshot"))
     joined = left_join_keyed(logged.join(known_problems, "problem_id", "left"), snapshots, "code_state_id")
     score = F.col("score")
@@ -119,7 +118,7 @@ def check_outcomes(outcomes: DataFrame, problems: DataFrame, events: DataFrame)
     # Rows equal in the pair are identical, so grouping on every column gives
     # one row per pair with its copies, as a hash aggregate.
     pairs = outcomes.groupBy(*PAIR, *others).agg(F.count(F.lit(1)).alias("copies"))
-    catalogue = bounded_broadcast(problems.select("problem_id", F.col("assignment_id").alias("_catalogue_assignment")))
+    catalogue = problems.select("problem_id", F.col("assignment_id").alias("_catalogue_assignment"))
     logged = events.where(has_keys(*PAIR)).groupBy(*PAIR).agg(F.lit(True).alias("_in_log"))
     joined = pairs.join(catalogue, "problem_id", "left").join(logged, PAIR, "left")
     phase = F.col("phase")

@@ -1,20 +1,38 @@
-"""Jobs for the hold-out split, the grade models, the classifier and the segments."""
+"""Jobs for the hold-out split, the grade models, the classifier and the segments.
+
+A model job fits once and returns its predictions. The reports on that fit (errors,
+importances, summaries) are written beside them as tables, which ``read_report`` reads.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coursepulse.operators import charts as C
+from coursepulse.operators import cohort as H
 from coursepulse.operators import models as M
 from coursepulse.operators.split import graded_students, holdout_split
 from coursepulse.operators.students import behaviour_features, linear_features
 from coursepulse.plans.student_jobs import feature_table
+from coursepulse.session import job_folder
 from coursepulse.sources.dataset import load_table
+from coursepulse.sources.tables import read_table, write_table_version
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return load_table(spark, folder, name)
 
 
+def _report(spark: SparkSession, folder: str, job: str, **reports: DataFrame) -> None:
+    for name, report in reports.items():
+        write_table_version(report, f"{job_folder(spark, job, folder)}/{name}")
+
+
+def read_report(spark: SparkSession, folder: str, job: str, name: str) -> DataFrame:
+    """A report of the newest run of a model job on ``folder``, such as ("forest_grade_model", "metrics")."""
+    return read_table(spark, f"{job_folder(spark, job, folder)}/{name}")
+
+
 def run_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     return holdout_split(graded_students(_t(spark, folder, "roster")), ["subject_id", "grade"]).select(
         "subject_id", "grade", "is_test"
@@ -22,7 +40,16 @@ def run_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_forest_grade_model(spark: SparkSession, folder: str) -> DataFrame:
-    return M.held_out_predictions(M.forest_grade_model(feature_table(spark, folder)))
+    """Held-out predictions. Reports: metrics, importances and correlations."""
+    features = M.materialise(feature_table(spark, folder))
+    fitted = M.forest_grade_model(features)
+    _report(
+        spark, folder, "forest_grade_model",
+        metrics=M.regression_metrics(fitted.predictions, fitted.train),
+        importances=M.feature_importances(spark, fitted),
+        correlations=C.correlation_matrix(features),
+    )
+    return M.held_out_predictions(fitted)
 
 
 def run_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,21 +67,30 @@ def run_grade_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_linear_grade_model(spark: SparkSession, folder: str) -> DataFrame:
     rows = linear_features(_t(spark, folder, "roster"), _t(spark, folder, "event_log"), _t(spark, folder, "outcomes"))
-    predictions, _ = M.linear_grade_model(rows)
+    predictions, train = M.linear_grade_model(rows)
+    _report(spark, folder, "linear_grade_model", metrics=M.regression_metrics(predictions, train))
     return predictions
 
 
 def run_early_warning_grade_model(spark: SparkSession, folder: str) -> DataFrame:
     fitted = M.early_warning_grade_model(_t(spark, folder, "roster"), _t(spark, folder, "outcomes"), _t(spark, folder, "event_log"))
+    _report(spark, folder, "early_warning_grade_model", metrics=M.regression_metrics(fitted.predictions, fitted.train))
     return M.held_out_predictions(fitted)
 
 
 def run_struggle_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return M.struggle_classifier(_t(spark, folder, "outcomes"))
+    """Held-out predictions. Reports: accuracy, and the cohort summary of the early phase."""
+    outcomes = _t(spark, folder, "outcomes")
+    predictions = M.materialise(M.struggle_classifier(outcomes))
+    _report(spark, folder, "struggle_classifier", accuracy=M.classifier_accuracy(predictions), cohort=H.cohort_summary(outcomes))
+    return predictions
 
 
 def run_student_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return M.student_segments(behaviour_features(_t(spark, folder, "event_log")))
+    """Each student's segment. Report: summary, the segments' sizes and mean features."""
+    segments = M.materialise(M.student_segments(behaviour_features(_t(spark, folder, "event_log"))))
+    _report(spark, folder, "student_segments", summary=M.cluster_summary(segments))
+    return segments
 
 
 def run_cluster_summary(spark: SparkSession, folder: str) -> DataFrame:

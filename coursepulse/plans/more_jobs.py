@@ -11,10 +11,10 @@ from coursepulse.operators import quality as Q
 from coursepulse.operators import report as R
 from coursepulse.operators import students as S
 from coursepulse.operators import timeline as L
-from coursepulse.session import run_folder
+from coursepulse.session import job_folder, run_folder
 from coursepulse.sources.csv_export import csv_roundtrip
 from coursepulse.sources.dataset import dataset_inventory, load_course_dataset, load_table
-from coursepulse.sources.tables import write_table_version
+from coursepulse.sources.tables import read_if_written, write_table_version
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,42 +95,36 @@ def write_checked(checked: DataFrame, table_root: str) -> dict[str, str]:
     return {"quarantined": f"{path}/check_status=quarantined", "passed": f"{path}/check_status=passed"}
 
 
-def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    try:
-        return spark.read.schema(like.schema).parquet(path)
-    except Exception:  # no record has this check_status, so the folder was not written
-        return spark.createDataFrame([], like.schema)
-
-
 def run_validate_event_log(spark: SparkSession, folder: str) -> DataFrame:
     checked = Q.check_event_log(_t(spark, folder, "event_log"), _t(spark, folder, "problems"), _t(spark, folder, "code_states"))
     paths = write_checked(checked, run_folder(spark, "validate_event_log"))
-    quarantined = _read_or_empty(spark, paths["quarantined"], checked)
+    quarantined = read_if_written(spark, paths["quarantined"], checked.schema)
     return quarantined.select("event_id", "reasons")
 
 
 def run_validate_roster(spark: SparkSession, folder: str) -> DataFrame:
     checked = Q.check_roster(_t(spark, folder, "roster"), _t(spark, folder, "event_log"))
     paths = write_checked(checked, run_folder(spark, "validate_roster"))
-    return _read_or_empty(spark, paths["quarantined"], checked)
+    return read_if_written(spark, paths["quarantined"], checked.schema)
 
 
 def run_validate_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     checked = Q.check_outcomes(_t(spark, folder, "outcomes"), _t(spark, folder, "problems"), _t(spark, folder, "event_log"))
     paths = write_checked(checked, run_folder(spark, "validate_outcomes"))
-    quarantined = _read_or_empty(spark, paths["quarantined"], checked)
+    quarantined = read_if_written(spark, paths["quarantined"], checked.schema)
     return quarantined.select("subject_id", "assignment_id", "problem_id", "copies", "reasons")
 
 
 def run_dedupe_event_log(spark: SparkSession, folder: str) -> DataFrame:
-    path = write_table_version(Q.dedupe_event_log(_t(spark, folder, "event_log")), run_folder(spark, "dedupe_event_log"))
-    return spark.read.parquet(path)
+    """Write the log without redeliveries, replacing the copy of an earlier run on this folder."""
+    table = job_folder(spark, "dedupe_event_log", folder)
+    return spark.read.parquet(write_table_version(Q.dedupe_event_log(_t(spark, folder, "event_log")), table))
 
 
 def run_student_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the feature table, replacing the copy of an earlier run on this folder."""
     features = S.student_feature_table(_t(spark, folder, "roster"), _t(spark, folder, "outcomes"), _t(spark, folder, "event_log"))
-    path = write_table_version(features, run_folder(spark, "student_feature_table"))
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_table_version(features, job_folder(spark, "student_feature_table", folder)))
 
 
 def run_approx_students_per_problem(spark: SparkSession, folder: str) -> DataFrame:

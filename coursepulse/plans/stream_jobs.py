@@ -1,33 +1,43 @@
-"""Streaming jobs: ingest the data set's event log as a stream, then maintain analyses.
+"""Streaming jobs: ingest the data set's event log as a stream, then bring an analysis up to date.
 
-Each job streams ``event_log.parquet`` from the data-set folder into a clean
-table under a fresh folder in the shared checkpoint folder, brings its
-streaming analysis up to date, and returns the resulting table. Rerunning
-``ingest_events`` or an analysis with the same folders resumes from the
-checkpoints instead of starting again.
+A job keeps its clean table, state and results in one folder for each data set, so
+the next call goes on where the last one stopped and reads only new files. The log
+may be one file or a folder of part files that grows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursepulse.session import run_folder
-from coursepulse.sources.tables import read_table
+from coursepulse.session import job_folder
+from coursepulse.sources.schemas import SCHEMAS
 from coursepulse.streaming import events as S
 
-EVENT_FILE = "event_log.parquet"
+EVENT_LOG = "event_log.parquet"
+
+
+def _work_folder(spark: SparkSession, folder: str, job: str) -> str:
+    """The job's folder for this data set. Its oldest event file tells whether the data set was swapped."""
+    log = spark.read.schema(SCHEMAS["event_log"]).parquet(f"{folder}/{EVENT_LOG}")
+    files = log.select(F.struct("_metadata.file_modification_time", "_metadata.file_name", "_metadata.file_size").alias("file"))
+    return job_folder(spark, job, folder, files.agg(F.min("file")).first()[0])
 
 
 def _ingest(spark: SparkSession, folder: str, job: str) -> tuple[str, str]:
-    work = run_folder(spark, job)
+    work = _work_folder(spark, folder, job)
     clean = f"{work}/clean_events"
-    S.ingest_events(spark, folder, clean, f"{work}/_checkpoints/ingest", file_pattern=EVENT_FILE)
+    files = spark.read.schema(SCHEMAS["event_log"]).parquet(f"{folder}/{EVENT_LOG}").inputFiles()
+    one_file = len(files) == 1 and files[0].endswith(f"/{EVENT_LOG}")
+    # A stream reads folders only, so a single file is picked from its folder by name.
+    landing, pattern = (folder, EVENT_LOG) if one_file else (f"{folder}/{EVENT_LOG}", "*")
+    S.ingest_events(spark, landing, clean, f"{work}/_checkpoints/ingest", file_pattern=pattern)
     return work, clean
 
 
 def run_stream_event_ingest(spark: SparkSession, folder: str) -> DataFrame:
     _, clean = _ingest(spark, folder, "stream_event_ingest")
-    return spark.read.parquet(clean).drop("subject_bucket")
+    return spark.read.schema(S.CLEAN_EVENT_SCHEMA).parquet(clean).drop("subject_bucket")
 
 
 def run_stream_runs_by_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +62,5 @@ def run_hourly_event_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_stream_study_sessions(spark: SparkSession, folder: str) -> DataFrame:
     work, clean = _ingest(spark, folder, "stream_study_sessions")
-    sessions = f"{work}/study_sessions"
-    S.refresh_sessions(spark, clean, sessions, f"{work}/_checkpoints/sessions")
-    return read_table(spark, sessions)
+    S.refresh_sessions(spark, clean, f"{work}/study_sessions", f"{work}/_checkpoints/sessions")
+    return S.current_sessions(spark, f"{work}/study_sessions")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -64,6 +65,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def job_folder(spark: SparkSession, job_name: str, *inputs: object) -> str:
+    """The folder that every run of a job on the same inputs shares, under the shared checkpoint folder."""
+    name = hashlib.sha256("\n".join(map(str, inputs)).encode()).hexdigest()[:24]
+    return f"{checkpoint_root(spark)}/coursepulse/{job_name}/{name}"
+
+
 def run_folder(spark: SparkSession, job_name: str) -> str:
     """A new folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/coursepulse/{job_name}/{uuid.uuid4().hex}"

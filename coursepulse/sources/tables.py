@@ -11,8 +11,10 @@ from __future__ import annotations
 import datetime
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _new_version() -> str:
@@ -44,7 +46,9 @@ def latest_version_path(spark: SparkSession, table_root: str) -> str | None:
     root = table_root.rstrip("/")
     try:
         versions = spark.read.text(f"{root}/_versions")
-    except Exception:  # the table does not exist yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     newest = versions.agg(F.max("value").alias("v")).first()
     if newest is None or newest["v"] is None:
@@ -52,6 +56,16 @@ def latest_version_path(spark: SparkSession, table_root: str) -> str | None:
     return f"{root}/version={newest['v']}"
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files at ``path``, or no rows if nothing was written there. Other read errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The newest version of a table written with ``write_table_version``."""
     path = latest_version_path(spark, table_root)

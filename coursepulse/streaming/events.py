@@ -9,17 +9,17 @@ so every analysis sees each event once. The clean table is partitioned by a
 hash bucket of the student id, so work that revisits some students' history
 reads only their buckets.
 
-Aggregating streams keep their per-key partial results in streaming state
-(complete output mode) and finalise them in ``foreachBatch``, writing a new
-version of the result table per micro-batch. A replayed micro-batch after a
-restart writes the same content again, so results never double count. No
-watermark is set: events count however late they arrive, at the cost of
+Aggregating streams keep their per-key partial results in streaming state and
+append only the keys that a micro-batch changed, so a batch costs what it brings
+and not what the log holds. Readers take each key's newest row. A replayed
+micro-batch after a restart appends the same rows again, so results never double
+count. No watermark is set: events count however late they arrive, at the cost of
 keeping every key's state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,8 @@ from coursepulse.operators.students import (
 )
 from coursepulse.operators.timeline import sessions_from_timed
 from coursepulse.sources.schemas import SCHEMAS
-from coursepulse.sources.tables import latest_version_path, read_table, write_table_version
+from coursepulse.session import ROCKSDB_PROVIDER
+from coursepulse.sources.tables import read_if_written
 
 # Hash buckets of the student id partitioning the clean event table.
 STUDENT_BUCKETS = 64
@@ -47,6 +48,15 @@ CLEAN_EVENT_SCHEMA = T.StructType(
 )
 
 
+# Column that numbers the micro-batches in tables of changes.
+BATCH = "_batch"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, so that ids of all past events need not fit in memory."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def student_bucket(subject_id: str = "subject_id"):
     """Bucket of a student id in the clean event table (NULL ids share one bucket)."""
     return F.pmod(F.xxhash64(F.col(subject_id)), F.lit(STUDENT_BUCKETS))
@@ -78,6 +88,7 @@ def ingest_events(
     Processes what is available and returns; rerunning with the same
     checkpoint resumes where the last run stopped.
     """
+    keep_state_on_disk(spark)
     stream = raw_event_stream(spark, landing_dir, file_pattern, max_files_per_trigger)
     clean = (
         stream.withColumn("event_time", parse_event_time("server_timestamp"))
@@ -96,19 +107,17 @@ def ingest_events(
     return table_dir
 
 
-def maintain_complete_aggregate(
-    state: DataFrame,
-    finalise: Callable[[DataFrame], DataFrame],
-    result_dir: str,
-    checkpoint_dir: str,
-) -> None:
-    """Run a complete-mode streaming aggregate, writing ``finalise(state)`` each micro-batch."""
+def append_changes(state: DataFrame, changes_dir: str, checkpoint_dir: str) -> None:
+    """Run a streaming aggregate and append the keys that each micro-batch changed, with the batch's number.
+
+    A replayed micro-batch appends the same values under the same number again.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_table_version(finalise(batch), result_dir)
+        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changes_dir)
 
     query = (
-        state.writeStream.outputMode("complete")
+        state.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -117,6 +126,13 @@ def maintain_complete_aggregate(
     query.awaitTermination()
 
 
+def current_state(spark: SparkSession, changes_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The newest value of every key in a table of changes."""
+    changes = read_if_written(spark, changes_dir, T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())]))
+    values = F.struct(*[name for name in schema.names if name not in keys])
+    return changes.groupBy(*keys).agg(F.max_by(values, BATCH).alias("_newest")).select(*keys, "_newest.*")
+
+
 def runs_by_hour_state(clean: DataFrame, zone: str = COURSE_TIME_ZONE) -> DataFrame:
     runs = clean.where((F.col("event_type") == RUN) & F.col("event_time").isNotNull())
     return runs.groupBy(local_hour("event_time", zone).alias("hour")).agg(F.count(F.lit(1)).alias("runs"))
@@ -162,12 +178,11 @@ def finalise_hourly_windows(state: DataFrame) -> DataFrame:
 def refresh_sessions(
     spark: SparkSession, clean_table_dir: str, sessions_dir: str, checkpoint_dir: str, gap_minutes: float = 30.0
 ) -> None:
-    """Keep the sessions table current: each micro-batch recomputes its students' sessions.
+    """Keep the sessions current: each micro-batch recomputes its students' sessions.
 
-    A late event can bridge or extend sessions, so the sessions of every
-    student with new events are rebuilt from all their events in the clean
-    table and replace that student's previous sessions; other students' rows
-    are carried over unchanged.
+    A late event can bridge or extend sessions, so the sessions of every student
+    with new events are rebuilt from all their events in the clean table and
+    appended. ``current_sessions`` reads each student's newest ones.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -180,11 +195,8 @@ def refresh_sessions(
         history = spark.read.schema(CLEAN_EVENT_SCHEMA).parquet(clean_table_dir).where(F.col("subject_bucket").isin(buckets))
         timed = history.where(F.col("event_time").isNotNull()).join(touched.select("subject_id"), "subject_id", "left_semi")
         rebuilt = sessions_from_timed(timed.select("event_id", "subject_id", "event_type", "problem_id", "event_time"), gap_minutes)
-        previous = latest_version_path(spark, sessions_dir)
-        if previous is not None:
-            kept = spark.read.parquet(previous).join(touched.select("subject_id"), "subject_id", "left_anti")
-            rebuilt = kept.unionByName(rebuilt)
-        write_table_version(rebuilt, sessions_dir)
+        stamp = f"{batch_id:012d}-{uuid.uuid4().hex}"
+        rebuilt.withColumn(BATCH, F.lit(stamp)).write.mode("append").parquet(sessions_dir)
         touched.unpersist()
 
     query = (
@@ -197,20 +209,30 @@ def refresh_sessions(
     query.awaitTermination()
 
 
+def current_sessions(spark: SparkSession, sessions_dir: str) -> DataFrame:
+    """Every student's sessions as of the last micro-batch that touched them."""
+    empty = sessions_from_timed(spark.createDataFrame([], CLEAN_EVENT_SCHEMA).select("event_id", "subject_id", "event_type", "problem_id", "event_time"))
+    written = read_if_written(spark, sessions_dir, T.StructType(empty.schema.fields + [T.StructField(BATCH, T.StringType())]))
+    newest = written.groupBy("subject_id").agg(F.max(BATCH).alias(BATCH))
+    return written.join(newest, ["subject_id", BATCH], "left_semi").drop(BATCH)
+
+
+# How to aggregate each analysis as a stream, its keys, and how to finish it.
 STATE_BUILDERS = {
-    "runs_by_hour": (runs_by_hour_state, finalise_runs_by_hour),
-    "problem_failed_compiles": (failed_compiles_state, finalise_failed_compiles),
-    "student_activity": (student_activity_state, finalise_student_activity),
-    "hourly_event_windows": (hourly_windows_state, finalise_hourly_windows),
+    "runs_by_hour": (runs_by_hour_state, ["hour"], finalise_runs_by_hour),
+    "problem_failed_compiles": (failed_compiles_state, ["assignment_id", "problem_id", "subject_id"], finalise_failed_compiles),
+    "student_activity": (student_activity_state, ["subject_id", "problem_id"], finalise_student_activity),
+    "hourly_event_windows": (hourly_windows_state, ["w", "event_type", "subject_id"], finalise_hourly_windows),
 }
 
 
 def run_stream_aggregate(spark: SparkSession, name: str, clean_table_dir: str, work_dir: str) -> DataFrame:
     """Bring the named streaming aggregate up to date with the clean table and return it."""
-    build, finalise = STATE_BUILDERS[name]
-    result_dir = f"{work_dir}/{name}"
-    maintain_complete_aggregate(build(clean_event_stream(spark, clean_table_dir)), finalise, result_dir, f"{work_dir}/_checkpoints/{name}")
-    return read_table(spark, result_dir)
+    build, keys, finalise = STATE_BUILDERS[name]
+    keep_state_on_disk(spark)
+    state = build(clean_event_stream(spark, clean_table_dir))
+    append_changes(state, f"{work_dir}/{name}", f"{work_dir}/_checkpoints/{name}")
+    return finalise(current_state(spark, f"{work_dir}/{name}", state.schema, keys))
 
 
 # Expected final results in DuckDB, over views named after the data-set tables.

@@ -95,33 +95,19 @@ def test_time_to_solve_quantiles(spark, small_dir):
         assert _rank_ok(vals, r["p50"], 0.5) and _rank_ok(vals, r["p90"], 0.9)
 
 
-def _check_frequent(got, counts, total):
-    for item, n in counts.items():
-        if n >= 0.05 * total:
-            assert item in got
-        if n < 0.04 * total:
-            assert item not in got
-    for item, est in got.items():
-        assert abs(est - counts[item]) <= 0.01 * total
-
-
 def test_frequent_problems(spark, small_dir):
     con = duckdb_for(small_dir)
     counts = dict(con.execute("SELECT problem_id, COUNT(*) FROM event_log WHERE problem_id IS NOT NULL GROUP BY 1").fetchall())
     total = sum(counts.values())
     got = {r[0]: r[1] for r in J.run_frequent_problems(spark, small_dir).collect()}
-    _check_frequent(got, counts, total)
+    assert got == {problem: n for problem, n in counts.items() if n >= 0.05 * total}
 
 
-def test_frequent_items_many_values_any_order(spark):
+def test_frequent_problems_many_values_any_order(spark):
     rng = random.Random(4)
     rows = [(1,)] * 3000 + [(2,)] * 1200 + [(3,)] * 900 + [(rng.randint(10, 5000),) for _ in range(15000)]
-    counts = {}
-    for (v,) in rows:
-        counts[v] = counts.get(v, 0) + 1
     for seed in (1, 2):
         shuffled = rows[:]
         random.Random(seed).shuffle(shuffled)
         df = spark.createDataFrame(shuffled, "problem_id bigint").repartition(3 + seed)
-        got = {r[0]: r[1] for r in A.frequent_problems(df).collect()}
-        _check_frequent(got, counts, len(rows))
+        assert {r[0]: r[1] for r in A.frequent_problems(df).collect()} == {1: 3000, 2: 1200}

@@ -223,3 +223,19 @@ def test_early_warning_list_on_odd_tables(spark, odd_dir):
     listed = J.run_struggle_early_warning_list(spark, odd_dir).collect()
     ids = [r["subject_id"] for r in listed]
     assert None not in ids and len(ids) == len(set(ids))
+
+
+def test_reports_come_from_the_same_fit(spark, tiny_dir):
+    """Every model job leaves its reports as tables, and they agree with the predictions it returns."""
+    predictions = J.run_linear_grade_model(spark, tiny_dir).toPandas()
+    metrics = J.read_report(spark, tiny_dir, "linear_grade_model", "metrics").first()
+    errors = (predictions["grade"] - predictions["predicted_grade"]).abs()
+    assert abs(errors.mean() - metrics["mae"]) < 1e-9
+    J.run_forest_grade_model(spark, tiny_dir)
+    for name in ("metrics", "importances", "correlations"):
+        assert J.read_report(spark, tiny_dir, "forest_grade_model", name).count() > 0
+    segments = J.run_student_segments(spark, tiny_dir)
+    assert J.read_report(spark, tiny_dir, "student_segments", "summary").agg({"students": "sum"}).first()[0] == segments.count()
+    J.run_struggle_classifier(spark, tiny_dir)
+    assert J.read_report(spark, tiny_dir, "struggle_classifier", "accuracy").count() == 1
+    assert J.read_report(spark, tiny_dir, "struggle_classifier", "cohort").count() == 1

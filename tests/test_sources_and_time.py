@@ -167,3 +167,30 @@ def test_early_and_late_csv_become_one_outcome_table(spark):
         fh.write("SubjectID,AssignmentID,ProblemID,Attempts,CorrectEventually\r\ns1,494,9,4,False\r\n")
     rows = sorted(map(tuple, load_csv_outcomes(spark, early, late).collect()))
     assert rows == [("s1", 439, 1, 2, True, False, "early"), ("s1", 494, 9, 4, False, None, "late")]
+
+
+def test_second_write_replaces_the_first(spark, tiny_dir):
+    from coursepulse.plans import more_jobs
+    from coursepulse.session import job_folder
+
+    first = more_jobs.run_student_feature_table(spark, tiny_dir).count()
+    more_jobs.run_student_feature_table(spark, tiny_dir)
+    root = job_folder(spark, "student_feature_table", tiny_dir)
+    assert spark.read.text(f"{root}/_versions").count() >= 2
+    assert read_table(spark, root).count() == first
+
+
+def test_damaged_tables_raise(spark, tmp_path):
+    """Only a missing table counts as empty; files that cannot be read are an error."""
+    from coursepulse.sources.tables import latest_version_path, read_if_written
+
+    assert latest_version_path(spark, str(tmp_path / "none")) is None
+    assert read_if_written(spark, str(tmp_path / "none"), spark.range(1).schema).count() == 0
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "part-0.parquet").write_text("made up for the test, not Parquet")
+    with pytest.raises(Exception):
+        read_if_written(spark, str(tmp_path / "bad"), spark.range(1).schema).collect()
+    (tmp_path / "table" / "_versions").mkdir(parents=True)
+    (tmp_path / "table" / "_versions" / "part-0.txt.gz").write_text("made up for the test, not gzip")
+    with pytest.raises(Exception):
+        latest_version_path(spark, str(tmp_path / "table"))

@@ -131,7 +131,7 @@ def test_late_event_bridges_sessions(spark):
     _write_events(os.path.join(landing, "part-000.parquet"), first)
     E.ingest_events(spark, landing, clean, os.path.join(work, "ingest"))
     E.refresh_sessions(spark, clean, sessions, os.path.join(work, "sessions"))
-    assert spark.read.parquet(E.latest_version_path(spark, sessions)).count() == 2
+    assert E.current_sessions(spark, sessions).count() == 2
     late = [
         (3, "s", 1, 1, "c3", "Compile", None, "2026-02-03T10:25:00", "0", "Success"),
         (1, "s", 1, 1, "c1", "Run.Program", 0.5, "2026-02-03T10:00:00", "0", None),
@@ -139,5 +139,20 @@ def test_late_event_bridges_sessions(spark):
     _write_events(os.path.join(landing, "part-001.parquet"), late)
     E.ingest_events(spark, landing, clean, os.path.join(work, "ingest"))
     E.refresh_sessions(spark, clean, sessions, os.path.join(work, "sessions"))
-    rows = spark.read.parquet(E.latest_version_path(spark, sessions)).collect()
+    rows = E.current_sessions(spark, sessions).collect()
     assert [(r["events"], r["runs"], r["duration_seconds"]) for r in rows] == [(3, 2, 3000.0)]
+
+
+def test_log_in_part_files_grows_between_calls(spark, odd_dir):
+    """A log folder gives the batch result; a second call adds nothing and a new part counts once."""
+    data = tempfile.mkdtemp(prefix="run-parts-")
+    staging, log = os.path.join(data, "staging"), os.path.join(data, "event_log.parquet")
+    os.makedirs(staging)
+    os.makedirs(log)
+    names = _split_log(os.path.join(odd_dir, "event_log.parquet"), staging, 3)
+    for name in names[:2]:
+        os.link(os.path.join(staging, name), os.path.join(log, name))
+    first = _rows(J.run_stream_runs_by_hour(spark, data))
+    assert first == _rows(J.run_stream_runs_by_hour(spark, data))
+    os.link(os.path.join(staging, names[2]), os.path.join(log, names[2]))
+    assert_same_rows(J.run_stream_runs_by_hour(spark, data), duckdb_for(odd_dir), C.RUNS_BY_HOUR_SQL)
