@@ -239,3 +239,21 @@ def test_reports_come_from_the_same_fit(spark, tiny_dir):
     J.run_struggle_classifier(spark, tiny_dir)
     assert J.read_report(spark, tiny_dir, "struggle_classifier", "accuracy").count() == 1
     assert J.read_report(spark, tiny_dir, "struggle_classifier", "cohort").count() == 1
+
+
+def test_predictions_below_zero_are_low(spark):
+    """A student with a predicted grade just below 0 is on the early-warning list, in the lowest band."""
+    rows = [(f"s{i}", -0.05 if i % 2 else 0.9) for i in range(60)]  # made-up grades
+    roster = spark.createDataFrame(rows, "subject_id string, grade double")
+    outcomes = spark.createDataFrame(
+        [(s, 1, 7, 9 if g < 0 else 1, g > 0, False, "early") for s, g in rows],
+        "subject_id string, assignment_id bigint, problem_id bigint, attempts bigint, correct_eventually boolean, label boolean, phase string",
+    )
+    events = spark.createDataFrame(
+        [(i, s, 1, 7, f"c{i}", "Run.Program", max(g, 0.0), "2026-02-03T10:00:00", "0", None) for i, (s, g) in enumerate(rows)],
+        "event_id bigint, subject_id string, assignment_id bigint, problem_id bigint, code_state_id string, event_type string, "
+        "score double, server_timestamp string, server_timezone string, compile_result string",
+    )
+    listed = {r["subject_id"]: r for r in M.early_warning_list(roster, outcomes, events).collect()}
+    assert set(listed) == {s for s, g in rows if g < 0}
+    assert all(r["predicted_grade"] < 0 and r["predicted_band"] == "Low (0-0.3)" for r in listed.values())
