@@ -8,7 +8,8 @@ never more than the size of the sets' symmetric difference.
 Two sets of a size band with Jaccard similarity ``threshold`` or more differ in at
 most D shingles. With more than D cells, at least one cell of theirs is equal
 (pigeonhole), so equal cells find every pair. A second sketch of single parity bits
-rejects most false pairs by its Hamming distance, and the texts decide the rest.
+rejects most false pairs by its Hamming distance. Long texts have a third one, as wide
+as they are long, since a narrow one can't tell large sets apart. The texts decide the rest.
 
 Documents are joined into classes while pairs are checked: first with the smallest
 document that shares a cell, then only across classes that still meet in a cell.
@@ -81,6 +82,8 @@ def cell_keys(hashes: np.ndarray, threshold: float) -> np.ndarray:
 
     A fifth more cells than the pigeonhole needs leaves room to skip empty cells,
     which all documents would share. If a document has too few others, it keeps them.
+    Each further cell is one more that a pair must share, so the ``most`` + 1 smallest
+    keys are enough: two documents can't miss each other in all of them.
     """
     keys = []
     for band, most in size_bands(len(hashes), threshold) if len(hashes) else ():
@@ -94,18 +97,28 @@ def cell_keys(hashes: np.ndarray, threshold: float) -> np.ndarray:
         if len(filled) <= most:
             empty = np.setdiff1d(np.arange(cells), filled)
             filled, value = np.concatenate([filled, empty]), np.concatenate([value, np.zeros(len(empty), np.uint64)])
-        keys.append(_mixed(_mixed(value + STEP) + np.uint64(band << 32) + filled.astype(np.uint64)))
+            own = cells
+        else:
+            own = most + 1
+        keys.append(np.sort(_mixed(_mixed(value + STEP) + np.uint64(band << 32) + filled.astype(np.uint64)))[:own])
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
-def parity_bits(hashes: np.ndarray) -> np.ndarray:
-    """Bit b is the parity of the number of shingles dealt to b."""
-    bits = np.bincount((hashes >> np.uint64(40)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
+def parity_bits(hashes: np.ndarray, width: int = PARITY_WORDS) -> np.ndarray:
+    """Bit b is the parity of the number of shingles dealt to b; ``width`` counts 64-bit words."""
+    bits = np.bincount((hashes >> np.uint64(32)).astype(np.int64) % (64 * width), minlength=64 * width) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def wide_parity_bits(hashes: np.ndarray) -> np.ndarray | None:
+    """Parity bits for a set too large for ``PARITY_WORDS``: the next power of two above its size."""
+    if len(hashes) <= 64 * PARITY_WORDS:
+        return None
+    return parity_bits(hashes, (1 << (len(hashes) - 1).bit_length()) // 64)
+
+
 def sketch_documents(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
-    """Per row: id, n_shingles, ``same`` (a 128-bit fingerprint of the set, null if empty) and ``parity``."""
+    """Per row: id, n_shingles, ``same`` (a 128-bit fingerprint of the set, null if empty), ``parity`` and ``wide``."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -116,11 +129,12 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str, shingle: int)
                     "n_shingles": [len(s) for s in sets],
                     "same": [xxhash.xxh128_digest(s.tobytes()) if len(s) else None for s in sets],
                     "parity": [parity_bits(s) if len(s) else None for s in sets],
+                    "wide": [wide_parity_bits(s) for s in sets],
                 }
             )
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(sketch, "id bigint, n_shingles bigint, same binary, parity array<bigint>")
+    return rows.mapInPandas(sketch, "id bigint, n_shingles bigint, same binary, parity array<bigint>, wide array<bigint>")
 
 
 def shared_cells(docs: DataFrame, id_col: str, text_col: str, skip: DataFrame, shingle: int, threshold: float) -> DataFrame:
@@ -143,7 +157,32 @@ def shared_cells(docs: DataFrame, id_col: str, text_col: str, skip: DataFrame, s
 def _close_enough(a: str, b: str, threshold: float) -> Column:
     """False only if the parity bits prove that two sets are less similar than ``threshold``."""
     differing = sum((F.bit_count(F.get(f"{a}.parity", F.lit(i)).bitwiseXOR(F.get(f"{b}.parity", F.lit(i)))) for i in range(PARITY_WORDS)), F.lit(0))
-    return differing <= (1 - threshold) / (1 + threshold) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) + 1e-6
+    return differing <= _most_differing(a, b, threshold)
+
+
+def _most_differing(a: str, b: str, threshold: float) -> Column:
+    """The most shingles in which two sets of these sizes differ at a similarity of ``threshold``."""
+    return (1 - threshold) / (1 + threshold) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) + 1e-6
+
+
+def without_distant(pairs: DataFrame, facts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) without those of long texts whose wide parity bits prove them too different.
+
+    If one text has twice as many bits, its halves are folded together, which gives the
+    bits that it would have at half the width.
+    """
+    long = facts.where("wide is not null").select("id", "n_shingles", "wide")
+    x, y = F.col("x.wide"), F.col("y.wide")
+    half = lambda bits: (F.size(bits) / 2).cast("int")
+    folded = lambda bits: F.zip_with(F.slice(bits, F.lit(1), half(bits)), F.slice(bits, half(bits) + 1, half(bits)), lambda p, q: p.bitwiseXOR(q))
+    distance = lambda p, q: F.aggregate(F.zip_with(p, q, lambda i, j: F.bit_count(i.bitwiseXOR(j))), F.lit(0), lambda total, n: total + n)
+    differing = (
+        F.when(F.size(x) == F.size(y), distance(x, y))
+        .when(F.size(x) == 2 * F.size(y), distance(folded(x), y))
+        .when(F.size(y) == 2 * F.size(x), distance(x, folded(y)))
+    )
+    told = pairs.join(long.alias("x"), F.col("a") == F.col("x.id"), "left").join(long.alias("y"), F.col("b") == F.col("y.id"), "left")
+    return told.where(F.coalesce(differing <= _most_differing("x", "y", threshold), F.lit(True))).select("a", "b")
 
 
 def verified_links(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
@@ -199,7 +238,7 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle: int =
     told = equal.select("id").distinct().join(sets.select(F.col("head").alias("id")), "id", "left_anti")
     cells = stored(shared_cells(docs, id_col, text_col, told, shingle, threshold), "cells")
 
-    facts = with_id.select("id", "n_shingles", "parity").join(cells.select("id").distinct(), "id", "left_semi")
+    facts = with_id.select("id", "n_shingles", "parity", "wide").join(cells.select("id").distinct(), "id", "left_semi")
     facts = stored(facts, "candidates")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     a, b = facts.alias("x"), facts.alias("y")
@@ -207,18 +246,20 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle: int =
     hubs = cells.where("id <> hub").groupBy(F.col("id").alias("a")).agg(F.min("hub").alias("b"))
     first = hubs.join(a, F.col("a") == F.col("x.id")).join(b, F.col("b") == F.col("y.id")).where(_close_enough("x", "y", threshold))
     first = stored(first.select("a", "b").distinct(), "first_pairs")
-    links = stored(verified_links(first, _only(texts, first), shingle, threshold), "first_links")
+    near = stored(without_distant(first, facts, threshold), "first_near")
+    links = stored(verified_links(near, _only(texts, near), shingle, threshold), "first_links")
     classes = connected_classes(links)
 
     own = F.coalesce("component", "id")
     placed = cells.select("cell", "id").join(classes, "id", "left").select("cell", "id", own.alias("component"))
     mixed = placed.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("cell")
-    open_cells = stored(placed.join(mixed, "cell").join(facts, "id"), "open_cells")
+    open_cells = stored(placed.join(mixed, "cell").join(facts.drop("wide"), "id"), "open_cells")
     across = open_cells.alias("x").join(
         open_cells.alias("y"),
         (F.col("x.cell") == F.col("y.cell")) & (F.col("x.component") < F.col("y.component")) & _close_enough("x", "y", threshold),
     )
-    second = stored(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(first, ["a", "b"], "left_anti"), "second_pairs")
+    second = across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
+    second = stored(without_distant(stored(second, "second_pairs"), facts, threshold), "second_near")
     links = links.union(verified_links(second, _only(texts, second), shingle, threshold)).union(equal.select(F.col("id").alias("a"), F.col("head").alias("b")))
     classes = connected_classes(links)
     return sketches.join(classes, "id", "left").select("id", "n_shingles", own.alias("component_id"))

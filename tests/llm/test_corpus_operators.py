@@ -91,6 +91,25 @@ def test_equal_cells_find_every_similar_pair():
                         assert set(near_dup.cell_keys(np.unique(base), threshold)) & set(near_dup.cell_keys(np.unique(other), threshold))
 
 
+def test_wide_parity_bits_reject_only_distant_pairs(spark):
+    """Long sets whose sketches have equal and different widths, some just similar enough."""
+    rng = np.random.default_rng(8)
+    rows, pairs, similar = [], [], set()
+    for size in (900, 1500, 2048, 2100, 2300, 5000):
+        base = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        others = [base[: int(np.ceil(0.8 * size))], np.concatenate([base[size // 10 :], rng.integers(0, 2**63, size // 10, dtype=np.uint64)])]
+        unrelated = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        first = len(rows)
+        for hashes in (base, *others, unrelated):
+            wide = near_dup.wide_parity_bits(np.unique(hashes))
+            rows.append((len(rows), len(np.unique(hashes)), None if wide is None else wide.tolist()))
+        pairs += [(first, first + k) for k in (1, 2, 3)]
+        similar |= {(first, first + 1), (first, first + 2)}
+    facts = spark.createDataFrame(rows, "id bigint, n_shingles bigint, wide array<bigint>")
+    kept = {tuple(r) for r in near_dup.without_distant(spark.createDataFrame(pairs, "a bigint, b bigint"), facts, 0.8).collect()}
+    assert kept == similar | {(0, 3)}  # sets of up to 1,024 have no wide bits
+
+
 def test_near_duplicates_of_odd_rows(repeated, no_documents):
     got = [(r["id"], r["component_id"]) for r in near_dup.near_duplicates(repeated, "doc_id", "text").collect()]
     assert sorted(got, key=str) == [(1, 1)] * 3 + [(None, None)] * 2
