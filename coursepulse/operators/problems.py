@@ -57,6 +57,77 @@ GROUP BY assignment_id, problem_id
 """
 
 
+def problem_compile_burden(events: DataFrame) -> DataFrame:
+    """Per problem: mean failed compiles over all students with an event on it, and the share who had any.
+
+    Students without failed compiles count as 0, so an easy problem is not judged by
+    its few failing students alone.
+    """
+    worked = distinct_events(events, [*PAIR, "compile_result"], where=has_keys(*PAIR))
+    per_student = worked.groupBy(*PAIR).agg(count_where(F.col("compile_result") == FAILED).alias("failed"))
+    students, failing = F.count(F.lit(1)), count_where(F.col("failed") > 0)
+    return per_student.groupBy(*PROBLEM).agg(
+        students.alias("students"),
+        failing.alias("students_failing"),
+        (failing / students).alias("failing_share"),
+        F.avg("failed").alias("mean_failed_compiles"),
+    )
+
+
+PROBLEM_COMPILE_BURDEN_SQL = f"""
+SELECT assignment_id, problem_id, COUNT(DISTINCT subject_id) AS students,
+       COUNT(DISTINCT subject_id) FILTER (WHERE compile_result = 'Error') AS students_failing,
+       COUNT(DISTINCT subject_id) FILTER (WHERE compile_result = 'Error') / COUNT(DISTINCT subject_id) AS failing_share,
+       COUNT(*) FILTER (WHERE compile_result = 'Error') / COUNT(DISTINCT subject_id) AS mean_failed_compiles
+FROM {DISTINCT_EVENTS} e
+WHERE subject_id IS NOT NULL AND assignment_id IS NOT NULL AND problem_id IS NOT NULL
+GROUP BY assignment_id, problem_id
+"""
+
+
+def early_problem_signals(outcomes: DataFrame) -> DataFrame:
+    """Per early and late problem: how much oftener students who solved the early one solve the late one.
+
+    Each student's early outcomes meet the same student's late ones, so a student adds
+    at most the product of the two phases' problem counts, whatever the number of students.
+    """
+    pairs = distinct_pairs(outcomes)
+
+    def phase(name: str) -> DataFrame:
+        return pairs.where(F.col("phase") == name).select(
+            "subject_id",
+            F.col("assignment_id").alias(f"{name}_assignment_id"),
+            F.col("problem_id").alias(f"{name}_problem_id"),
+            F.col("correct_eventually").alias(f"{name}_solved"),
+        )
+
+    late = F.col("late_solved").cast("int")
+    return (
+        phase("early").join(phase("late"), "subject_id")
+        .groupBy("early_assignment_id", "early_problem_id", "late_assignment_id", "late_problem_id")
+        .agg(
+            F.count(F.lit(1)).alias("students"),
+            count_where(F.col("early_solved")).alias("solved_early"),
+            F.avg(F.when(F.col("early_solved"), late)).alias("late_rate_if_solved"),
+            F.avg(F.when(~F.col("early_solved"), late)).alias("late_rate_if_unsolved"),
+        )
+        .withColumn("signal", F.col("late_rate_if_solved") - F.col("late_rate_if_unsolved"))
+    )
+
+
+EARLY_PROBLEM_SIGNALS_SQL = f"""
+SELECT *, late_rate_if_solved - late_rate_if_unsolved AS signal
+FROM (SELECT e.assignment_id AS early_assignment_id, e.problem_id AS early_problem_id,
+             l.assignment_id AS late_assignment_id, l.problem_id AS late_problem_id,
+             COUNT(*) AS students, COUNT(*) FILTER (WHERE e.correct_eventually) AS solved_early,
+             AVG(CAST(l.correct_eventually AS INTEGER)) FILTER (WHERE e.correct_eventually) AS late_rate_if_solved,
+             AVG(CAST(l.correct_eventually AS INTEGER)) FILTER (WHERE NOT e.correct_eventually) AS late_rate_if_unsolved
+      FROM {DISTINCT_PAIRS} e JOIN {DISTINCT_PAIRS} l USING (subject_id)
+      WHERE e.phase = 'early' AND l.phase = 'late'
+      GROUP BY ALL)
+"""
+
+
 def top_problems_by_failed_compiles(events: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` problems where failing students hit the most failed compiles on average."""
     ranked = top_k(problem_failed_compiles(events), "mean_failed_compiles", PROBLEM, k)

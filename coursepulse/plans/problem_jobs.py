@@ -12,6 +12,14 @@ def run_problem_failed_compiles(spark: SparkSession, folder: str) -> DataFrame:
     return P.problem_failed_compiles(load_table(spark, folder, "event_log"))
 
 
+def run_problem_compile_burden(spark: SparkSession, folder: str) -> DataFrame:
+    return P.problem_compile_burden(load_table(spark, folder, "event_log"))
+
+
+def run_early_problem_signals(spark: SparkSession, folder: str) -> DataFrame:
+    return P.early_problem_signals(load_table(spark, folder, "outcomes"))
+
+
 def run_top_problems_by_failed_compiles(spark: SparkSession, folder: str) -> DataFrame:
     return P.top_problems_by_failed_compiles(load_table(spark, folder, "event_log"))
 

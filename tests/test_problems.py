@@ -10,6 +10,8 @@ from coursepulse.plans import problem_jobs as J
 
 CASES = [
     (J.run_problem_failed_compiles, P.PROBLEM_FAILED_COMPILES_SQL),
+    (J.run_problem_compile_burden, P.PROBLEM_COMPILE_BURDEN_SQL),
+    (J.run_early_problem_signals, P.EARLY_PROBLEM_SIGNALS_SQL),
     (J.run_top_problems_by_failed_compiles, P.TOP_PROBLEMS_BY_FAILED_COMPILES_SQL),
     (J.run_problem_attempts, P.PROBLEM_ATTEMPTS_SQL),
     (J.run_top_problems_by_attempts, P.TOP_PROBLEMS_BY_ATTEMPTS_SQL),
