@@ -1,12 +1,13 @@
-"""Run one analysis on a course data-set folder and write its result as Parquet.
+"""Run one analysis on a course data-set folder, or import the course's CSV folder as such a data set.
 
 Usage::
 
     python -m coursepulse list
     python -m coursepulse run problem_struggle --data /data/course --out /results/problem_struggle
+    python -m coursepulse import --course /downloads/course --data /data/course
 
 ``--master`` sets the Spark master when not launched through spark-submit.
-The output folder must not exist yet; nothing is overwritten.
+Results and imported tables must not exist yet; nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.plans import model_jobs, more_jobs, problem_jobs, stream_jobs, student_jobs
 from coursepulse.session import build_session
+from coursepulse.sources.course_import import import_course_folder
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -41,11 +43,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder holding event_log.parquet, roster.parquet, ...")
     run.add_argument("--out", required=True, help="new folder for the Parquet result")
     run.add_argument("--master", default=None)
+    bring = commands.add_parser("import", help="import the course's folder of CSV files")
+    bring.add_argument("--course", required=True, help="folder holding Data/MainTable.csv, Data/early.csv, ...")
+    bring.add_argument("--data", required=True, help="folder for the imported Parquet tables")
+    bring.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.command == "list":
         print("\n".join(jobs))
         return 0
+    if args.command == "import":
+        import_course_folder(build_session(master=args.master), args.course, args.data)
+        return 0
     if args.analysis not in jobs:
         parser.error(f"unknown analysis {args.analysis!r}; see 'python -m coursepulse list'")
     spark = build_session(master=args.master)

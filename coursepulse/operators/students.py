@@ -379,11 +379,16 @@ LEFT JOIN ({ACTIVITY_FEATURES_SQL}) a ON r.subject_id = a.subject_id
 """
 
 
-def feature_preview(features: DataFrame, rows: int = 5) -> DataFrame:
-    """The first ``rows`` rows of the feature table by subject_id, then grade (NULL last)."""
+def feature_preview(roster: DataFrame, outcomes: DataFrame, events: DataFrame, rows: int = 5) -> DataFrame:
+    """The first ``rows`` rows of the feature table by subject_id, then grade (NULL last).
+
+    The roster alone decides which rows these are, so features are computed for their students only.
+    """
     order = [F.col("subject_id").asc(), F.col("grade").asc_nulls_last()]
-    head = features.orderBy(*order).limit(rows)
-    return head.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), *features.columns)
+    head = roster.orderBy(*order).limit(rows)
+    shown = F.broadcast(head.select("subject_id").distinct())
+    features = student_feature_table(head, outcomes.join(shown, "subject_id", "left_semi"), events.join(shown, "subject_id", "left_semi"))
+    return features.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), *features.columns)
 
 
 FEATURE_PREVIEW_SQL = f"""

@@ -38,7 +38,9 @@ def run_time_to_first_success(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_problem_time_to_solve(spark: SparkSession, folder: str) -> DataFrame:
-    return L.problem_time_to_solve(L.time_to_first_success(_t(spark, folder, "event_log")))
+    """The times per student and problem are written first, as counts and quartiles both need them."""
+    times = L.time_to_first_success(_t(spark, folder, "event_log"))
+    return L.problem_time_to_solve(spark.read.parquet(write_table_version(times, run_folder(spark, "solve_times"))))
 
 
 def run_score_progression(spark: SparkSession, folder: str) -> DataFrame:

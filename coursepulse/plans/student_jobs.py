@@ -60,7 +60,7 @@ def run_linear_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_feature_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return S.feature_preview(feature_table(spark, folder))
+    return S.feature_preview(*(load_table(spark, folder, name) for name in ("roster", "outcomes", "event_log")))
 
 
 def run_early_attempts_vs_grade(spark: SparkSession, folder: str) -> DataFrame:

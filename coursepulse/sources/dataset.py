@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 from coursepulse.sources.schemas import CSV_COLUMN_NAMES, CSV_CONCEPT_NAMES, SCHEMAS, TABLE_NAMES
 
 # Text a CSV export uses for a missing value.
-MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NaT", "null", "NULL", "None"]
+MISSING_TOKENS = ["", "#N/A", "#NA", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 # Text read as true and as false in boolean CSV columns (compared case-insensitively).
 TRUE_TOKENS = ["true", "t", "1", "yes", "1.0"]
@@ -93,51 +94,49 @@ def _typed_from_text(text: Column, data_type: T.DataType) -> Column:
     return cleaned.try_cast(data_type)
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file with every field as text and header names mapped to ours.
+
+    Quoted fields may span lines and use doubled quotes. Spark can't split a file
+    that it reads that way, so this is done only if a line has an odd number of
+    quotes: without such a line, no field goes beyond its line.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    spans_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=spans_lines, escape='"')
+    return raw.select([F.col(f"`{c}`").alias(_csv_name(c)) for c in raw.columns])
+
+
+def read_csv_table(spark: SparkSession, path: str, table: str, given: Sequence[str] = (), optional: Sequence[str] = ()) -> DataFrame:
     """Read a CSV export of one table: header names mapped, text typed by name.
 
     Every field is read as text first, missing-value tokens become NULL and the
     declared columns are cast by name, so column order in the file does not matter.
-    Quoted fields may span lines and use doubled quotes.
+    The caller adds the columns in ``given`` itself; those in ``optional`` are NULL if absent.
     """
-    raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')
-    renamed = raw.select([F.col(f"`{c}`").alias(_csv_name(c)) for c in raw.columns])
-    schema = SCHEMAS[table]
-    present = set(renamed.columns)
-    for field in schema.fields:
-        if field.name not in present:
+    text = read_csv_text(spark, path)
+    fields = [f for f in SCHEMAS[table].fields if f.name not in given]
+    declared = []
+    for field in fields:
+        if field.name in text.columns:
+            declared.append(_typed_from_text(F.col(field.name), field.dataType).alias(field.name))
+        elif field.name in optional:
+            declared.append(F.lit(None).cast(field.dataType).alias(field.name))
+        else:
             raise MissingColumnError(f"{table}: declared column '{field.name}' is missing")
-    typed = renamed.select(
-        *[_typed_from_text(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields],
-        *[F.col(f"`{c}`") for c in renamed.columns if c not in {f.name for f in schema.fields}],
-    )
-    return typed
+    known = {f.name for f in SCHEMAS[table].fields}
+    return text.select(*declared, *[F.col(f"`{c}`") for c in text.columns if c not in known])
 
 
-def load_csv_outcomes(spark: SparkSession, early_path: str, late_path: str) -> DataFrame:
-    """Early and late outcome CSV files as one table with a ``phase`` column."""
-    early = read_csv_table_without_phase(spark, early_path).withColumn("phase", F.lit("early"))
-    late = read_csv_table_without_phase(spark, late_path).withColumn("phase", F.lit("late"))
+def load_csv_outcomes(spark: SparkSession, early_path: str, late_path: str, optional: Sequence[str] = ("label",)) -> DataFrame:
+    """Early and late outcome CSV files, which have no phase column, as one table with a ``phase`` column."""
+    early, late = (
+        read_csv_table(spark, path, "outcomes", given=["phase"], optional=optional).withColumn("phase", F.lit(phase))
+        for path, phase in ((early_path, "early"), (late_path, "late"))
+    )
     return early.unionByName(late, allowMissingColumns=True)
 
 
-def read_csv_table_without_phase(spark: SparkSession, path: str) -> DataFrame:
-    """An outcome CSV file, which carries no phase column of its own."""
-    raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')
-    renamed = raw.select([F.col(f"`{c}`").alias(_csv_name(c)) for c in raw.columns])
-    fields = [f for f in SCHEMAS["outcomes"].fields if f.name != "phase"]
-    for field in fields:
-        if field.name not in renamed.columns and field.name != "label":
-            raise MissingColumnError(f"outcomes: declared column '{field.name}' is missing")
-    columns = []
-    for field in fields:
-        if field.name in renamed.columns:
-            columns.append(_typed_from_text(F.col(field.name), field.dataType).alias(field.name))
-        else:
-            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return renamed.select(*columns)
-
-
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a saved CSV table (for example an exported feature table) with inferred types.
 
