@@ -12,7 +12,9 @@ rejects most false pairs by its Hamming distance. Long texts have a third one, a
 as they are long, since a narrow one can't tell large sets apart. The texts decide the rest.
 
 Documents are joined into classes while pairs are checked: first with the smallest
-document that shares a cell, then only across classes that still meet in a cell.
+document that shares a cell, then with a few hubs of each cell where classes still
+meet, for as long as that joins many of them. Only then is every pair across the
+remaining classes checked, so a large family of near copies isn't compared pair by pair.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ from coursepulse.llm.common import stored
 
 #: 64-bit words of parity bits in the second sketch.
 PARITY_WORDS = 16
+#: Documents of a cell that each of its others is compared with in one turn.
+HUBS = 8
+#: Turns with hubs end when one leaves more than this share of the classes that met.
+FEW_JOINED = 0.9
 #: Odd 64-bit multipliers of a published mixing function (splitmix64).
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -223,6 +229,21 @@ def connected_classes(links: DataFrame) -> DataFrame:
             return labels
 
 
+def hub_pairs(meeting: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b), a > b, of each document and up to ``HUBS`` documents of other classes that share a cell with it.
+
+    Takes rows (cell, id, component). Hubs are the first of their cell in an order by
+    hash that differs in every turn, so documents that miss one hub may meet another.
+    """
+    names = [f"hub_{i}" for i in range(HUBS)]
+    ranked = [F.struct(F.xxhash64("id", F.lit(turn * HUBS + i)).alias("rank"), "id", "component") for i in range(HUBS)]
+    hubs = meeting.groupBy("cell").agg(*[F.min(hub).alias(name) for hub, name in zip(ranked, names)])
+    others = [F.min(F.when(F.col(f"{name}.component") != F.col("component"), F.col(name))) for name in names]
+    met = meeting.join(hubs, "cell").groupBy("id").agg(F.array(*others).alias("hubs"))
+    pairs = met.select("id", F.explode("hubs").alias("hub")).where("hub is not null")
+    return pairs.select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``n_shingles`` and ``component_id``.
 
@@ -243,26 +264,37 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle: int =
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     a, b = facts.alias("x"), facts.alias("y")
 
-    hubs = cells.where("id <> hub").groupBy(F.col("id").alias("a")).agg(F.min("hub").alias("b"))
-    first = hubs.join(a, F.col("a") == F.col("x.id")).join(b, F.col("b") == F.col("y.id")).where(_close_enough("x", "y", threshold))
-    first = stored(first.select("a", "b").distinct(), "first_pairs")
-    near = stored(without_distant(first, facts, threshold), "first_near")
-    links = stored(verified_links(near, _only(texts, near), shingle, threshold), "first_links")
-    classes = connected_classes(links)
+    def links_among(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        met = pairs.join(facts.alias("x"), F.col("a") == F.col("x.id")).join(facts.alias("y"), F.col("b") == F.col("y.id"))
+        close = stored(met.where(_close_enough("x", "y", threshold)).select("a", "b").distinct(), "hub_pairs")
+        near = stored(without_distant(close, facts, threshold), "hub_near")
+        return close, stored(verified_links(near, _only(texts, near), shingle, threshold), "hub_links")
 
     own = F.coalesce("component", "id")
-    placed = cells.select("cell", "id").join(classes, "id", "left").select("cell", "id", own.alias("component"))
-    mixed = placed.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("cell")
-    open_cells = stored(placed.join(mixed, "cell").join(facts.drop("wide"), "id"), "open_cells")
+    tried, links = links_among(cells.where("id <> hub").groupBy(F.col("id").alias("a")).agg(F.min("hub").alias("b")))
+    turn, before = 0, float("inf")
+    while True:
+        placed = cells.select("cell", "id").join(connected_classes(links), "id", "left").select("cell", "id", own.alias("component"))
+        placed = stored(placed, "placed")
+        mixed = placed.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("cell")
+        meeting = stored(placed.join(mixed, "cell"), "meeting")
+        classes_left = meeting.select("component").distinct().count()
+        if classes_left == 0 or classes_left > FEW_JOINED * before:
+            break
+        close, found = links_among(hub_pairs(meeting, turn))
+        tried, links = tried.union(close), links.union(found)
+        turn, before = turn + 1, classes_left
+
+    open_cells = stored(meeting.join(facts.drop("wide"), "id"), "open_cells")
     across = open_cells.alias("x").join(
         open_cells.alias("y"),
         (F.col("x.cell") == F.col("y.cell")) & (F.col("x.component") < F.col("y.component")) & _close_enough("x", "y", threshold),
     )
-    second = across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    second = stored(without_distant(stored(second, "second_pairs"), facts, threshold), "second_near")
-    links = links.union(verified_links(second, _only(texts, second), shingle, threshold)).union(equal.select(F.col("id").alias("a"), F.col("head").alias("b")))
-    classes = connected_classes(links)
-    return sketches.join(classes, "id", "left").select("id", "n_shingles", own.alias("component_id"))
+    across = across.select(F.least("x.id", "y.id").alias("b"), F.greatest("x.id", "y.id").alias("a")).distinct()
+    rest = stored(across.join(tried, ["a", "b"], "left_anti").select("a", "b"), "other_pairs")
+    rest = stored(without_distant(rest, facts, threshold), "other_near")
+    links = links.union(verified_links(rest, _only(texts, rest), shingle, threshold)).union(equal.select(F.col("id").alias("a"), F.col("head").alias("b")))
+    return sketches.join(connected_classes(links), "id", "left").select("id", "n_shingles", own.alias("component_id"))
 
 
 def _only(texts: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -61,9 +61,8 @@ def test_exact_dedup_keeps_one_row_per_text_and_remembers_it(spark, documents, r
     assert exact_dedup.drop_copies(no_documents, new_index(spark), "doc_id", "text").columns == no_documents.columns
 
 
-@pytest.mark.parametrize("shingle,threshold", [(3, 0.9), (5, 0.8)])
-def test_near_duplicates_equal_all_pairs(documents, shingle, threshold):
-    sets = {i: near_dup.shingle_set(near_dup.text_words(t), shingle) for i, t in texts_of(documents).items()}
+def smallest_reachable(sets, threshold):
+    """The smallest id that each id reaches over similar pairs, by comparing all pairs."""
     component = {i: i for i in sets}
     changed = True
     while changed:
@@ -73,11 +72,34 @@ def test_near_duplicates_equal_all_pairs(documents, shingle, threshold):
                 both = len(sets[a] & sets[b])
                 if both and 100 * both >= round(100 * threshold) * len(sets[a] | sets[b]) and component[b] < component[a]:
                     component[a], changed = component[b], True
+    return component
+
+
+@pytest.mark.parametrize("shingle,threshold", [(3, 0.9), (5, 0.8)])
+def test_near_duplicates_equal_all_pairs(documents, shingle, threshold):
+    sets = {i: near_dup.shingle_set(near_dup.text_words(t), shingle) for i, t in texts_of(documents).items()}
+    component = smallest_reachable(sets, threshold)
     got = near_dup.near_duplicates(documents, "doc_id", "text", shingle, threshold).collect()
     assert {r["id"]: r["component_id"] for r in got} == component
     assert {r["id"]: r["n_shingles"] for r in got} == {i: len(s) for i, s in sets.items()}
 
 
+def test_a_family_in_which_only_some_pairs_are_similar(spark):
+    """Made-up copies of one text, each with a few words changed, so that pairs lie on both sides of the threshold."""
+    rng = np.random.default_rng(4)
+    texts = []
+    for i in range(150):
+        words = [f"w{k}" for k in range(200)]
+        for place in rng.choice(200, rng.integers(2, 9), replace=False):
+            words[place] = f"x{i}y{place}"
+        texts.append(" ".join(words))
+    sets = {i: near_dup.shingle_set(near_dup.text_words(t), 5) for i, t in enumerate(texts)}
+    got = near_dup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), "doc_id", "text").collect()
+    expected = smallest_reachable(sets, 0.8)
+    assert 1 < len(set(expected.values())) < 150
+    assert {r["id"]: r["component_id"] for r in got} == expected
+
+
 def test_equal_cells_find_every_similar_pair():
     """Sets that differ by as much as the threshold allows always share a cell."""
     rng = np.random.default_rng(5)
