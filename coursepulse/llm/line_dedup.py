@@ -1,89 +1,149 @@
-"""Delete runs of lines that an earlier document, or the same one, already has.
+"""Delete passages that an earlier document, or the same one, already has.
 
-Lines are hashed. A phrase is a run of lines with ``PHRASE_WORDS`` words or more, and
-winnowing keeps the phrase with the smallest hash of each stretch of text. Any run of
-``RUN_WORDS`` words or more that two places share has such a stretch inside it, so
-both keep the same phrase: a repeat of that length is never missed.
+Words are hashed. A phrase is ``PHRASE_WORDS`` words in a row, wherever they start, and
+winnowing keeps the phrase with the smallest hash of each ``PHRASE_WORDS`` neighbours. Any
+passage of ``2 * PHRASE_WORDS - 1`` words that two places share has such neighbours inside
+it, so both keep the same phrase: a repeat of that length is never missed, and its kept
+phrases leave no word between them uncovered.
 
-Each kept phrase is joined to its first occurrence. From there the match is extended
-line by line, back and forth, for as long as both places have equal lines. The first
-occurrence stays; later runs are deleted.
+Each kept phrase is joined to its first occurrence. Only where a row of repeated phrases
+begins and ends are the words around it compared with those at the first occurrence. The
+first occurrence stays; later ones are deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.llm.common import stored, words
+from coursepulse.llm.common import let, stored, words
 
-#: Fewest words of a phrase, and of a repeated run that is found for certain.
+#: Words of a phrase. Repeats of twice as many are found for certain.
 PHRASE_WORDS = 25
-RUN_WORDS = 50
-
-
-def document_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines that have a word: doc, place among them, number in the text, hash, words and words before."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("number"), F.xxhash64(line).alias("hash"), F.size(words(line)).cast("long").alias("words")))
-    rows = docs.select(document_key(F.col(id_col), text).alias("doc"), F.posexplode(F.filter(lines, lambda x: x["words"] > 0)).alias("place", "line")).distinct()
-    earlier = Window.partitionBy("doc").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    return rows.select("doc", "place", "line.*").withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+#: Bits of a phrase's mark that hold its place, so that the first of equal phrases is kept.
+PLACE_MASK = (1 << 24) - 1
+#: Stands for deleted words while a text is put together; the text's own \x01 is written \x01e meanwhile.
+DELETED = "\x01m"
 
 
 def document_key(doc_id: Column, text: Column) -> Column:
     return F.struct(doc_id.alias("id"), F.xxhash64(text).alias("text"))
 
 
-def winnow(lines: DataFrame) -> DataFrame:
-    """The kept phrases: (doc, place, phrase)."""
-    along = Window.partitionBy("doc").orderBy("before")
-    phrase = along.rangeBetween(0, PHRASE_WORDS - 1)
-    stretch = along.rangeBetween(0, RUN_WORDS - PHRASE_WORDS)
-    hashed = lines.withColumn("phrase", F.when(F.sum("words").over(phrase) >= PHRASE_WORDS, F.xxhash64(F.collect_list("hash").over(phrase))))
-    smallest = F.min(F.when(F.col("phrase").isNotNull(), F.struct("phrase", "place"))).over(stretch)
-    return hashed.select("doc", smallest.alias("kept")).where("kept is not null").select("doc", "kept.place", "kept.phrase").distinct()
+def word_hashes(text: Column) -> Column:
+    return F.transform(words(text), lambda word: F.xxhash64(word))
+
+
+def kept_phrases(hashes: Column) -> Column:
+    """The winnowed phrases of a text's word hashes: an array of (place, phrase)."""
+
+    def windows(values: Column) -> Column:
+        """One item for each full window over ``values``."""
+        return F.slice(values, F.lit(1), F.greatest(F.size(values) - PHRASE_WORDS + 1, F.lit(0)))
+
+    def winnowed(phrases: Column) -> Column:
+        marks = F.transform(phrases, lambda phrase, i: phrase.bitwiseAND(F.lit(~PLACE_MASK)).bitwiseOR(i.cast("long").bitwiseAND(F.lit(PLACE_MASK))))
+        smallest = let(marks, lambda m: F.when(F.size(m) < PHRASE_WORDS, F.array(F.array_min(m))).otherwise(F.transform(windows(m), lambda _, i: F.array_min(F.slice(m, i + 1, PHRASE_WORDS)))))
+        places = F.transform(smallest, lambda mark, i: (i + F.pmod(mark.bitwiseAND(F.lit(PLACE_MASK)) - i, F.lit(PLACE_MASK + 1))).cast("int"))
+        return F.transform(F.array_distinct(places), lambda place: F.struct(place.alias("place"), F.get(phrases, place).alias("phrase")))
 
+    every = let(hashes, lambda h: F.transform(windows(h), lambda _, i: F.xxhash64(F.slice(h, i + 1, PHRASE_WORDS))))
+    return let(every, lambda phrases: F.when(F.size(phrases) > 0, winnowed(phrases)))
 
-def repeated_lines(lines: DataFrame) -> DataFrame:
-    """(doc, number) of every line in a run that occurs earlier. ``lines`` should be a stored table."""
-    phrases = stored(winnow(lines), "phrases")
+
+def repeated_runs(phrases: DataFrame) -> DataFrame:
+    """(doc, first, last) of each unbroken row of phrases that occur earlier, with their first occurrences.
+
+    ``phrases`` should be a stored table. In one text, a phrase doesn't repeat another that it overlaps.
+    """
     sources = phrases.groupBy("phrase").agg(F.min(F.struct("doc", "place")).alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    later = phrases.join(stored(sources, "phrase_sources"), "phrase").where(F.struct("doc", "place") > F.col("source"))
-    anchors = later.select("doc", "place", F.struct(F.col("place").alias("at"), F.col("source.doc").alias("doc"), (F.col("place") - F.col("source.place")).alias("shift")).alias("anchor"))
-
-    order = Window.partitionBy("doc").orderBy("place")
-    last = F.last("anchor", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    following = F.first("anchor", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
-    touched = lines.join(anchors.select("doc").distinct(), "doc", "left_semi").join(anchors, ["doc", "place"], "left")
-    both = touched.withColumn("last", last).withColumn("following", following)
-    near = both.select("doc", "place", "number", "hash", F.explode(F.array("last", "following")).alias("anchor")).where("anchor is not null").distinct()
-    compared = near.join(
-        lines.select(F.col("doc").alias("from_doc"), F.col("place").alias("from_place"), F.col("hash").alias("from_hash")),
-        (F.col("anchor.doc") == F.col("from_doc")) & (F.col("place") - F.col("anchor.shift") == F.col("from_place")), "left",
-    )
-    equal = F.coalesce(F.col("hash") == F.col("from_hash"), F.lit(False))
-    side = F.signum(F.col("place") - F.col("anchor.at"))
-    outwards = Window.partitionBy("doc", "anchor", "side").orderBy(F.abs(F.col("place") - F.col("anchor.at"))).rowsBetween(Window.unboundedPreceding, 0)
-    runs = compared.withColumn("equal", equal).withColumn("side", side).withColumn("unbroken", F.min("equal").over(outwards))
-    return runs.where("unbroken").select("doc", "number").distinct()
+    apart = (F.col("doc") > F.col("source.doc")) | (F.col("place") >= F.col("source.place") + PHRASE_WORDS)
+    later = phrases.join(stored(sources, "phrase_sources"), "phrase").where(apart)
+    found = later.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("place", "source"))).alias("found"))
+    far = lambda a, b: F.coalesce(b["place"] - a["place"] > PHRASE_WORDS, F.lit(True))
+    firsts = F.filter("found", lambda x, i: F.when(i == 0, True).otherwise(far(F.get("found", i - 1), x)))
+    lasts = F.filter("found", lambda x, i: far(x, F.get("found", i + 1)))
+    return found.select("doc", F.inline(F.arrays_zip(firsts.alias("first"), lasts.alias("last"))).alias("first", "last"))
+
+
+def surroundings(keyed: DataFrame, places: DataFrame) -> DataFrame:
+    """(at, before, after): hashes of the words next to the phrase at each place, nearest first."""
+    wanted = places.distinct().groupBy(F.col("at.doc").alias("wanted")).agg(F.collect_list("at.place").alias("places"))
+    near = let(word_hashes(F.col("text")), lambda h: F.transform("places", lambda p: F.struct(p.alias("place"), words_before(h, p).alias("before"), words_after(h, p).alias("after"))))
+    rows = keyed.join(wanted, F.col("doc").eqNullSafe(F.col("wanted"))).select("doc", F.inline(near))
+    return rows.select(F.struct("doc", "place").alias("at"), "before", "after").distinct()
+
+
+def words_before(hashes: Column, place: Column) -> Column:
+    start = F.greatest(place - PHRASE_WORDS, F.lit(0))
+    return F.reverse(F.slice(hashes, start + 1, place - start))
+
+
+def words_after(hashes: Column, place: Column) -> Column:
+    return F.slice(hashes, place + PHRASE_WORDS + 1, F.lit(PHRASE_WORDS))
+
+
+def equal_words(a: Column, b: Column) -> Column:
+    """How many items two arrays share from their start."""
+    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
+    return (F.array_position(F.concat(same, F.array(F.lit(False))), False) - 1).cast("int")
+
+
+def without(text: Column, runs: Column) -> Column:
+    """(text, removed_lines) of a text without its repeated runs, each extended as far as its words are equal."""
+
+    def extended(hashes: Column) -> Column:
+        return F.transform(runs, lambda r: F.struct(
+            (r["first"] - equal_words(words_before(hashes, r["first"]), r["before"])).alias("start"),
+            (r["last"] + PHRASE_WORDS + equal_words(words_after(hashes, r["last"]), r["after"])).alias("end"),
+        ))
+
+    def marked(pieces: Column, ranges: Column) -> Column:
+        def piece(r: Column, i: Column) -> Column:
+            at = F.when(i == 0, 0).otherwise(F.get(ranges, i - 1)["end"])
+            start = F.greatest(r["start"], at)
+            kept = F.array_join(F.slice(pieces, at + 1, start - at), "")
+            return F.concat(kept, F.regexp_replace(F.array_join(F.slice(pieces, start + 1, r["end"] - start), ""), r"[^\x20\x09-\x0D][^\n]*", DELETED))
+
+        rest = F.slice(pieces, F.element_at(ranges, -1)["end"] + 1, F.size(pieces))
+        return F.concat(F.array_join(F.transform(ranges, piece), ""), F.array_join(rest, ""))
+
+    def finished(lines: Column) -> Column:
+        emptied = lambda line: F.contains(line, F.lit(DELETED)) & ~F.replace(line, F.lit(DELETED), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+        return let(F.filter(lines, lambda line: ~emptied(line)), lambda left: F.struct(
+            F.replace(F.replace(F.array_join(left, "\n"), F.lit(DELETED), F.lit("")), F.lit("\x01e"), F.lit("\x01")).alias("text"),
+            (F.size(lines) - F.size(left)).cast("long").alias("removed_lines"),
+        ))
+
+    indent = F.regexp_extract(text, r"^[\x20\x09-\x0D]*", 0)
+    body = F.replace(F.substring(text, F.length(indent) + 1, F.length(text)), F.lit("\x01"), F.lit("\x01e"))
+    pieces = F.split(body, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")  # a word and the space after it
+    whole = let(pieces, lambda p: let(let(word_hashes(text), extended), lambda ranges: F.concat(indent, marked(p, ranges))))
+    return let(F.split(whole, "\n"), finished)
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` with later repeated runs deleted from the text, and ``removed_lines``.
+    """``docs`` with later repeats deleted from the text, and ``removed_lines``, the lines deleted whole.
 
     An input column ``removed_lines`` is replaced. Documents are ordered by id. Every
-    repeat of ``RUN_WORDS`` words or more is found; shorter ones from ``PHRASE_WORDS``
-    on may be. Blank lines stay. Rows equal in id and text count as one document. Null
-    and empty texts stay as they are.
+    repeat of ``2 * PHRASE_WORDS`` words or more is found, also inside lines; shorter ones
+    from ``PHRASE_WORDS`` on may be. Blank lines stay. Rows equal in id and text count as
+    one document. Null and empty texts stay as they are.
     """
-    lines = stored(document_lines(docs, id_col, text_col), "lines")
-    gone = repeated_lines(lines).groupBy("doc").agg(F.collect_list("number").alias("__gone")).select(F.col("doc.id").alias("__id"), F.col("doc.text").alias("__hash"), "__gone")
-    own = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
-    rows = docs.withColumn("__own", own).join(stored(gone, "repeated_lines"), F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__own") == F.col("__hash")), "left")
-    split = F.split(F.col(text_col), "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "__gone")
-    text = F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n"))
-    removed = F.coalesce(F.size("__gone"), F.lit(0)).cast("long")
-    removed = F.when(F.col("__gone").isNull(), F.lit(0).cast("long")).otherwise(removed)
-    return rows.withColumn("removed_lines", removed).withColumn(text_col, text).drop("__own", "__id", "__hash", "__gone")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    keyed = docs.select(document_key(F.col(id_col), text).alias("doc"), text.alias("text"))
+    phrases = stored(keyed.select("doc", F.inline(kept_phrases(word_hashes(F.col("text"))))), "phrases")
+    runs = stored(repeated_runs(phrases), "repeated_runs")
+    around = stored(surroundings(keyed, runs.select(F.col("first.source").alias("at")).union(runs.select("last.source"))), "surroundings")
+    # Inside one text, a run begins after the phrase that it repeats.
+    room = F.when(F.col("doc") == F.col("first.source.doc"), F.col("first.place") - F.col("first.source.place") - PHRASE_WORDS).otherwise(PHRASE_WORDS)
+    sides = (
+        runs.join(around.select(F.col("at").alias("first_at"), "before"), F.col("first.source").eqNullSafe(F.col("first_at")))
+        .join(around.select(F.col("at").alias("last_at"), "after"), F.col("last.source").eqNullSafe(F.col("last_at")))
+        .select("doc", F.struct(F.col("first.place").alias("first"), F.col("last.place").alias("last"), F.slice("before", F.lit(1), room).alias("before"), "after").alias("run"))
+    )
+    gone = sides.groupBy("doc").agg(F.array_sort(F.collect_set("run")).alias("__runs")).select(F.col("doc.id").alias("__id"), F.col("doc.text").alias("__hash"), "__runs")
+    rows = docs.withColumn("__own", F.xxhash64(text)).join(stored(gone, "repeats"), F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__own") == F.col("__hash")), "left")
+    unchanged = F.struct(F.col(text_col).alias("text"), F.lit(0).cast("long").alias("removed_lines"))
+    new = rows.withColumn("__new", F.when(F.col("__runs").isNull(), unchanged).otherwise(without(F.col(text_col), F.col("__runs"))))
+    return new.withColumns({"removed_lines": F.col("__new.removed_lines"), text_col: F.col("__new.text")}).drop("__own", "__id", "__hash", "__runs", "__new")

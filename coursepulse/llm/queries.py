@@ -37,7 +37,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of lines that an earlier one has."""
+    """Every document without the passages that an earlier one has."""
     docs = documents(spark, folder).select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs, "doc_id", "text").select("doc_id", "removed_lines", "text")
 

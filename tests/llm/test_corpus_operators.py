@@ -192,21 +192,40 @@ def test_shards_have_near_equal_bytes(spark, repeated, no_documents):
     assert shards.shard_documents(no_documents, "doc_id", F.lit(1), ["source"], ["n_chars"], shards=8).count() == 0
 
 
-def test_repeated_passages_go_and_other_lines_stay(documents, repeated, no_documents):
+def test_repeated_passages_go_and_other_words_stay(documents, repeated, no_documents):
     before = texts_of(documents)
     after = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_dedup.drop_repeated_lines(documents, "doc_id", "text").collect()}
     passage = next(t for t in before.values() if t and t.count("\n") == 2 and len(t.split()) == 110).split("\n")[1]
     assert sum(passage in (t or "") for t, _ in after.values()) == 1
-    seen = set()
+    short, long = set(), set()
     for i in sorted(before):
-        lines = (before[i] or "").split("\n")
-        gone = collections.Counter(lines) - collections.Counter((after[i][0] or "").split("\n"))
-        assert all(line in seen or lines.count(line) > 1 for line in gone if line)
-        seen.update(lines)
+        words = WORD.findall(before[i] or "")
+        may, must = set(), set()
+        for size, seen, covered in ((25, short, may), (50, long, must)):
+            first = {}
+            for k in range(len(words) - size + 1):
+                run = tuple(words[k : k + size])
+                if run in seen or k - first.setdefault(run, k) >= size:
+                    covered.update(range(k, k + size))
+            seen.update(first)
+        left = WORD.findall(after[i][0] or "")
+        assert len(words) - len(may) <= len(left) <= len(words) - len(must)
+        rest = iter(left)
+        assert all(word in rest for k, word in enumerate(words) if k not in may)
+        if not may:
+            assert after[i] == (before[i], 0)
     assert line_dedup.drop_repeated_lines(repeated, "doc_id", "text").count() == 5
     assert line_dedup.drop_repeated_lines(no_documents, "doc_id", "text").count() == 0
 
 
+def test_a_repeat_inside_lines_goes_and_the_lines_around_it_stay(spark):
+    passage = [f"p{k}" for k in range(53)]
+    texts = ["start " + " ".join(passage) + " end", "  own \x01words " + " ".join(passage[:20]) + "\n" + " ".join(passage[20:40]) + "\n\n" + " ".join(passage[40:]) + " go on\nlast"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_dedup.drop_repeated_lines(docs, "doc_id", "text").collect()}
+    assert got == {0: (texts[0], 0), 1: ("  own \x01words \n\ngo on\nlast", 1)}
+
+
 def test_surrogates_keep_form_identity_and_distinctness(spark, documents, no_documents):
     # Made-up personal data.
     texts = ["Write to jo.doe@mail.example.com or +1 (555) 010-7788, card 4111 1111 1111 1111.", "Again jo.doe@mail.example.com at 10.1.2.3.", "Mrs Anna Berger met Paul Berger.", "Ms Berger left in 2024 with 12,500 items.", None, ""]
