@@ -18,10 +18,19 @@ from pyspark.sql import functions as F
 
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>""")
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
-STYLE_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+STYLE_COMMENT = re.compile(r"/\*.*?\*/", re.S)
+STYLE_TOKEN = re.compile(r""""[^"\n]*"|'[^'\n]*'|[{};]""")
+MEDIA_FEATURE = re.compile(r"\(\s*(min-|max-)?(width|height)\s*:\s*(\d+(?:\.\d+)?|\.\d+)(px|r?em)\s*\)")
 UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
+#: The screen that style sheets are read for, in pixels, and what else is true of it.
+SCREEN = {"width": 1280, "height": 800}
+SCREEN_FEATURES = {
+    "orientation": "landscape", "prefers-color-scheme": "light", "prefers-reduced-motion": "no-preference",
+    "hover": "hover", "any-hover": "hover", "pointer": "fine", "any-pointer": "fine", "scripting": "enabled",
+}
+
 # Element groups of the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title".split())
@@ -37,6 +46,56 @@ CLOSES = {
 }
 
 
+def feature_holds(feature: str) -> bool | None:
+    """Whether the screen has a media feature, such as ``(max-width: 600px)``; None if it isn't known."""
+    if size := MEDIA_FEATURE.fullmatch(feature):
+        wanted, own = float(size[3]) * (1 if size[4] == "px" else 16), SCREEN[size[2]]
+        return own >= wanted if size[1] == "min-" else own <= wanted if size[1] == "max-" else own == wanted
+    name, _, value = feature.strip("() ").partition(":")
+    own = SCREEN_FEATURES.get(name.strip())
+    return None if own is None else value.strip() in ("", own)
+
+
+def on_screen(media: str) -> bool:
+    """Whether one of the media queries in a list is met by a normal screen. One with an unknown feature isn't."""
+    for query in media.lower().split(","):
+        kind = re.match(r"\s*(not\b|only\b)?\s*([a-z-]*)", query)
+        features = re.findall(r"\([^()]*\)", query)
+        if re.search(r"\(\s*\(|\bor\b|\(\s*not\b", query):
+            held = [any(map(feature_holds, features))] if "not" not in query and "and" not in query else [None]
+        else:
+            held = [kind[2] in ("", "all", "screen"), *map(feature_holds, features)]
+        met = False if False in held else None if None in held else True
+        if met is not None and met != (kind[1] == "not"):
+            return True
+    return False
+
+
+def hidden_selectors(sheet: str) -> set[str]:
+    """Selectors that a style sheet hides on a normal screen."""
+    found: set[str] = set()
+    blocks: list[tuple[bool, list[str]]] = [(True, [])]  # open blocks: do they apply, and to which selectors
+    sheet, start = STYLE_COMMENT.sub(" ", sheet), 0
+    for token in STYLE_TOKEN.finditer(sheet):
+        if token[0] not in "{};":
+            continue
+        before, start = sheet[start : token.start()].strip(), token.end()
+        applies, selectors = blocks[-1]
+        if token[0] == "{":
+            if before[:6].lower() == "@media":
+                blocks.append((applies and on_screen(before[6:]), selectors))
+            elif before.startswith("@"):
+                blocks.append((applies and (before.startswith("@layer") or before.startswith("@supports") and " not" not in before), selectors))
+            else:  # a rule inside another is no simple selector
+                blocks.append((applies, [] if selectors else [s.strip() for s in before.split(",")]))
+            continue
+        if applies and UNSEEN_STYLE.search(before):
+            found.update(selectors)
+        if token[0] == "}" and len(blocks) > 1:
+            blocks.pop()
+    return found
+
+
 class Element:
     __slots__ = ("tag", "seen", "parts", "rows", "count")
 
@@ -197,7 +256,9 @@ def visible_text(source: str | None) -> str | None:
             close = re.compile(f"</{tag}", re.I).search(source, at)
             stop = close.start() if close else end
             if tag == "style":
-                page.hidden |= {s.strip() for names, rule in STYLE_RULE.findall(source[at:stop]) if UNSEEN_STYLE.search(rule) for s in names.split(",")}
+                media = next((v.strip("\"'") for k, v in ATTRIBUTE.findall(found[3]) if k.lower() == "media"), "")
+                if on_screen(html.unescape(media)):
+                    page.hidden |= hidden_selectors(source[at:stop])
             page.open[-1].parts.append(html.unescape(source[at:stop]))
             at = stop
     page.close(1)

@@ -272,6 +272,9 @@ def test_site_quality_on_held_out_documents(spark, no_documents):
         ("<ul><li>a<li>b<ol><li>c</ol></ul>", "- a\n- b\n  1. c"),
         ("<table><tr><th>Name<th>Age<tr><td>Jo<td>9</table>", "Name  Age\nJo    9"),
         ("<head><title>t</title><style>.ad{display:none}</style></head><div class='x ad'>no</div><p hidden>no</p><script>var t='</p>'</script>yes", "yes"),
+        ("<style>@media print{.a{display:none}} @media (max-width:600px){.b{display:none}} @media screen and (min-width:50em){.c{color:red;display:none}} .d{display:none}</style>"
+         "<p class=a>a<p class=b>b<p class=c>c<p class=d>d", "a\n\nb"),
+        ("<style media=print>.a{display:none}</style><style>/* } */ @media not print{.b{display:none}}</style><p class=a>a<p class=b>b", "a"),
         ("<pre>a  b\n c</pre>", "a  b\n c"),
         ("<div>" * 5000 + "deep", "deep"),
         ("</p><!-- never closed", ""),
