@@ -203,6 +203,8 @@ class Page:
                 parent.parts.extend(done.parts)
             elif done.tag == "tr":
                 table.rows.append(done.rows[0] if done.rows else [])
+                if outside := lay_out(done.parts):  # of any cell: shown before the table
+                    table.parts.append(outside)
             else:
                 row = parent if parent.tag == "tr" else table
                 row.rows = row.rows or [[]]

@@ -275,6 +275,7 @@ def test_site_quality_on_held_out_documents(spark, no_documents):
         ("<style>@media print{.a{display:none}} @media (max-width:600px){.b{display:none}} @media screen and (min-width:50em){.c{color:red;display:none}} .d{display:none}</style>"
          "<p class=a>a<p class=b>b<p class=c>c<p class=d>d", "a\n\nb"),
         ("<style media=print>.a{display:none}</style><style>/* } */ @media not print{.b{display:none}}</style><p class=a>a<p class=b>b", "a"),
+        ("<table><tr><div>text</div><div>more</div><td>a</td></tr></table>", "text\nmore\na"),
         ("<pre>a  b\n c</pre>", "a  b\n c"),
         ("<div>" * 5000 + "deep", "deep"),
         ("</p><!-- never closed", ""),
