@@ -26,10 +26,46 @@ from coursepulse.llm.common import stored
 
 # First names by script and gender. A name is replaced by another of its own list.
 FIRST_NAMES = {
-    "latin_female": "Anna Clara Emma Eva Helen Ines Julia Karen Laura Lucia Maria Marta Nina Paula Rosa Sarah Sofia Teresa".split(),
-    "latin_male": "Adam Carlos Daniel David Felix Hans Hugo James John Jorge Karl Louis Lukas Martin Michael Paul Peter Thomas".split(),
-    "cyrillic_female": "Анна Вера Дарья Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    "cyrillic_male": "Алексей Андрей Борис Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
+    "latin_female": """
+        Abigail Adele Adriana Agnes Aisha Alexandra Alice Alicia Alina Alison Amanda Amelia Amina Amy Ana Anastasia Andrea Angela Angelika Anita Anja
+        Anke Ann Anna Anne Annette Annika Antonia Astrid Audrey Aurora Barbara Beatrice Beatriz Bettina Beverly Birgit Brenda Brigitte Camila Camille
+        Carla Carmen Carol Carolina Caroline Catherine Cecilia Chantal Charlotte Cheryl Chiara Chloe Christina Christine Claire Clara Claudia
+        Concepción Cristina Cynthia Daniela Deborah Debra Denise Diana Diane Dolores Donna Doris Dorothy Edith Elena Eleanor Elisa Elisabeth Elizabeth
+        Ella Ellen Elsa Emilia Emily Emma Erika Esther Eva Evelyn Fatima Fiona Florence Franziska Françoise Frieda Gabriela Gabriele Geneviève Gertrud
+        Gisela Gloria Greta Guadalupe Hannah Heather Heidi Heike Helen Helena Helga Hélène Ines Ingrid Irene Isabel Isabella Isabelle Jacqueline Jana
+        Jane Janet Janice Jennifer Jessica Joan Joanna Josefina Joyce Juana Judith Julia Juliana Julie Karen Karin Katharina Katherine Kathleen
+        Kathryn Katja Katrin Kelly Kimberly Kristin Laura Lauren Léa Lena Leonie Linda Lisa Lorena Louise Lucia Lucía Lucy Luisa Magdalena Manon
+        Manuela Margaret Margarita María Maria Marie Marina Marion Marta Martha Martina Mary Megan Melanie Melissa Mercedes Mia Michelle Miriam Monica
+        Monika Monique Nadia Nancy Natalia Natalie Nathalie Nicole Nina Olivia Pamela Patricia Paula Petra Pilar Priya Rachel Rebecca Renate Rosa Ruth
+        Sabine Sabrina Samantha Sandra Sara Sarah Sharon Shirley Silvia Simone Sofia Sofía Sonia Sophia Sophie Stefanie Stephanie Susan Susanne Sylvie
+        Tamara Tanja Teresa Theresa Ulrike Ursula Valentina Valeria Valérie Vanessa Vera Verónica Veronica Victoria Virginia Wendy Ximena Yolanda
+        Yvonne Zoe
+    """.split(),
+    "latin_male": """
+        Aaron Adam Adrian Ahmed Alain Alan Albert Alberto Alejandro Alexander Alexandre Alfred Alfredo Ali Andreas Andrés Andrew André Angelo Anthony
+        Antoine Antonio Arnold Arthur Arturo Benjamin Bernard Bernd Brandon Brian Bruce Bruno Carl Carlos Charles Christian Christoph Christopher
+        Claude Craig Daniel David Dennis Diego Dieter Dietmar Dirk Donald Douglas Edgar Eduardo Edward Emil Emmanuel Enrique Eric Erik Ernst Ethan
+        Eugene Felix Fernando Florian Francesco Francis Francisco François Franz Fred Frédéric Friedrich Fritz Gabriel Gary Geoffrey Georg George
+        Gérard Gerald Gerhard Giovanni Giuseppe Gregory Guillaume Guillermo Günter Gustavo Hans Harold Harry Hassan Heinrich Heinz Helmut Henri Henry
+        Herbert Hermann Holger Horst Howard Hugo Ian Ignacio Ivan Jack Jacob Jacques Jaime James Jan Jason Javier Jean Jeffrey Jens Jeremy Jérôme
+        Jesús Joachim Joe Joel Johann Johannes John Jonas Jonathan Jorge José Jose Joseph Joshua Juan Julien Jürgen Justin Kai Karl Keith Kenneth
+        Kevin Klaus Kurt Larry Lars Laurent Lawrence Leon Leonard Leonardo Liam Louis Luca Lucas Luis Lukas Manfred Manuel Marc Marcel Marco Marcus
+        Mario Markus Martin Marvin Matteo Matthew Matthias Maurice Max Maximilian Michael Michel Miguel Mohamed Mohammed Nathan Nicholas Nicolas
+        Nikolaus Noah Norbert Olaf Oliver Olivier Omar Oscar Oskar Otto Pablo Pascal Patrick Paul Pedro Peter Philip Philipp Philippe Pierre Rafael
+        Rainer Ralf Ralph Ramón Raúl Raymond Reinhard René Ricardo Richard Robert Roberto Roger Roland Rolf Ronald Rudolf Ryan Salvador Samuel Scott
+        Sean Sebastian Sergio Simon Stefan Stephen Steven Sven Theodor Thierry Thomas Thorsten Tim Timothy Tobias Tom Udo Ulrich Uwe Victor Vincent
+        Walter Werner William Wolfgang Xavier Yves Zachary
+    """.split(),
+    "cyrillic_female": """
+        Александра Алина Алла Анастасия Анна Валентина Валерия Варвара Вера Вероника Виктория Галина Дарья Диана Евгения Екатерина Елена Елизавета
+        Жанна Зинаида Зоя Инна Ирина Карина Кристина Ксения Лариса Лидия Людмила Маргарита Марина Мария Надежда Наталия Наталья Нина Оксана Олеся
+        Ольга Полина Раиса Светлана София Софья Тамара Татьяна Ульяна Юлия Яна
+    """.split(),
+    "cyrillic_male": """
+        Александр Алексей Анатолий Андрей Антон Аркадий Артём Борис Вадим Валентин Валерий Василий Виктор Виталий Владимир Владислав Вячеслав Геннадий
+        Георгий Григорий Даниил Денис Дмитрий Евгений Егор Иван Игорь Илья Кирилл Константин Леонид Максим Матвей Михаил Никита Николай Олег Павел
+        Пётр Роман Руслан Семён Сергей Станислав Степан Тимофей Фёдор Юрий Ярослав
+    """.split(),
 }
 # Titles that announce a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sra Г-н Г-жа".split()
@@ -54,8 +90,11 @@ SECRET = re.compile(
     r"|-----BEGIN [A-Z ]*PRIVATE KEY-----(?P<block>.*?)-----END [A-Z ]*PRIVATE KEY-----", re.S
 )
 NAME = re.compile(
-    rf"(?<!\w)(?:(?:{'|'.join(TITLES)})\.? (?P<a>[^\W\d_a-zа-я]\w+)(?: (?P<b>[^\W\d_a-zа-я]\w+))?|(?P<first>{'|'.join(GENDER_OF)}) (?P<last>[^\W\d_a-zа-я][^\W\d_]+))(?!\w)"
+    rf"(?<!\w)(?:{'|'.join(TITLES)})\.? (?P<a>[^\W\d_a-zа-я]\w+)(?: (?P<b>[^\W\d_a-zа-я]\w+))?(?!\w)"
 )
+#: Two capitalised words; a name if the first is a first name. The search skips to the initials of first names.
+FULL_NAME = re.compile(rf"(?P<first>[{''.join(sorted({name[0] for name in GENDER_OF}))}](?<!\w.)[^\W\d_]+)(?= (?P<last>[^\W\d_a-zа-я][^\W\d_]+)(?!\w))")
+WHOLE_WORD = re.compile(r"\w+")
 
 
 @dataclass(frozen=True)
@@ -84,10 +123,17 @@ def find_entities(text: str) -> list[Entity]:
         add(m, 0, "iban")
     for m in SECRET.finditer(text):
         add(m, next(g for g in ("value", "plain", "block") if m[g] is not None), "secret")
-    for m in NAME.finditer(text):
-        for group in ("a", "b", "first", "last"):
+    for m in NAME.finditer(text) if any(title in text for title in TITLES) else ():
+        for group in ("a", "b"):
             if m[group]:
                 add(m, group, GENDER_OF.get(m[group], "surname"))
+    for m in FULL_NAME.finditer(text):
+        if m["first"] in GENDER_OF:
+            add(m, "first", GENDER_OF[m["first"]])
+            add(m, "last", GENDER_OF.get(m["last"], "surname"))
+    names = {e.value: e.kind for e in found if e.kind == "surname" or e.kind in FIRST_NAMES}
+    if names:  # each further mention, with or without a title
+        found += [Entity(m.start(), m.end(), names[m[0]], m[0]) for m in WHOLE_WORD.finditer(text) if m[0] in names]
     kept: list[Entity] = []
     for e in sorted(found, key=lambda e: (e.start, -e.end)):
         if not kept or e.start >= kept[-1].end:
@@ -102,6 +148,7 @@ class Generator:
 
     def __init__(self, key: bytes):
         self.key = key
+        self.cycles: dict[str, dict[str, str]] = {}  # by kind, the first name that follows each
 
     def numbers(self, *parts: str) -> Iterator[int]:
         """Bytes that only the key's holder can foretell."""
@@ -112,8 +159,10 @@ class Generator:
 
     def surrogate(self, kind: str, value: str, attempt: int = 0) -> str:
         if kind in FIRST_NAMES and attempt == 0:
-            names = sorted(FIRST_NAMES[kind], key=lambda name: hashlib.blake2b(name.encode(), key=self.key).digest())
-            return names[(names.index(value) + 1) % len(names)]  # a cycle through the list: distinct, and never the name itself
+            if kind not in self.cycles:
+                names = sorted(FIRST_NAMES[kind], key=lambda name: hashlib.blake2b(name.encode(), key=self.key).digest())
+                self.cycles[kind] = dict(zip(names, names[1:] + names[:1]))
+            return self.cycles[kind][value]  # a cycle through the list: distinct, and never the name itself
         draw = self.numbers(kind, value, str(attempt))
         if kind in FIRST_NAMES or kind == "surname":
             parts = SYLLABLES["cyrillic" if re.search("[а-яА-Я]", value) else "latin"]

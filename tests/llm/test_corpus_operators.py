@@ -245,6 +245,17 @@ def test_surrogates_keep_form_identity_and_distinctness(spark, documents, no_doc
     assert surrogates.replace_entities(no_documents, "doc_id", "text", b"key").count() == 0
 
 
+def test_every_mention_of_a_name_gets_its_surrogate(spark):
+    # Made-up people.
+    texts = ["Dr Jones called. Jones left, and Jones's dog too. Jonestown stayed.", "When Katherine Jones came, Katherine sang."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = texts_of(surrogates.replace_entities(docs, "doc_id", "text", b"key"))
+    name = re.match(r"Dr (\w+) called", got[0])[1]
+    assert name != "Jones" and got[0] == f"Dr {name} called. {name} left, and {name}'s dog too. Jonestown stayed."
+    first = re.match(r"When (\w+) ", got[1])[1]
+    assert first != "Katherine" and first in surrogates.FIRST_NAMES["latin_female"] and got[1] == f"When {first} {name} came, {first} sang."
+
+
 def test_colliding_surrogates_are_told_apart(spark):
     values = spark.range(3000).select(F.lit("ssn").alias("kind"), F.format_string("%04d", "id").alias("value"))
     made = surrogates.distinct_surrogates(values.limit(300), b"key").toPandas()
