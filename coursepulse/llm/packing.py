@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose tokens a worker remembers before it starts afresh; about 200 bytes each.
-REMEMBERED_WORDS = 800_000
-
+REMEMBERED_WORDS = 200_000
 
 #: A letter and the mark after it, which are never in one token: a-z or a Latin letter of two bytes.
 LETTER_AND_MARK = re.compile(rb"([a-z]|\xc3[\x9f-\xb6\xb8-\xbf])([.,!?:;*$%&#|])")

@@ -16,13 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursepulse.llm.common import GAP, stored, words
+from coursepulse.llm.common import stored, words
 
 #: Words in one block. Small blocks keep a source within about one block per shard of its target.
 BLOCK_WORDS = 64
-#: Shards are added until one holds about this many words, up to MAX_SHARDS.
+#: Shards are added until one holds about this many words.
 SHARD_WORDS = 4_000_000
-MAX_SHARDS = 1024
 
 
 def repeating_weights(source: str, pattern: tuple[float, ...] = (3, 1, 2)) -> Column:
@@ -110,7 +109,7 @@ def plan_mix(
         sized.groupBy(F.col("__source").alias("source"), "__deal", "__place").agg(F.sum("__size").alias("words")), "mix_sizes"
     )
     total = lots.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
-    shards = min(MAX_SHARDS, 1 + total // SHARD_WORDS)
+    shards = 1 + total // SHARD_WORDS
     lots = lots.withColumn("shard", F.pmod("__deal", F.lit(shards)))
 
     sizes = lots.groupBy("source").agg(F.sum("words").alias("source_size")).withColumn("weight", weights("source"))
@@ -154,22 +153,15 @@ def plan_mix(
     )
 
 
-def first_words(text: Column, count: Column) -> Column:
-    """The text up to its ``count``-th word, white space between words unchanged."""
-    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    lead = F.when(text.rlike(f"^{GAP}"), 1).otherwise(0)
-    return F.array_join(F.slice(pieces, F.lit(1), (count + lead).cast("int")), "")
-
-
 def mix_documents(docs: DataFrame, id_col: str, text_col: str, source_col: str, **options) -> DataFrame:
     """The mixed corpus: one row per taken copy, with the columns of ``docs``.
 
-    The document at which a source's quota ends is cut after its last counted
-    word. Documents without words are in no source's quota and drop out.
+    Texts are never cut: the document at which a source's quota ends is taken once more
+    if at least half of it is within the quota. Documents without words are in no
+    source's quota and drop out.
     """
     planned = plan_mix(docs.select(F.struct("*").alias("__row"), F.col(id_col).alias("__id"), F.col(text_col).alias("__text"), F.col(source_col).alias("__from")),
                        "__id", "__text", "__from", **options)
-    lengths = F.concat(F.array_repeat(F.col("size"), F.col("passes").cast("int")), F.when(F.col("part") > 0, F.array("part")).otherwise(F.array().cast("array<bigint>")))
-    text = F.when(F.col("__length") < F.col("size"), first_words(F.col("__text"), F.col("__length"))).otherwise(F.col("__text"))
-    copies = planned.withColumn("__length", F.explode(lengths)).withColumn("__taken_text", text)
-    return copies.select(*[(F.col("__taken_text") if c == text_col else F.col("__row").getField(c)).alias(c) for c in docs.columns])
+    last = ((F.col("part") > 0) & (2 * F.col("part") >= F.col("size"))).cast("int")
+    copies = planned.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("passes").cast("int") + last)))
+    return copies.select(*[F.col("__row").getField(c).alias(c) for c in docs.columns])

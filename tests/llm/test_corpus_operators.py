@@ -149,7 +149,8 @@ def test_mix_meets_targets(documents, repeated, no_documents):
     assert all(t <= 2 * s and abs(taken[k] - t) <= source_mix.BLOCK_WORDS for k, (t, s) in target.items())
     mixed = source_mix.mix_documents(documents, "doc_id", "text", "source")
     assert mixed.columns == documents.columns
-    assert sum(len(WORD.findall(r["text"])) for r in mixed.collect()) == sum(taken.values())
+    copies = collections.Counter((r["doc_id"], r["text"]) for r in mixed.collect())
+    assert copies == {(r["doc_id"], r["text"]): n for r in rows if (n := r["passes"] + (0 < r["size"] <= 2 * r["part"]))}
     assert source_mix.plan_mix(repeated, "doc_id", "text", "source").count() == 5
     assert source_mix.mix_documents(no_documents, "doc_id", "text", "source").count() == 0
 
