@@ -7,7 +7,6 @@ runner writes them in between. All stages but the last keep the columns of docum
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coursepulse.llm import exact_dedup, near_dup, packing, quality_rules, source_mix
 from coursepulse.llm.common import load_table, stored
@@ -32,9 +31,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The sources in their target proportions: documents may repeat, and one per quota is cut."""
-    mixed = source_mix.mix_documents(docs, "doc_id", "text", "source")
-    return mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    """The sources in their target proportions, in whole documents, of which some may repeat."""
+    return source_mix.mix_documents(docs, "doc_id", "text", "source")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
