@@ -91,7 +91,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Which document stays of each group of equal texts, checked against a new index."""
+    """Which document stays of each group of equal texts.
+
+    The half with the larger ids is delivered first, so that the second half meets a filled index.
+    """
+    docs = documents(spark, folder).select("doc_id", "text")
+    middle = F.lit(docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0])
     index = exact_dedup.DigestIndex(spark, run_folder(spark, "digest_index"))
-    decided = index.add(documents(spark, folder), "doc_id", "text")
-    return decided.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+    first = index.add(docs.where(F.col("doc_id") > middle), "doc_id", "text")
+    decided = first.unionByName(index.add(docs.where(F.col("doc_id") <= middle), "doc_id", "text"))
+    sizes = decided.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"))
+    return decided.join(sizes, "digest").select(
+        F.col("id").alias("doc_id"), "keep_id", F.col("copies").alias("group_size"), "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )

@@ -61,6 +61,26 @@ def test_exact_dedup_keeps_one_row_per_text_and_remembers_it(spark, documents, r
     assert exact_dedup.drop_copies(no_documents, new_index(spark), "doc_id", "text").columns == no_documents.columns
 
 
+def test_repeated_delivery_is_decided_as_the_first_time(spark, documents):
+    index = new_index(spark)
+    index.add(documents.where("doc_id < 30"), "doc_id", "text", "monday")
+    answer = lambda: sorted(map(tuple, index.add(documents, "doc_id", "text", "tuesday").select("id", "keep_id", "kept").collect()))
+    first = answer()
+    indexed = index.read().count()
+    assert answer() == first and index.read().count() == indexed
+    assert {i for i, _, kept in first if kept} and not any(kept for i, _, kept in first if i < 30)
+
+
+def test_index_is_not_shuffled(spark, documents):
+    index = new_index(spark)
+    index.add(documents, "doc_id", "text")
+    groups = documents.select(exact_dedup.text_digest(F.col("text")).alias("digest")).distinct()
+    plan = index.match(groups)._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    index_side = plan[plan.rindex("Sort ["):]
+    assert "FileScan" in index_side and "Exchange" not in index_side
+
+
 def smallest_reachable(sets, threshold):
     """The smallest id that each id reaches over similar pairs, by comparing all pairs."""
     component = {i: i for i in sets}
