@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,7 +49,8 @@ class FittedGradeModel:
     predictions: DataFrame
 
 
-def _fit_layout(df: DataFrame, key_cols: list[str]) -> DataFrame:
+def fit_layout(df: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Rows in an order that depends on their keys alone, so that a rerun fits the same model."""
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     return df.repartition(parts, *key_cols).sortWithinPartitions(*key_cols)
@@ -70,6 +71,25 @@ def impute_from(train: DataFrame, rows: DataFrame, features: list[str]) -> DataF
     return filled.drop(*[f"_mean_{c}" for c in features])
 
 
+def train_forest(
+    rows: DataFrame, key_cols: list[str], label: str = "grade", prediction: str = "prediction", num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
+) -> RandomForestRegressionModel:
+    """A random forest on assembled ``features``, the same whatever the order of the rows."""
+    forest = RandomForestRegressor(
+        featuresCol="features",
+        labelCol=label,
+        predictionCol=prediction,
+        numTrees=num_trees,
+        maxDepth=max_depth,
+        featureSubsetStrategy="all",
+        seed=seed,
+    )
+    ordered = fit_layout(rows, key_cols).persist()
+    model = forest.fit(ordered)
+    ordered.unpersist()
+    return model
+
+
 def fit_forest_regressor(
     rows: DataFrame,
     features: list[str],
@@ -85,18 +105,8 @@ def fit_forest_regressor(
     train_raw = split.where(~F.col("is_test"))
     test_raw = split.where(F.col("is_test"))
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    train = _fit_layout(assembler.transform(impute_from(train_raw, train_raw, features)), key_cols).persist()
-    forest = RandomForestRegressor(
-        featuresCol="features",
-        labelCol=label,
-        predictionCol="prediction",
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        featureSubsetStrategy="all",
-        seed=seed,
-    )
-    model = forest.fit(train)
-    train.unpersist()
+    train = assembler.transform(impute_from(train_raw, train_raw, features))
+    model = train_forest(train, key_cols, label, num_trees=num_trees, max_depth=max_depth, seed=seed)
     test = assembler.transform(impute_from(train_raw, test_raw, features))
     predictions = model.transform(test).select(*key_cols, F.col("prediction").alias("predicted_grade"))
     return FittedGradeModel(model, features, train_raw, predictions)
@@ -176,7 +186,7 @@ def linear_grade_model(linear_rows: DataFrame, seed: int = SEED) -> tuple[DataFr
     split = materialise(holdout_split(complete, ["subject_id", "grade"], 0.2, seed))
     assembler = VectorAssembler(inputCols=LINEAR_FEATURES, outputCol="features")
     prepared = assembler.transform(split.withColumns({c: F.col(c).cast("double") for c in LINEAR_FEATURES}))
-    train = _fit_layout(prepared.where(~F.col("is_test")), ["subject_id", "grade"]).persist()
+    train = fit_layout(prepared.where(~F.col("is_test")), ["subject_id", "grade"]).persist()
     model = LinearRegression(
         featuresCol="features", labelCol="grade", solver="normal", regParam=0.0, elasticNetParam=0.0, fitIntercept=True
     ).fit(train)
@@ -309,7 +319,7 @@ def struggle_classifier(outcomes: DataFrame, seed: int = SEED, num_trees: int =
     split = materialise(holdout_split(pairs, keys, 0.2, seed))
     assembler = VectorAssembler(inputCols=["attempts_f", "correct_f"], outputCol="features")
     prepared = assembler.transform(split)
-    train = _fit_layout(prepared.where(~F.col("is_test")), keys).persist()
+    train = fit_layout(prepared.where(~F.col("is_test")), keys).persist()
     model = RandomForestClassifier(
         featuresCol="features", labelCol="label_f", numTrees=num_trees, seed=seed, maxDepth=MAX_DEPTH
     ).fit(train)
@@ -336,7 +346,7 @@ def student_segments(behaviour: DataFrame, k: int = 3, seed: int = SEED, max_ite
     students = materialise(behaviour.where(F.col("subject_id").isNotNull()))
     scaled = standardized_features(students, BEHAVIOUR_COLUMNS)
     assembler = VectorAssembler(inputCols=[f"{c}_z" for c in BEHAVIOUR_COLUMNS], outputCol="features")
-    prepared = _fit_layout(assembler.transform(scaled.na.fill(0.0)), ["subject_id"]).persist()
+    prepared = fit_layout(assembler.transform(scaled.na.fill(0.0)), ["subject_id"]).persist()
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-12, featuresCol="features", predictionCol="raw_cluster").fit(prepared)
     assigned = model.transform(prepared).select("subject_id", "raw_cluster").join(students, "subject_id", "inner")
     prepared.unpersist()

@@ -14,9 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.operators.charts import runs_by_hour, score_box_by_hour
+from coursepulse.operators.charts import correlation_matrix, errors_box_by_band, runs_by_hour, score_box_by_hour
+from coursepulse.operators.models import FittedGradeModel, feature_importances, held_out_predictions, regression_metrics
 from coursepulse.operators.problems import problem_difficulty_report, problem_struggle
-from coursepulse.operators.students import student_counts
+from coursepulse.operators.students import early_attempts_vs_grade, student_counts
 
 KEYS = ["assignment_id", "problem_id", "hour"]
 
@@ -44,3 +45,31 @@ def course_activity_report(events: DataFrame, roster: DataFrame, outcomes: DataF
         ),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def grade_insight_report(features: DataFrame, fitted: FittedGradeModel) -> DataFrame:
+    """What one fitted grade forest and its feature table tell about grades, one figure per row.
+
+    Sections: correlation, metric, importance, prediction, early_attempts and
+    errors_by_band. ``item`` and ``other_item`` name what a figure is about; points have x and y.
+    """
+
+    def section(name: str, df: DataFrame, item: str, y: str, other: str | None = None, x: str | None = None) -> DataFrame:
+        return df.select(
+            F.lit(name).alias("section"), F.col(item).alias("item"), (F.col(other) if other else F.lit(None)).cast("string").alias("other_item"),
+            (F.col(x) if x else F.lit(None)).cast("double").alias("x"), F.col(y).cast("double").alias("y"),
+        )
+
+    metrics = regression_metrics(fitted.predictions, fitted.train).select("mse", "r2").unpivot([], ["mse", "r2"], "item", "value")
+    boxes = errors_box_by_band(features)
+    figures = [c for c in boxes.columns if c != "band"]
+    by_band = boxes.select("band", *[F.col(c).cast("double").alias(c) for c in figures]).unpivot("band", figures, "figure", "value")
+    parts = [
+        section("correlation", correlation_matrix(features), "feature_a", "r", other="feature_b"),
+        section("metric", metrics, "item", "value"),
+        section("importance", feature_importances(features.sparkSession, fitted), "feature", "importance"),
+        section("prediction", held_out_predictions(fitted), "subject_id", "predicted_grade", x="grade"),
+        section("early_attempts", early_attempts_vs_grade(features), "subject_id", "grade", x="attempts_early"),
+        section("errors_by_band", by_band, "band", "value", other="figure"),
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -55,6 +55,18 @@ def holdout_split(df: DataFrame, key_cols: list[str], fraction: float = 0.2, see
     return settled.unionByName(ranked).drop(*helper)
 
 
+def exact_folds(df: DataFrame, key_cols: list[str], folds: int = 5, seed: int = 42) -> DataFrame:
+    """``df`` with ``fold``, from 0, dealt at random so that no two folds differ by more than one row.
+
+    As with the hold-out split, only the seed and a row's key values decide.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(f"fold-seed:{seed}"), *key_cols)).withColumn("_bucket", F.shiftright("_h", 64 - BUCKET_BITS))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)  # over at most 2^16 counts
+    starts = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.row_number().over(Window.partitionBy("_bucket").orderBy("_h", *key_cols)) - 1
+    return hashed.join(F.broadcast(starts), "_bucket").withColumn("fold", (place % folds).cast("int")).drop("_h", "_bucket", "_start")
+
+
 def graded_students(roster: DataFrame) -> DataFrame:
     """Distinct (subject_id, grade) roster rows with a grade."""
     return roster.where(F.col("grade").isNotNull()).select("subject_id", "grade").distinct()

@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.operators import charts as C
 from coursepulse.operators import cohort as H
+from coursepulse.operators import forecasts as P
 from coursepulse.operators import models as M
+from coursepulse.operators.ratings import ability_and_difficulty
+from coursepulse.operators.report import grade_insight_report
 from coursepulse.operators.split import graded_students, holdout_split
 from coursepulse.operators.students import behaviour_features, linear_features
 from coursepulse.plans.student_jobs import feature_table
-from coursepulse.session import job_folder
+from coursepulse.session import job_folder, run_folder
 from coursepulse.sources.dataset import load_table
 from coursepulse.sources.tables import read_table, write_table_version
 
@@ -119,3 +122,31 @@ def run_struggle_classifier_accuracy(spark: SparkSession, folder: str) -> DataFr
 
 def run_struggle_early_warning_list(spark: SparkSession, folder: str) -> DataFrame:
     return M.early_warning_list(_t(spark, folder, "roster"), _t(spark, folder, "outcomes"), _t(spark, folder, "event_log"))
+
+
+def run_grade_insight_report(spark: SparkSession, folder: str) -> DataFrame:
+    features = M.materialise(feature_table(spark, folder))
+    return grade_insight_report(features, M.forest_grade_model(features))
+
+
+def run_grade_ungraded_students(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted grades. Report: model, the folder that holds the saved model."""
+    path = run_folder(spark, "grade_model")
+    predicted = M.materialise(P.grade_ungraded_students(_t(spark, folder, "roster"), _t(spark, folder, "outcomes"), _t(spark, folder, "event_log"), path))
+    _report(spark, folder, "grade_ungraded_students", model=spark.createDataFrame([(path,)], "path string"))
+    return predicted
+
+
+def run_grade_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return P.grade_model_comparison(_t(spark, folder, "roster"), _t(spark, folder, "outcomes"), _t(spark, folder, "event_log"))
+
+
+def run_late_success_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Chances of held-out students. Report: accuracy."""
+    forecast = M.materialise(P.late_success_forecast(_t(spark, folder, "outcomes"), _t(spark, folder, "event_log")))
+    _report(spark, folder, "late_success_forecast", accuracy=P.forecast_accuracy(forecast))
+    return forecast
+
+
+def run_ability_and_difficulty(spark: SparkSession, folder: str) -> DataFrame:
+    return ability_and_difficulty(_t(spark, folder, "outcomes"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coursepulse.operators import pacing as A
 from coursepulse.operators import problems as P
+from coursepulse.operators.similarity import similar_solutions
 from coursepulse.sources.dataset import load_table
 
 
@@ -58,3 +60,15 @@ def run_problem_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_assignment_summary(spark: SparkSession, folder: str) -> DataFrame:
     return P.assignment_summary(load_table(spark, folder, "event_log"), load_table(spark, folder, "outcomes"))
+
+
+def run_time_to_solve_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return A.time_to_solve_survival(load_table(spark, folder, "event_log"))
+
+
+def run_event_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return A.event_transitions(load_table(spark, folder, "event_log"))
+
+
+def run_similar_solutions(spark: SparkSession, folder: str) -> DataFrame:
+    return similar_solutions(load_table(spark, folder, "event_log"), load_table(spark, folder, "code_states"))

@@ -19,6 +19,7 @@ keeping every key's state.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ from coursepulse.operators.students import (
     student_problem_rollup,
     student_rollup_from_problems,
 )
+from coursepulse.operators.streaks import PAIR, daily_compiles, stuck_students
 from coursepulse.operators.timeline import sessions_from_timed
 from coursepulse.sources.schemas import SCHEMAS
 from coursepulse.session import ROCKSDB_PROVIDER
@@ -195,7 +197,8 @@ def refresh_sessions(
         history = spark.read.schema(CLEAN_EVENT_SCHEMA).parquet(clean_table_dir).where(F.col("subject_bucket").isin(buckets))
         timed = history.where(F.col("event_time").isNotNull()).join(touched.select("subject_id"), "subject_id", "left_semi")
         rebuilt = sessions_from_timed(timed.select("event_id", "subject_id", "event_type", "problem_id", "event_time"), gap_minutes)
-        stamp = f"{batch_id:012d}-{uuid.uuid4().hex}"
+        # A replay is newer than what a crash may have left of the same batch.
+        stamp = f"{batch_id:012d}-{time.time_ns():020d}-{uuid.uuid4().hex}"
         rebuilt.withColumn(BATCH, F.lit(stamp)).write.mode("append").parquet(sessions_dir)
         touched.unpersist()
 
@@ -222,6 +225,7 @@ STATE_BUILDERS = {
     "runs_by_hour": (runs_by_hour_state, ["hour"], finalise_runs_by_hour),
     "problem_failed_compiles": (failed_compiles_state, ["assignment_id", "problem_id", "subject_id"], finalise_failed_compiles),
     "student_activity": (student_activity_state, ["subject_id", "problem_id"], finalise_student_activity),
+    "stuck_students": (daily_compiles, [*PAIR, "day"], stuck_students),
     "hourly_event_windows": (hourly_windows_state, ["w", "event_type", "subject_id"], finalise_hourly_windows),
 }
 

@@ -27,6 +27,7 @@ BOUNDED_GLOBAL_WINDOWS = {
     "run_struggle_classifier",
     "run_struggle_classifier_accuracy",
     "run_feature_importances",
+    "run_grade_insight_report",
     "run_student_segments",
     "run_cluster_summary",
     "run_segment_grades",

@@ -12,6 +12,7 @@ from conftest import assert_same_rows, duckdb_for, normalised_rows
 from coursepulse.functions.sqltext import TIMED_EVENTS
 from coursepulse.operators import charts as C
 from coursepulse.operators import problems as P
+from coursepulse.operators import streaks as K
 from coursepulse.operators import students as S
 from coursepulse.operators import timeline as L
 from coursepulse.plans import stream_jobs as J
@@ -41,8 +42,9 @@ def test_ingest_equals_distinct_events(spark, odd_dir):
         (J.run_stream_problem_failed_compiles, P.PROBLEM_FAILED_COMPILES_SQL),
         (J.run_stream_student_activity, S.ACTIVITY_FEATURES_SQL),
         (J.run_stream_study_sessions, L.STUDY_SESSIONS_SQL),
+        (J.run_stream_stuck_students, K.STUCK_STUDENTS_SQL),
     ],
-    ids=["runs_by_hour", "failed_compiles", "student_activity", "study_sessions"],
+    ids=["runs_by_hour", "failed_compiles", "student_activity", "study_sessions", "stuck_students"],
 )
 def test_stream_final_result_equals_batch(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), duckdb_for(odd_dir), sql)
@@ -143,6 +145,37 @@ def test_late_event_bridges_sessions(spark):
     assert [(r["events"], r["runs"], r["duration_seconds"]) for r in rows] == [(3, 2, 3000.0)]
 
 
+def test_late_success_splits_a_streak(spark):
+    base = tempfile.mkdtemp(prefix="run-streaks-")
+    landing, clean, work = (os.path.join(base, n) for n in ("landing", "clean", "work"))
+    os.makedirs(landing)
+
+    def streaks(part, compiles):
+        # Made-up compiles of one student on one problem.
+        rows = [(i, "s", 1, 1, f"c{i}", "Compile", None, f"2026-02-{time}", "0", result) for i, time, result in compiles]
+        _write_events(os.path.join(landing, f"part-{part}.parquet"), rows)
+        E.ingest_events(spark, landing, clean, os.path.join(work, "ingest"))
+        return [tuple(r)[3:-1] + (str(r["stuck_since"]),) for r in E.run_stream_aggregate(spark, "stuck_students", clean, work).collect()]
+
+    failures = [(1, "03T23:50:00", "Error"), (2, "03T23:58:00", "Error"), (4, "04T00:10:00", "Error"), (6, "05T09:00:00", "Error")]
+    assert streaks(0, failures) == [(4, 4, 4, "2026-02-03 23:50:00")]
+    # The success comes late and twice; it lies between the second and the third failure.
+    late = (3, "03T23:59:00", "Success")
+    assert streaks(1, [late, late]) == [(5, 2, 2, "2026-02-04 00:10:00")]
+    assert streaks(2, [(7, "05T10:00:00", "Success"), failures[0]]) == [(6, 0, 2, "None")]
+
+
+def test_streaks_resume_after_each_part(spark, odd_dir):
+    data = tempfile.mkdtemp(prefix="run-parts-")
+    staging, log = os.path.join(data, "staging"), os.path.join(data, "event_log.parquet")
+    os.makedirs(staging)
+    os.makedirs(log)
+    for name in _split_log(os.path.join(odd_dir, "event_log.parquet"), staging, 3):
+        os.link(os.path.join(staging, name), os.path.join(log, name))
+        found = J.run_stream_stuck_students(spark, data)
+    assert_same_rows(found, duckdb_for(odd_dir), K.STUCK_STUDENTS_SQL)
+
+
 def test_log_in_part_files_grows_between_calls(spark, odd_dir):
     """A log folder gives the batch result; a second call adds nothing and a new part counts once."""
     data = tempfile.mkdtemp(prefix="run-parts-")
