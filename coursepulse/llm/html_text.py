@@ -10,18 +10,23 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>""")
-ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""")
+COLUMNS = re.compile(r"""\bcolspan\s*=\s*["']?\s*(\d{1,9})""", re.I)
+TAG_START = re.compile(r"</?[a-zA-Z]")
+ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 STYLE_COMMENT = re.compile(r"/\*.*?\*/", re.S)
 STYLE_TOKEN = re.compile(r""""[^"\n]*"|'[^'\n]*'|[{};]""")
 MEDIA_FEATURE = re.compile(r"\(\s*(min-|max-)?(width|height)\s*:\s*(\d+(?:\.\d+)?|\.\d+)(px|r?em)\s*\)")
 UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+DISPLAYED = re.compile(r"(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 #: The screen that style sheets are read for, in pixels, and what else is true of it.
@@ -71,9 +76,12 @@ def on_screen(media: str) -> bool:
     return False
 
 
-def hidden_selectors(sheet: str) -> set[str]:
-    """Selectors that a style sheet hides on a normal screen."""
-    found: set[str] = set()
+def read_style(sheet: str, known: dict[tuple[str, str], tuple[bool, bool]]) -> None:
+    """Note in ``known`` what a style sheet hides or shows on a normal screen.
+
+    For a selector and a property it holds whether the last rule hides and whether it is
+    important, so that only another important one can replace it.
+    """
     blocks: list[tuple[bool, list[str]]] = [(True, [])]  # open blocks: do they apply, and to which selectors
     sheet, start = STYLE_COMMENT.sub(" ", sheet), 0
     for token in STYLE_TOKEN.finditer(sheet):
@@ -89,20 +97,22 @@ def hidden_selectors(sheet: str) -> set[str]:
             else:  # a rule inside another is no simple selector
                 blocks.append((applies, [] if selectors else [s.strip() for s in before.split(",")]))
             continue
-        if applies and UNSEEN_STYLE.search(before):
-            found.update(selectors)
+        if applies and (rule := DISPLAYED.match(before)):
+            hides, important = rule[2].lower() in ("none", "hidden", "collapse"), bool(rule[3])
+            for key in ((selector, rule[1].lower()) for selector in selectors):
+                if important or not known.get(key, (False, False))[1]:
+                    known[key] = hides, important
         if token[0] == "}" and len(blocks) > 1:
             blocks.pop()
-    return found
 
 
 class Element:
-    __slots__ = ("tag", "seen", "parts", "rows", "count")
+    __slots__ = ("tag", "seen", "parts", "rows", "count", "span")
 
-    def __init__(self, tag: str, seen: bool):
-        self.tag, self.seen = tag, seen
+    def __init__(self, tag: str, seen: bool, span: int = 1):
+        self.tag, self.seen, self.span = tag, seen, span  # span: columns of a table cell
         self.parts: list[str | int | list[str]] = []  # text, a number of line ends, or finished lines
-        self.rows: list[list[str]] = []  # of a table
+        self.rows: list[list[tuple[str, int]]] = []  # of a table: its cells' text and columns
         self.count = 0  # of a list's items
 
 
@@ -136,16 +146,27 @@ def lay_out(parts: list[str | int | list[str]]) -> list[str]:
     return lines
 
 
-def aligned(rows: list[list[str]]) -> list[str]:
-    """Table rows with each column as wide as its widest cell."""
-    widths = [max((len(row[i]) for row in rows if i < len(row)), default=0) for i in range(max(map(len, rows), default=0))]
-    return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
+def aligned(rows: list[list[tuple[str, int]]]) -> list[str]:
+    """Table rows with each column as wide as its widest cell. A cell over several columns may fill them all."""
+    places = [list(accumulate((span for _, span in row), initial=0)) for row in rows]
+    starts = sorted({start for row in places for start in row[:-1]})  # columns in which no cell begins take no room
+    widths = [0] * len(starts)
+    cells = []
+    for row, place in zip(rows, places):
+        for (text, _), start, end in zip(row, place, place[1:]):
+            cells.append((bisect_left(starts, start), bisect_left(starts, end), text))
+    for first, end, text in sorted(cells, key=lambda cell: cell[1] - cell[0]):
+        room = sum(widths[first:end]) + 2 * (end - first - 1)
+        widths[end - 1] += max(0, len(text) - room)
+    left = iter(cells)
+    fit = lambda first, end, text: text.ljust(sum(widths[first:end]) + 2 * (end - first - 1))
+    return ["  ".join(fit(*next(left)) for _ in row).rstrip() for row in rows]
 
 
 class Page:
     def __init__(self) -> None:
         self.open = [Element("", True)]
-        self.hidden: set[str] = set()  # simple selectors that a style sheet hides
+        self.styles: dict[tuple[str, str], tuple[bool, bool]] = {}  # see read_style
 
     def start(self, tag: str, attributes: str) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
@@ -163,12 +184,18 @@ class Page:
             seen = self.open[-1].seen and tag not in UNSEEN and not (attributes and self.is_hidden(tag, attributes))
             if tag in BLOCKS:
                 self.open[-1].parts.append(self.gap(tag))
-            self.open.append(Element(tag, seen))
+            spanned = COLUMNS.search(attributes) if attributes and tag in ("td", "th") else None
+            self.open.append(Element(tag, seen, min(1000, max(1, int(spanned[1]))) if spanned else 1))
 
     def is_hidden(self, tag: str, attributes: str) -> bool:
         found = {k.lower(): html.unescape((v or "").strip("\"'")) for k, v in ATTRIBUTE.findall(attributes)}
         names = [f".{c}" for c in found.get("class", "").split()] + ([f"#{found['id']}"] if found.get("id") else [])
-        return "hidden" in found or bool(UNSEEN_STYLE.search(found.get("style", ""))) or any(n in self.hidden or tag + n in self.hidden for n in names)
+        return "hidden" in found or bool(UNSEEN_STYLE.search(found.get("style", ""))) or self.hides(tag, names)
+
+    def hides(self, tag: str, names: list[str]) -> bool:
+        """Whether style sheets hide an element by its class or id, with or without its tag."""
+        selectors = [*names, *(tag + name for name in names)] if self.styles else []
+        return any(self.styles.get((s, p), (False,))[0] for s in selectors for p in ("display", "visibility"))
 
     def close_nearest(self, tags: set[str], border: set[str]) -> None:
         for at in range(len(self.open) - 1, 0, -1):
@@ -208,7 +235,7 @@ class Page:
             else:
                 row = parent if parent.tag == "tr" else table
                 row.rows = row.rows or [[]]
-                row.rows[-1].append(" ".join(filter(None, lay_out(done.parts))))
+                row.rows[-1].append((" ".join(filter(None, lay_out(done.parts))), done.span))
         elif done.tag == "table":
             parent.parts.append(lay_out(done.parts) + aligned([r for r in done.rows if r]))
         elif done.tag == "pre":
@@ -243,6 +270,9 @@ def visible_text(source: str | None) -> str | None:
             at = close + 1 if close >= 0 else end
             continue
         found = TAG.match(source, at)
+        if not found and TAG_START.match(source, at):  # no tag ends from here on
+            page.open[-1].parts.append(html.unescape(source[at:]))
+            break
         if not found:
             page.open[-1].parts.append("<")
             at += 1
@@ -260,7 +290,7 @@ def visible_text(source: str | None) -> str | None:
             if tag == "style":
                 media = next((v.strip("\"'") for k, v in ATTRIBUTE.findall(found[3]) if k.lower() == "media"), "")
                 if on_screen(html.unescape(media)):
-                    page.hidden |= hidden_selectors(source[at:stop])
+                    read_style(source[at:stop], page.styles)
             page.open[-1].parts.append(html.unescape(source[at:stop]))
             at = stop
     page.close(1)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from coursepulse.llm import exact_dedup, html_text, line_dedup, near_dup, packing, quality_rules, shards, site_quality, source_mix, surrogates
 from coursepulse.llm.common import load_table, number_rows, stored
-from coursepulse.session import run_folder
+from coursepulse.session import job_folder, run_folder
+from coursepulse.sources.tables import read_if_written
 
 TOKENIZER = "word_bpe_49k.json"
-#: Used where the environment names no key. Surrogates made with it can be recomputed by anyone.
-OPEN_KEY = "coursepulse"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +64,17 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data and secrets replaced."""
-    key = os.environ.get("SURROGATE_KEY", OPEN_KEY).encode()
-    return surrogates.replace_entities(documents(spark, folder).select("doc_id", "text"), "doc_id", "text", key)
+    return surrogates.replace_entities(documents(spark, folder).select("doc_id", "text"), "doc_id", "text", surrogate_key(spark, folder))
+
+
+def surrogate_key(spark: SparkSession, folder: str) -> bytes:
+    """The key in ``SURROGATE_KEY`` or, without one, a random key kept for all later runs on the folder."""
+    if own := os.environ.get("SURROGATE_KEY"):
+        return own.encode()
+    path, schema = job_folder(spark, "surrogate_key", folder), StructType([StructField("key", StringType())])
+    if read_if_written(spark, path, schema).isEmpty():
+        spark.createDataFrame([(secrets.token_hex(32),)], schema).write.mode("append").parquet(path)
+    return read_if_written(spark, path, schema).agg(F.min("key")).first()[0].encode()
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

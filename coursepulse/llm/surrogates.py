@@ -74,6 +74,8 @@ SYLLABLES = {
     "latin": "ba bel bor da den dor fa fen gar hal ka kel lan lin mar mel mon nor pel ran rel ros sal sen tal tor val ven wil zan".split(),
     "cyrillic": "ба бел бор да ден дор ка кел лан лин мар мел мон нор пел ран рел рос сал сен тал тор вал вен зан".split(),
 }
+#: Country calling codes of two digits.
+TWO_DIGIT_CODES = "20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split()
 GENDER_OF = {name: kind for kind, names in FIRST_NAMES.items() for name in names}
 
 EMAIL = re.compile(r"[\w.+%-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})+")
@@ -143,6 +145,21 @@ def find_entities(text: str) -> list[Entity]:
     return kept
 
 
+def country_code(number: str) -> str:
+    """The country code of an international number: one digit, two of those given out in pairs, or three."""
+    digits = re.sub(r"\D", "", number)
+    return digits[: 1 if digits[0] in "17" else 2 if digits[:2] in TWO_DIGIT_CODES else 3]
+
+
+def same_value(kind: str, value: str) -> str:
+    """One form for all notations of a value, without separators and differences in case that mean nothing."""
+    if kind == "email":
+        return value.lower()
+    if kind == "phone":  # numbers without a country code are written as in North America
+        return ("+" if value.startswith("+") else "+1") + re.sub(r"\D", "", value)
+    return re.sub(r"[ -]", "", value) if kind in ("card", "iban") else value
+
+
 class Generator:
     """Surrogates under one secret key. ``attempt`` numbers the surrogates of a value."""
 
@@ -163,7 +180,7 @@ class Generator:
                 names = sorted(FIRST_NAMES[kind], key=lambda name: hashlib.blake2b(name.encode(), key=self.key).digest())
                 self.cycles[kind] = dict(zip(names, names[1:] + names[:1]))
             return self.cycles[kind][value]  # a cycle through the list: distinct, and never the name itself
-        draw = self.numbers(kind, value, str(attempt))
+        draw = self.numbers(kind, same_value(kind, value), str(attempt))
         if kind in FIRST_NAMES or kind == "surname":
             parts = SYLLABLES["cyrillic" if re.search("[а-яА-Я]", value) else "latin"]
             made = "".join(parts[next(draw) % len(parts)] for _ in range(4))
@@ -175,8 +192,8 @@ class Generator:
             host, _, top = domain.rpartition(".")
             return f"{self.like(local, draw)}@{self.like(host, self.numbers('domain', host.lower()))}.{top}"
         if kind == "phone" and value.startswith("+"):
-            code = re.match(r"\+\d{1,3}", value)[0]
-            return code + self.like(value[len(code) :], draw)
+            code = len(country_code(value)) + 1
+            return value[:code] + self.like(value[code:], draw)
         made = self.like(value, draw)
         if kind == "iban":
             return value[:2] + made[2:]
@@ -185,7 +202,7 @@ class Generator:
     @staticmethod
     def like(value: str, draw: Iterator[int]) -> str:
         """Each digit by a digit and each letter by one of its case and script; hex stays hex, other characters stay."""
-        letters = "abcdef" if re.fullmatch(r"[0-9a-f]+", value) else "abcdefghijklmnopqrstuvwxyz"
+        letters = "abcdef" if re.fullmatch(r"[0-9a-f]+", value.lower()) else "abcdefghijklmnopqrstuvwxyz"
 
         def one(c: str) -> str:
             if c.isdigit():
@@ -207,12 +224,12 @@ def with_check_digit(number: str) -> str:
 
 
 def corpus_entities(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, kind, value) of every entity in every text."""
+    """(id, kind, value) of every entity in every text, each value in one form for all its notations."""
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def detect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(i, e.kind, e.value) for i, t in zip(batch["id"], batch["text"]) if t for e in find_entities(t)]
+            rows = [(i, e.kind, same_value(e.kind, e.value)) for i, t in zip(batch["id"], batch["text"]) if t for e in find_entities(t)]
             yield pd.DataFrame(rows, columns=["id", "kind", "value"]).astype({"id": batch["id"].dtype})
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(detect, f"id {id_type}, kind string, value string")
@@ -266,7 +283,7 @@ def replace_entities(docs: DataFrame, id_col: str, text_col: str, key: bytes) ->
                 found = find_entities(text) if text else []
                 parts, at = [], 0
                 for e in found:
-                    parts += [text[at : e.start], own.surrogate(e.kind, e.value, (tries or {}).get(f"{e.kind}:{e.value}", 0))]
+                    parts += [text[at : e.start], own.surrogate(e.kind, e.value, (tries or {}).get(f"{e.kind}:{same_value(e.kind, e.value)}", 0))]
                     at = e.end
                 out.append(("".join(parts) + text[at:] if found else text, len(found)))
             yield pd.DataFrame(out, columns=["text", "n"])

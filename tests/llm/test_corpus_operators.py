@@ -6,6 +6,7 @@ import collections
 import os
 import re
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -277,6 +278,25 @@ def test_every_mention_of_a_name_gets_its_surrogate(spark):
     assert first != "Katherine" and first in surrogates.FIRST_NAMES["latin_female"] and got[1] == f"When {first} {name} came, {first} sang."
 
 
+def test_one_value_in_several_notations_has_one_surrogate(spark):
+    """Made-up numbers and addresses, each written in several ways."""
+    written = [
+        ["+1 555 123 4567", "+15551234567", "(555) 123-4567", "555.123.4567", "555-123-4567"],
+        ["4539 1488 0343 6467", "4539148803436467", "4539-1488-0343-6467"],
+        ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"],
+        ["Jo.Bloggs@Example.org", "jo.bloggs@example.org"],
+    ]
+    rows = [(i, f"write to {value} soon") for i, value in enumerate(v for own in written for v in own)]
+    got = texts_of(surrogates.replace_entities(spark.createDataFrame(rows, "doc_id bigint, text string"), "doc_id", "text", b"key"))
+    bare = lambda text: re.sub(r"[^a-z0-9]", "", text.lower().removeprefix("write to ").removesuffix(" soon"))
+    at = 0
+    for own in written:
+        new = [got[at + i].removeprefix("write to ").removesuffix(" soon") for i in range(len(own))]
+        assert all(re.sub(r"\w", "x", a) == re.sub(r"\w", "x", b) and bare(a) != bare(b) for a, b in zip(new, own))
+        assert len({bare(value)[-10:] for value in new}) == 1
+        at += len(own)
+
+
 def test_colliding_surrogates_are_told_apart(spark):
     values = spark.range(3000).select(F.lit("ssn").alias("kind"), F.format_string("%04d", "id").alias("value"))
     made = surrogates.distinct_surrogates(values.limit(300), b"key").toPandas()
@@ -311,7 +331,19 @@ def test_site_quality_on_held_out_documents(spark, no_documents):
         ("<pre>a  b\n c</pre>", "a  b\n c"),
         ("<div>" * 5000 + "deep", "deep"),
         ("</p><!-- never closed", ""),
+        ("<style>.nav{display:none} @media(min-width:768px){.nav{display:block}} .x{display:none!important} .x{display:block} .y{display:none} .y{visibility:visible}</style>"
+         "<p class=nav>menu<p class=x>x<p class=y>y", "menu"),
+        ("<p title=don't>one</p><p title='a>b'>two</p><p title=\"it's\">three", "one\n\ntwo\n\nthree"),
+        ("<table><tr><th colspan=2>Name<th>Age<tr><td>Jo<td>Smith<td>9<tr><td colspan='900'>all of it and more</table>", "Name       Age\nJo  Smith  9\nall of it and more"),
+        ("text <a b", "text <a b"),
     ],
 )
 def test_visible_text(source, text):
     assert html_text.visible_text(source) == text
+
+
+@pytest.mark.parametrize("unclosed", ["<a ", '<a b="', "<a b='x\" ", "< "])
+def test_broken_pages_take_no_longer(unclosed):
+    start = time.perf_counter()
+    assert html_text.visible_text("before" + unclosed * 100_000).startswith("before")
+    assert time.perf_counter() - start < 1
