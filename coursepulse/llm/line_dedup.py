@@ -13,6 +13,8 @@ first occurrence stays; later ones are deleted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,21 +36,36 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words(text), lambda word: F.xxhash64(word))
 
 
+def over_phrases(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """``values`` joined over every ``PHRASE_WORDS`` neighbours: over two, then four, and so on, the last two overlapping."""
+    width = 1
+    while width < PHRASE_WORDS:
+        step = min(width, PHRASE_WORDS - width)
+        values = let(values, neighbours_joined(step, join))
+        width += step
+    return values
+
+
+def neighbours_joined(step: int, join: Callable[[Column, Column], Column]) -> Callable[[Column], Column]:
+    """Join each value with the one ``step`` places on."""
+
+    def joined(values: Column) -> Column:
+        left = F.greatest(F.size(values) - step, F.lit(0))
+        return F.zip_with(F.slice(values, F.lit(1), left), F.slice(values, F.lit(step + 1), left), lambda a, b: join(a, b))
+
+    return joined
+
+
 def kept_phrases(hashes: Column) -> Column:
     """The winnowed phrases of a text's word hashes: an array of (place, phrase)."""
 
-    def windows(values: Column) -> Column:
-        """One item for each full window over ``values``."""
-        return F.slice(values, F.lit(1), F.greatest(F.size(values) - PHRASE_WORDS + 1, F.lit(0)))
-
     def winnowed(phrases: Column) -> Column:
         marks = F.transform(phrases, lambda phrase, i: phrase.bitwiseAND(F.lit(~PLACE_MASK)).bitwiseOR(i.cast("long").bitwiseAND(F.lit(PLACE_MASK))))
-        smallest = let(marks, lambda m: F.when(F.size(m) < PHRASE_WORDS, F.array(F.array_min(m))).otherwise(F.transform(windows(m), lambda _, i: F.array_min(F.slice(m, i + 1, PHRASE_WORDS)))))
+        smallest = let(marks, lambda m: F.when(F.size(m) < PHRASE_WORDS, F.array(F.array_min(m))).otherwise(over_phrases(m, F.least)))
         places = F.transform(smallest, lambda mark, i: (i + F.pmod(mark.bitwiseAND(F.lit(PLACE_MASK)) - i, F.lit(PLACE_MASK + 1))).cast("int"))
         return F.transform(F.array_distinct(places), lambda place: F.struct(place.alias("place"), F.get(phrases, place).alias("phrase")))
 
-    every = let(hashes, lambda h: F.transform(windows(h), lambda _, i: F.xxhash64(F.slice(h, i + 1, PHRASE_WORDS))))
-    return let(every, lambda phrases: F.when(F.size(phrases) > 0, winnowed(phrases)))
+    return let(over_phrases(hashes, F.xxhash64), lambda phrases: F.when(F.size(phrases) > 0, winnowed(phrases)))
 
 
 def repeated_runs(phrases: DataFrame) -> DataFrame:
