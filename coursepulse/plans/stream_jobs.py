@@ -60,6 +60,11 @@ def run_stream_stuck_students(spark: SparkSession, folder: str) -> DataFrame:
     return S.run_stream_aggregate(spark, "stuck_students", clean, work)
 
 
+def run_stream_student_status(spark: SparkSession, folder: str) -> DataFrame:
+    work, clean = _ingest(spark, folder, "stream_student_status")
+    return S.run_stream_aggregate(spark, "student_status", clean, work)
+
+
 def run_hourly_event_windows(spark: SparkSession, folder: str) -> DataFrame:
     work, clean = _ingest(spark, folder, "hourly_event_windows")
     return S.run_stream_aggregate(spark, "hourly_event_windows", clean, work)

@@ -94,16 +94,21 @@ def _typed_from_text(text: Column, data_type: T.DataType) -> Column:
     return cleaned.try_cast(data_type)
 
 
+def has_fields_over_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a CSV file may have a field that goes beyond its line: only if a line has an odd number of quotes.
+
+    Spark can't split a file that it reads with such fields, so it should do so only where there are some.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file with every field as text and header names mapped to ours.
 
-    Quoted fields may span lines and use doubled quotes. Spark can't split a file
-    that it reads that way, so this is done only if a line has an odd number of
-    quotes: without such a line, no field goes beyond its line.
+    Quoted fields may span lines and use doubled quotes.
     """
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    spans_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-    raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=spans_lines, escape='"')
+    raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=has_fields_over_lines(spark, path), escape='"')
     return raw.select([F.col(f"`{c}`").alias(_csv_name(c)) for c in raw.columns])
 
 
@@ -143,7 +148,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     Header names of the course's export style are mapped to ours; missing-value
     tokens become NULL.
     """
-    raw = spark.read.csv(path, header=True, inferSchema=True, multiLine=True, escape='"', nullValue="NA")
+    raw = spark.read.csv(path, header=True, inferSchema=True, multiLine=has_fields_over_lines(spark, path), escape='"', nullValue="NA")
     return raw.select([F.col(f"`{c}`").alias(_csv_name(c)) for c in raw.columns])
 
 

@@ -56,10 +56,10 @@ def latest_version_path(spark: SparkSession, table_root: str) -> str | None:
     return f"{root}/version={newest['v']}"
 
 
-def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet files at ``path``, or no rows if nothing was written there. Other read errors are raised."""
+def read_if_written(spark: SparkSession, path: str, schema: StructType, form: str = "parquet") -> DataFrame:
+    """The files at ``path``, or no rows if nothing was written there. Other read errors are raised."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(form).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -52,6 +52,8 @@ CLEAN_EVENT_SCHEMA = T.StructType(
 
 # Column that numbers the micro-batches in tables of changes.
 BATCH = "_batch"
+# Micro-batches between two snapshots of a table of changes. It must stay the same for the life of a table.
+COMPACT_EVERY = 20
 
 
 def keep_state_on_disk(spark: SparkSession) -> None:
@@ -109,14 +111,18 @@ def ingest_events(
     return table_dir
 
 
-def append_changes(state: DataFrame, changes_dir: str, checkpoint_dir: str) -> None:
+def append_changes(state: DataFrame, table_dir: str, checkpoint_dir: str, keys: list[str]) -> None:
     """Run a streaming aggregate and append the keys that each micro-batch changed, with the batch's number.
 
-    A replayed micro-batch appends the same values under the same number again.
+    A replayed micro-batch appends the same values under the same number again. Every
+    ``COMPACT_EVERY`` batches, all earlier changes are compacted into a snapshot.
     """
+    schema = state.schema
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changes_dir)
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            compact(batch.sparkSession, table_dir, schema, keys, batch_id)
+        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(_changes_since(table_dir, batch_id))
 
     query = (
         state.writeStream.outputMode("update")
@@ -128,13 +134,42 @@ def append_changes(state: DataFrame, changes_dir: str, checkpoint_dir: str) -> N
     query.awaitTermination()
 
 
-def current_state(spark: SparkSession, changes_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The newest value of every key in a table of changes."""
-    changes = read_if_written(spark, changes_dir, T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())]))
-    values = F.struct(*[name for name in schema.names if name not in keys])
+def _changes_since(table_dir: str, batch_id: int) -> str:
+    """The folder for the changes of this batch and its neighbours up to the next compaction."""
+    return f"{table_dir}/changes/{batch_id - batch_id % COMPACT_EVERY:012d}"
+
+
+def compact(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str], batch_id: int) -> None:
+    """Write a snapshot of all changes before ``batch_id``, which must be complete, and point readers to it.
+
+    The snapshot is written to a folder of its own. One line in ``snapshots/_versions`` then
+    makes it current, so readers see the same rows before, during and after. Nothing is
+    deleted: older snapshots and changes are no longer read and may expire.
+    """
+    name = f"{batch_id:012d}-{uuid.uuid4().hex}"
+    _newest_changes(spark, table_dir, schema, keys).write.parquet(f"{table_dir}/snapshots/{name}")
+    spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("append").text(f"{table_dir}/snapshots/_versions")
+
+
+def _newest_changes(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The newest value of every key with the batch that it comes from."""
+    stored = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
+    versions = read_if_written(spark, f"{table_dir}/snapshots/_versions", T.StructType([T.StructField("value", T.StringType())]), "text")
+    snapshot = versions.agg(F.max("value")).first()[0]
+    since = int(snapshot.split("-")[0]) if snapshot else 0
+    changes = spark.read.schema(stored).parquet(f"{table_dir}/snapshots/{snapshot}") if snapshot else spark.createDataFrame([], stored)
+    while (later := read_if_written(spark, _changes_since(table_dir, since), stored)).inputFiles():
+        changes = changes.unionByName(later)
+        since += COMPACT_EVERY
+    values = F.struct(*[name for name in stored.names if name not in keys])
     return changes.groupBy(*keys).agg(F.max_by(values, BATCH).alias("_newest")).select(*keys, "_newest.*")
 
 
+def current_state(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The newest value of every key in a table of changes: the last snapshot and what came since."""
+    return _newest_changes(spark, table_dir, schema, keys).drop(BATCH)
+
+
 def runs_by_hour_state(clean: DataFrame, zone: str = COURSE_TIME_ZONE) -> DataFrame:
     runs = clean.where((F.col("event_type") == RUN) & F.col("event_time").isNotNull())
     return runs.groupBy(local_hour("event_time", zone).alias("hour")).agg(F.count(F.lit(1)).alias("runs"))
@@ -220,11 +255,30 @@ def current_sessions(spark: SparkSession, sessions_dir: str) -> DataFrame:
     return written.join(newest, ["subject_id", BATCH], "left_semi").drop(BATCH)
 
 
+def student_status_state(clean: DataFrame) -> DataFrame:
+    """What each student did on each problem, in figures that don't depend on the order of events."""
+    is_run = F.col("event_type") == RUN
+    return clean.where(has_keys(*PAIR, "event_time")).groupBy(*PAIR).agg(
+        F.max(F.struct("event_time", "event_id")).alias("last"),
+        F.min("event_time").alias("started"),
+        F.count_if(is_run).alias("runs"),
+        F.count_if(F.col("compile_result") == FAILED).alias("failed_compiles"),
+        F.max(F.when(is_run, F.col("score"))).alias("best_score"),
+    )
+
+
+def finalise_student_status(state: DataFrame) -> DataFrame:
+    """One row per student: the problem of the last event and how it went there."""
+    shown = F.struct(F.col("last.event_time").alias("last_event"), "assignment_id", "problem_id", "started", "runs", "failed_compiles", "best_score")
+    return state.groupBy("subject_id").agg(F.max_by(shown, "last").alias("now")).select("subject_id", "now.*")
+
+
 # How to aggregate each analysis as a stream, its keys, and how to finish it.
 STATE_BUILDERS = {
     "runs_by_hour": (runs_by_hour_state, ["hour"], finalise_runs_by_hour),
     "problem_failed_compiles": (failed_compiles_state, ["assignment_id", "problem_id", "subject_id"], finalise_failed_compiles),
     "student_activity": (student_activity_state, ["subject_id", "problem_id"], finalise_student_activity),
+    "student_status": (student_status_state, PAIR, finalise_student_status),
     "stuck_students": (daily_compiles, [*PAIR, "day"], stuck_students),
     "hourly_event_windows": (hourly_windows_state, ["w", "event_type", "subject_id"], finalise_hourly_windows),
 }
@@ -235,11 +289,20 @@ def run_stream_aggregate(spark: SparkSession, name: str, clean_table_dir: str, w
     build, keys, finalise = STATE_BUILDERS[name]
     keep_state_on_disk(spark)
     state = build(clean_event_stream(spark, clean_table_dir))
-    append_changes(state, f"{work_dir}/{name}", f"{work_dir}/_checkpoints/{name}")
-    return finalise(current_state(spark, f"{work_dir}/{name}", state.schema, keys))
+    table = f"{work_dir}/state/{name}"
+    append_changes(state, table, f"{table}/_checkpoint", keys)
+    return finalise(current_state(spark, table, state.schema, keys))
 
 
 # Expected final results in DuckDB, over views named after the data-set tables.
+STUDENT_STATUS_SQL = f"""
+WITH e AS (SELECT * FROM {TIMED_EVENTS} t WHERE subject_id IS NOT NULL AND assignment_id IS NOT NULL AND problem_id IS NOT NULL AND event_time IS NOT NULL),
+now AS (SELECT DISTINCT ON (subject_id) subject_id, event_time AS last_event, assignment_id, problem_id FROM e ORDER BY subject_id, event_time DESC, event_id DESC)
+SELECT n.subject_id, n.last_event, n.assignment_id, n.problem_id, MIN(event_time) AS started, COUNT(*) FILTER (WHERE event_type = 'Run.Program') AS runs,
+       COUNT(*) FILTER (WHERE compile_result = 'Error') AS failed_compiles, MAX(score) FILTER (WHERE event_type = 'Run.Program') AS best_score
+FROM now n JOIN e ON e.subject_id = n.subject_id AND e.assignment_id = n.assignment_id AND e.problem_id = n.problem_id GROUP BY ALL
+"""
+
 STREAM_EVENT_INGEST_SQL = f"SELECT * FROM {TIMED_EVENTS} t"
 
 HOURLY_EVENT_WINDOWS_SQL = f"""

@@ -43,8 +43,9 @@ def test_ingest_equals_distinct_events(spark, odd_dir):
         (J.run_stream_student_activity, S.ACTIVITY_FEATURES_SQL),
         (J.run_stream_study_sessions, L.STUDY_SESSIONS_SQL),
         (J.run_stream_stuck_students, K.STUCK_STUDENTS_SQL),
+        (J.run_stream_student_status, E.STUDENT_STATUS_SQL),
     ],
-    ids=["runs_by_hour", "failed_compiles", "student_activity", "study_sessions", "stuck_students"],
+    ids=["runs_by_hour", "failed_compiles", "student_activity", "study_sessions", "stuck_students", "student_status"],
 )
 def test_stream_final_result_equals_batch(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), duckdb_for(odd_dir), sql)
@@ -165,6 +166,29 @@ def test_late_success_splits_a_streak(spark):
     assert streaks(2, [(7, "05T10:00:00", "Success"), failures[0]]) == [(6, 0, 2, "None")]
 
 
+def test_readers_see_the_same_rows_while_changes_are_compacted(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(E, "COMPACT_EVERY", 2)
+    compact, seen = E.compact, []
+
+    def watched(spark, table_dir, schema, keys, batch_id):
+        rows = lambda: _rows(E.current_state(spark, table_dir, schema, keys))
+        before = rows()
+        compact(spark, table_dir, schema, keys, batch_id)
+        seen.append(len(before))
+        assert rows() == before
+
+    monkeypatch.setattr(E, "compact", watched)
+    data = tempfile.mkdtemp(prefix="run-parts-")
+    staging, log = os.path.join(data, "staging"), os.path.join(data, "event_log.parquet")
+    os.makedirs(staging)
+    os.makedirs(log)
+    for name in _split_log(os.path.join(odd_dir, "event_log.parquet"), staging, 5):
+        os.link(os.path.join(staging, name), os.path.join(log, name))
+        found = J.run_stream_student_status(spark, data)
+    assert len(seen) >= 2 and all(seen)
+    assert_same_rows(found, duckdb_for(odd_dir), E.STUDENT_STATUS_SQL)
+
+
 def test_streaks_resume_after_each_part(spark, odd_dir):
     data = tempfile.mkdtemp(prefix="run-parts-")
     staging, log = os.path.join(data, "staging"), os.path.join(data, "event_log.parquet")
