@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursepulse.functions.sqltext import DISTINCT_EVENTS, DISTINCT_PAIRS
-from coursepulse.operators.events import attach_single_row, count_where, distinct_events, distinct_pairs, left_join_keyed
+from coursepulse.functions.sqltext import DISTINCT_EVENTS, DISTINCT_PAIRS, TIMED_EVENTS
+from coursepulse.functions.timeparse import parse_event_time
+from coursepulse.operators.events import attach_single_row, count_where, distinct_events, distinct_pairs, has_keys, left_join_keyed
 from coursepulse.sources.schemas import CONCEPT_FLAGS
 
 def problem_concepts(problems: DataFrame) -> DataFrame:
@@ -143,3 +144,35 @@ SELECT e.event_id, e.subject_id, e.assignment_id, e.problem_id, e.event_type, e.
        c.code_state_id IS NOT NULL AS has_snapshot
 FROM {DISTINCT_EVENTS} e LEFT JOIN code_states c ON e.code_state_id = c.code_state_id
 """
+
+
+def learning_curves(problems: DataFrame, outcomes: DataFrame, events: DataFrame) -> DataFrame:
+    """Success at the first, second and each further problem that needs a concept, over all students.
+
+    A student's problems are put in order by the first event on each; those without a
+    timed event are left out. No student has more problems than the catalogue.
+    """
+    pair = ["subject_id", "assignment_id", "problem_id"]
+    # Copies of an event don't change the earliest time, so they need not be dropped.
+    starts = events.where(has_keys(*pair)).groupBy(*pair).agg(F.min(parse_event_time("server_timestamp")).alias("start")).where("start is not null")
+    practised = _concept_pairs(problems, outcomes).join(starts, pair)
+    order = Window.partitionBy("concept", "subject_id").orderBy("start", "problem_id")
+    solved = F.col("correct_eventually")
+    return practised.withColumn("opportunity", F.row_number().over(order)).groupBy("concept", "opportunity").agg(
+        F.count(F.lit(1)).alias("students"),
+        (F.count_if(solved & (F.col("attempts") == 1)) / F.count(F.lit(1))).alias("first_try_rate"),
+        (F.count_if(solved) / F.count(F.lit(1))).alias("success_rate"),
+        F.avg("attempts").alias("mean_attempts"),
+    )
+
+
+LEARNING_CURVES_SQL = f"""
+WITH c AS ({PROBLEM_CONCEPTS_SQL}),
+s AS (SELECT subject_id, assignment_id, problem_id, MIN(event_time) AS start FROM {TIMED_EVENTS} t WHERE event_time IS NOT NULL GROUP BY ALL),
+p AS (SELECT c.concept, o.*, ROW_NUMBER() OVER (PARTITION BY c.concept, o.subject_id ORDER BY s.start, o.problem_id) AS opportunity
+      FROM {DISTINCT_PAIRS} o JOIN c USING (problem_id, assignment_id) JOIN s USING (subject_id, assignment_id, problem_id))
+SELECT concept, CAST(opportunity AS INTEGER) AS opportunity, COUNT(*) AS students,
+       COUNT(*) FILTER (WHERE attempts = 1 AND correct_eventually) / COUNT(*) AS first_try_rate,
+       COUNT(*) FILTER (WHERE correct_eventually) / COUNT(*) AS success_rate, AVG(attempts) AS mean_attempts
+FROM p GROUP BY ALL
+"""

@@ -67,6 +67,10 @@ def run_student_concept_mastery(spark: SparkSession, folder: str) -> DataFrame:
     return K.student_concept_mastery(_t(spark, folder, "problems"), _t(spark, folder, "outcomes"))
 
 
+def run_learning_curves(spark: SparkSession, folder: str) -> DataFrame:
+    return K.learning_curves(_t(spark, folder, "problems"), _t(spark, folder, "outcomes"), _t(spark, folder, "event_log"))
+
+
 def run_dataset_properties(spark: SparkSession, folder: str) -> DataFrame:
     return K.dataset_properties(_t(spark, folder, "dataset_metadata"))
 

@@ -23,6 +23,7 @@ CASES = [
     (J.run_problem_concepts, K.PROBLEM_CONCEPTS_SQL),
     (J.run_concept_success_rates, K.CONCEPT_SUCCESS_RATES_SQL),
     (J.run_student_concept_mastery, K.STUDENT_CONCEPT_MASTERY_SQL),
+    (J.run_learning_curves, K.LEARNING_CURVES_SQL),
     (J.run_dataset_properties, K.DATASET_PROPERTIES_SQL),
     (J.run_events_with_code, K.EVENTS_WITH_CODE_SQL),
     (J.run_attempts_reconciliation, Q.ATTEMPTS_RECONCILIATION_SQL),
