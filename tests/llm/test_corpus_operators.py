@@ -205,6 +205,14 @@ def test_packed_pieces_give_back_every_document(documents, repeated, no_document
     assert packing.pack_documents(no_documents, "doc_id", "text", path).count() == 0
 
 
+def test_length_buckets_hold_one_length_each(spark):
+    pieces = spark.createDataFrame([(1, 4), (1, 2), (2, 4)], "doc_id bigint, length bigint")
+    path = tempfile.mkdtemp(prefix="pieces-") + "/buckets"
+    packing.write_length_buckets(pieces, path)
+    assert sorted(name for name in os.listdir(path) if "=" in name) == ["length=2", "length=4"]
+    assert spark.read.parquet(path + "/length=4").count() == 2
+
+
 def test_shards_have_near_equal_bytes(spark, repeated, no_documents):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "big").alias("source"), (F.col("id") * 7919 % 1000).alias("n_chars"), F.lit("old").alias("shard"))
     sizes = shards.shard_documents(docs, "doc_id", F.col("n_chars") + 1, ["source"], ["n_chars"], shards=7).groupBy("shard").agg(F.sum(F.col("n_chars") + 1)).collect()
