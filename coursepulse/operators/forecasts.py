@@ -1,4 +1,4 @@
-"""Forecasts built on the grade models: students without a grade, late problems, and which model to trust."""
+"""Forecasts: grades of students without one, success on late problems, dropping out, and which grade model to trust."""
 
 from __future__ import annotations
 
@@ -9,10 +9,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursepulse.operators.events import attach_single_row, distinct_pairs
+from coursepulse.operators.events import COMPILE_ERROR, RUN, attach_single_row, count_where, distinct_events, distinct_pairs, has_keys, is_type
 from coursepulse.operators.models import (
     EARLY_WARNING_FEATURES,
     LINEAR_FEATURES,
@@ -131,3 +131,70 @@ def grade_model_comparison(roster: DataFrame, outcomes: DataFrame, events: DataF
     error = F.col("predicted") - F.col("grade")
     errors = long.groupBy("model").agg(F.count(F.lit(1)).alias("rows"), F.avg(error * error).alias("mse"), F.avg(F.abs(error)).alias("mae"), F.var_pop("grade").alias("_var"), (F.min("grade") == F.max("grade")).alias("_same"))
     return errors.select("model", "rows", "mse", "mae", F.when(~F.col("_same"), 1 - F.col("mse") / F.col("_var")).alias("r2"))
+
+
+DROPOUT_FEATURES = ["events", "solved_share", "mean_attempts", "run_score", "error_share", "problems", "events_so_far", "solved_so_far", "assignments_missed", "assignment_odds"]
+
+
+def _assignment_records(events: DataFrame, outcomes: DataFrame, problems: DataFrame) -> DataFrame:
+    """Per student and assignment with an event: how it went, and the student's record up to then.
+
+    ``place`` numbers the assignments from 1. Nothing from later assignments is in a row but ``last_place``.
+    """
+    numbered = Window.orderBy("assignment_id")  # over the catalogue's assignments
+    places = materialise(problems.select("assignment_id").distinct().where("assignment_id is not null").withColumn("place", F.row_number().over(numbered)))
+    logged = distinct_events(events, ["assignment_id", "subject_id", "problem_id", "event_type", "score"], where=has_keys("subject_id", "assignment_id"))
+    runs = is_type(RUN)
+    per_problem = logged.groupBy("subject_id", "assignment_id", "problem_id").agg(
+        F.count(F.lit(1)).alias("events"), count_where(runs).alias("runs"), F.sum(F.when(runs, F.col("score"))).alias("score"), count_where(is_type(COMPILE_ERROR)).alias("errors")
+    )
+    work = per_problem.groupBy("subject_id", "assignment_id").agg(*[F.sum(c).alias(c) for c in ("events", "runs", "score", "errors")], F.count("problem_id").alias("problems"))
+    results = distinct_pairs(outcomes.select(*PAIR, "correct_eventually", "attempts")).groupBy("subject_id", "assignment_id").agg(
+        F.count(F.lit(1)).alias("pairs"), count_where(F.col("correct_eventually")).alias("solved"), F.sum("attempts").alias("attempts")
+    )
+    rows = work.join(results, ["subject_id", "assignment_id"], "full").join(places, "assignment_id")
+    student = Window.partitionBy("subject_id")  # at most one row per assignment
+    so_far = student.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    records = rows.select(
+        "subject_id", "assignment_id", "place", "events", "problems",
+        F.max(F.when(F.col("events") > 0, F.col("place"))).over(student).alias("last_place"),
+        F.try_divide("solved", "pairs").alias("solved_share"), F.try_divide("attempts", "pairs").alias("mean_attempts"),
+        F.try_divide("score", "runs").alias("run_score"), F.try_divide("errors", "events").alias("error_share"),
+        F.sum("events").over(so_far).alias("events_so_far"), F.try_divide(F.sum("solved").over(so_far), F.sum("pairs").over(so_far)).alias("solved_so_far"),
+        (F.col("place") - F.count("events").over(so_far)).alias("assignments_missed"),
+    )
+    return attach_single_row(records.where("events > 0"), places.agg(F.max("place").alias("places"))).where("place < places")
+
+
+def dropout_forecast(events: DataFrame, outcomes: DataFrame, problems: DataFrame, seed: int = SEED) -> DataFrame:
+    """Chance that held-out students do nothing more in the course after each assignment they worked on.
+
+    A fifth of the students is held out; the model learns from the others. A case knows the
+    student's work on its own and earlier assignments only. ``training_share`` is the share
+    of dropouts among the training cases, the plain guess to compare with. No rows if
+    fewer than two students have cases.
+    """
+    cases = materialise(_assignment_records(events, outcomes, problems).withColumn("dropped_out", F.col("place") == F.col("last_place")))
+    rows = materialise(cases.join(holdout_split(cases.select("subject_id").distinct(), ["subject_id"], 0.2, seed), "subject_id"))
+    train = rows.where(~F.col("is_test"))
+    if train.isEmpty():
+        return rows.sparkSession.createDataFrame([], "subject_id string, assignment_id bigint, dropped_out boolean, dropout_probability double, training_share double")
+    dropped = F.col("dropped_out").cast("double")
+    odds = F.log((F.sum(dropped) + 1) / (F.count(F.lit(1)) - F.sum(dropped) + 1))
+    rows = materialise(rows.join(train.groupBy("assignment_id").agg(odds.alias("assignment_odds")), "assignment_id", "left"))
+    train = rows.where(~F.col("is_test"))
+    assemble = VectorAssembler(inputCols=DROPOUT_FEATURES, outputCol="features")
+    learned = fit_layout(assemble.transform(impute_from(train, train, DROPOUT_FEATURES)).withColumn("label", dropped), ["subject_id", "assignment_id"]).persist()
+    model = LogisticRegression(regParam=0.01).fit(learned)
+    learned.unpersist()
+    scored = model.transform(assemble.transform(impute_from(train, rows.where("is_test"), DROPOUT_FEATURES)))
+    chances = scored.select("subject_id", "assignment_id", "dropped_out", vector_to_array("probability")[1].alias("dropout_probability"))
+    return attach_single_row(chances, train.agg(F.avg(dropped).alias("training_share")))
+
+
+def dropout_errors(forecast: DataFrame) -> DataFrame:
+    """Held-out cases, and the mean squared error of their chances beside that of the training share."""
+    actual = F.col("dropped_out").cast("double")
+    return forecast.agg(
+        F.count(F.lit(1)).alias("cases"), F.avg((F.col("dropout_probability") - actual) ** 2).alias("squared_error"), F.avg((F.col("training_share") - actual) ** 2).alias("training_share_error")
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from coursepulse.functions.sqltext import TIMED_EVENTS
 from coursepulse.functions.timeparse import seconds_between
 from coursepulse.operators.events import RUN, has_keys, timed_events
-from coursepulse.operators.sequence import BUCKET, with_order_runs
+from coursepulse.operators.sequence import BUCKET, with_order_runs, with_previous_row
 
 PAIR = ["subject_id", "assignment_id", "problem_id"]
 PROBLEM = ["assignment_id", "problem_id"]
@@ -65,12 +65,7 @@ FROM r WHERE solved > 0 WINDOW w AS (PARTITION BY assignment_id, problem_id ORDE
 def event_transitions(events: DataFrame) -> DataFrame:
     """How often one type of event follows another of the same student on the same problem, and how soon."""
     timed = timed_events(events, [*PAIR, "event_type"], where=has_keys(*PAIR)).withColumn("pair", F.struct(*PAIR))
-    runs = with_order_runs(timed, "pair", "event_time", "event_id")
-    here = F.struct("event_time", "event_id", "event_type")
-    ends = runs.groupBy("pair", BUCKET).agg(F.max(here).alias("_end"))
-    before = ends.select("pair", BUCKET, F.lag("_end").over(Window.partitionBy("pair").orderBy(BUCKET)).alias("_before"))
-    inside = Window.partitionBy("pair", BUCKET).orderBy("event_time", "event_id")
-    steps = runs.withColumn("_last", F.lag(here).over(inside)).join(before, ["pair", BUCKET]).withColumn("previous", F.coalesce("_last", "_before"))
+    steps = with_previous_row(timed, "pair", ["event_type"])
     steps = steps.where("previous is not null").withColumn("micros", F.timestamp_diff("MICROSECOND", "previous.event_time", "event_time"))
     types = [F.col("previous.event_type").alias("from_type"), F.col("event_type").alias("to_type")]
     by_student = steps.groupBy(*PROBLEM, *types, "subject_id").agg(F.count(F.lit(1)).alias("n"), F.sum("micros").alias("micros"))

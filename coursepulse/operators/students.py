@@ -204,15 +204,15 @@ FROM {TIMED_EVENTS} t WHERE subject_id IS NOT NULL GROUP BY subject_id
 """
 
 
-def student_problem_rollup(timed: DataFrame) -> DataFrame:
-    """Per (student, problem id): the mergeable counts, sums and time range of their events.
+def student_problem_rollup(timed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per (student, problem id) and further columns ``by``: the mergeable counts, sums and time range of their events.
 
     Expects distinct events with ``event_time`` (NULL when untimed). Every
     measure is a count, sum, min or max, so the rollup also works as a
     streaming aggregation and as a partial result to combine later.
     """
     is_compile = F.col("event_type") == COMPILE
-    return timed.groupBy("subject_id", "problem_id").agg(
+    return timed.groupBy("subject_id", *by, "problem_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("score").alias("score_sum"),
         F.count("score").alias("score_n"),
@@ -256,11 +256,12 @@ def student_event_rollup(events: DataFrame) -> DataFrame:
     return student_rollup_from_problems(student_problem_rollup(timed))
 
 
-def activity_from_rollup(rollup: DataFrame) -> DataFrame:
-    """The eight activity features from ``student_event_rollup``."""
+def activity_from_rollup(rollup: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The eight activity features from ``student_event_rollup``, with the columns ``by`` kept."""
     span = seconds_between("first_time", "last_time")
     return rollup.select(
         "subject_id",
+        *by,
         F.try_divide(F.col("score_sum"), F.col("score_n")).alias("avg_score"),
         F.col("compile_errors").alias("total_compile_errors"),
         F.col("unique_problems").alias("unique_problems_attempted"),

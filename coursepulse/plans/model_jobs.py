@@ -12,6 +12,7 @@ from coursepulse.operators import charts as C
 from coursepulse.operators import cohort as H
 from coursepulse.operators import forecasts as P
 from coursepulse.operators import models as M
+from coursepulse.operators.advice import practice_plan, student_report
 from coursepulse.operators.ratings import ability_and_difficulty
 from coursepulse.operators.report import grade_insight_report
 from coursepulse.operators.split import graded_students, holdout_split
@@ -150,3 +151,20 @@ def run_late_success_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_ability_and_difficulty(spark: SparkSession, folder: str) -> DataFrame:
     return ability_and_difficulty(_t(spark, folder, "outcomes"))
+
+
+def run_practice_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return practice_plan(_t(spark, folder, "outcomes"), _t(spark, folder, "problems"))
+
+
+def run_student_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report on every student, with grades predicted for those who have none."""
+    predicted = run_grade_ungraded_students(spark, folder)
+    return student_report(_t(spark, folder, "roster"), _t(spark, folder, "outcomes"), _t(spark, folder, "event_log"), _t(spark, folder, "problems"), predicted)
+
+
+def run_dropout_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Chances of held-out students. Report: errors, the forecast's beside that of the plain training share."""
+    forecast = M.materialise(P.dropout_forecast(_t(spark, folder, "event_log"), _t(spark, folder, "outcomes"), _t(spark, folder, "problems")))
+    _report(spark, folder, "dropout_forecast", errors=P.dropout_errors(forecast))
+    return forecast.drop("training_share")

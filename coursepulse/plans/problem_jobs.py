@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.operators import pacing as A
 from coursepulse.operators import problems as P
+from coursepulse.operators.repairs import breaking_lines
 from coursepulse.operators.similarity import similar_solutions
 from coursepulse.sources.dataset import load_table
 
@@ -72,3 +73,7 @@ def run_event_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_similar_solutions(spark: SparkSession, folder: str) -> DataFrame:
     return similar_solutions(load_table(spark, folder, "event_log"), load_table(spark, folder, "code_states"))
+
+
+def run_breaking_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return breaking_lines(load_table(spark, folder, "event_log"), load_table(spark, folder, "code_states"))

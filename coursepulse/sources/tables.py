@@ -44,18 +44,22 @@ def write_table_version(df: DataFrame, table_root: str, partition_by: list[str]
 def latest_version_path(spark: SparkSession, table_root: str) -> str | None:
     """Folder of the newest version of a table, or None if nothing was written."""
     root = table_root.rstrip("/")
-    try:
-        versions = spark.read.text(f"{root}/_versions")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    newest = versions.agg(F.max("value").alias("v")).first()
+    newest = _listed_versions(spark, root).agg(F.max("value").alias("v")).first()
     if newest is None or newest["v"] is None:
         return None
     return f"{root}/version={newest['v']}"
 
 
+def all_version_paths(spark: SparkSession, table_root: str) -> list[str]:
+    """Folders of all versions, oldest first, for tables whose versions add to one another."""
+    root = table_root.rstrip("/")
+    return [f"{root}/version={r['value']}" for r in _listed_versions(spark, root).distinct().orderBy("value").collect()]
+
+
+def _listed_versions(spark: SparkSession, root: str) -> DataFrame:
+    return read_if_written(spark, f"{root}/_versions", StructType().add("value", "string"), "text")
+
+
 def read_if_written(spark: SparkSession, path: str, schema: StructType, form: str = "parquet") -> DataFrame:
     """The files at ``path``, or no rows if nothing was written there. Other read errors are raised."""
     try:

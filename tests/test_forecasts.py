@@ -86,3 +86,41 @@ def test_insight_report_is_consistent(tables):
     assert metric["mse"] == pytest.approx(sum(errors) / len(errors))
     assert sum(r["y"] for r in own("importance")) == pytest.approx(1) and len(own("importance")) == 12
     assert len(own("correlation")) == 169 and own("early_attempts") and own("errors_by_band")
+
+
+def test_dropout_forecast_ignores_later_work_of_held_out_students(spark, tables, odd_dir):
+    _, outcomes, events = tables
+    problems = load_table(spark, odd_dir, "problems")
+    find = lambda events, outcomes: {tuple(r)[:2]: r["dropout_probability"] for r in forecasts.dropout_forecast(events, outcomes, problems).collect()}
+    chances = find(events, outcomes)
+    assignments = [r[0] for r in problems.select("assignment_id").distinct().orderBy("assignment_id").collect()]
+    worked = {tuple(r) for r in events.where("subject_id is not null").select("subject_id", "assignment_id").distinct().collect()}
+    students = {s for s, a in worked if a in assignments[:-1]}
+    held_out = {s for s, _ in chances}
+    assert len(held_out) == -(-len(students) // 5) and all(0 <= p <= 1 for p in chances.values())
+    assert chances.keys() == {(s, a) for s, a in worked if s in held_out and a in assignments[:-1]}
+    theirs = F.coalesce(F.col("subject_id").isin(*held_out), F.lit(False)) & F.coalesce(F.col("assignment_id") > assignments[1], F.lit(False))
+    again = find(events.where(~theirs), outcomes.where(~theirs))
+    early = {case for case in chances if case[1] <= assignments[1]}
+    assert early and again.keys() == early and max(abs(again[c] - chances[c]) for c in early) < 1e-9
+    assert find(events.limit(0), outcomes) == {}
+
+
+def test_dropout_forecast_beats_the_plain_share(spark):
+    """Made-up course in which students who solve little stop early."""
+    events, outcomes = [], []
+    for s in range(150):
+        weak = s % 3 == 0
+        for a in range(1, 3 + s % 2 if weak else 6):
+            events.append((len(events), f"s{s}", a, a * 10, "Run.Program", 0.2 if weak else 0.9))
+            outcomes.append((f"s{s}", a, a * 10, not weak, 5 if weak else 1))
+    log = spark.createDataFrame(events, "event_id bigint, subject_id string, assignment_id bigint, problem_id bigint, event_type string, score double")
+    results = spark.createDataFrame(outcomes, "subject_id string, assignment_id bigint, problem_id bigint, correct_eventually boolean, attempts bigint")
+    problems = spark.createDataFrame([(a, a * 10) for a in range(1, 6)], "assignment_id bigint, problem_id bigint")
+    forecast = forecasts.dropout_forecast(log, results, problems)
+    errors = forecasts.dropout_errors(forecast).first()
+    last = {}
+    for _, s, a, *_ in events:
+        last[s] = a
+    assert all(r["dropped_out"] == (last[r["subject_id"]] == r["assignment_id"]) for r in forecast.collect())
+    assert errors["cases"] > 80 and errors["squared_error"] < 0.6 * errors["training_share_error"]
