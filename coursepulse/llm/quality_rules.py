@@ -130,3 +130,9 @@ def apply_rules(docs: DataFrame, text_col: str, rules: tuple[Rule, ...] = RULES)
     """
     ordered = order_rules(docs, text_col, rules)
     return docs.withColumn("rejected_by", first_rejection(ordered, text_figures(F.col(text_col))))
+
+
+def accepted(docs: DataFrame, text_col: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs`` whose text no rule rejects, with all their columns, whatever these are called."""
+    ordered = order_rules(docs, text_col, rules)
+    return docs.where(first_rejection(ordered, text_figures(F.col(text_col))).isNull())
