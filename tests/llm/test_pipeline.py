@@ -9,6 +9,12 @@ import pytest
 import corpus_pipeline
 
 
+def test_rules_keep_a_column_named_like_their_verdict(spark, documents):
+    docs = documents.withColumnRenamed("kept", "rejected_by")
+    after = corpus_pipeline.pass_quality_rules(spark, docs, "")
+    assert after.columns == docs.columns and after.count() > 0 and after.where("rejected_by <> 'x'").isEmpty() and after.where("rejected_by is null").isEmpty()
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_stages(spark, documents, no_documents):
     docs = documents.drop("kept", "stop")
