@@ -57,14 +57,19 @@ GROUP BY assignment_id, problem_id
 """
 
 
+def student_compile_counts(events: DataFrame) -> DataFrame:
+    """Per problem and student: all events ``n`` and failed compiles ``failed``."""
+    logged = distinct_events(events, [*PAIR, "compile_result"], where=has_keys(*PAIR))
+    return logged.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"), count_where(F.col("compile_result") == FAILED).alias("failed"))
+
+
 def problem_compile_burden(events: DataFrame) -> DataFrame:
     """Per problem: mean failed compiles over all students with an event on it, and the share who had any.
 
     Students without failed compiles count as 0, so an easy problem is not judged by
     its few failing students alone.
     """
-    worked = distinct_events(events, [*PAIR, "compile_result"], where=has_keys(*PAIR))
-    per_student = worked.groupBy(*PAIR).agg(count_where(F.col("compile_result") == FAILED).alias("failed"))
+    per_student = student_compile_counts(events)
     students, failing = F.count(F.lit(1)), count_where(F.col("failed") > 0)
     return per_student.groupBy(*PROBLEM).agg(
         students.alias("students"),
@@ -212,17 +217,15 @@ GROUP BY assignment_id, problem_id
 
 
 def problem_struggle(events: DataFrame) -> DataFrame:
-    """Chart table: mean events per student, mean failed compiles per failing student, stacked.
+    """Chart table: mean events per student, mean failed compiles per failing student, stacked."""
+    return struggle_from_counts(student_compile_counts(events))
 
-    One pass over the log: per (problem, student) count events and failed
-    compiles; per problem average the event counts, and average the failed
-    counts over students with at least one (0 when nobody failed).
+
+def struggle_from_counts(per_student: DataFrame) -> DataFrame:
+    """The struggle chart table from ``student_compile_counts``.
+
+    Failed compiles are averaged over the students with at least one (0 when nobody failed).
     """
-    logged = distinct_events(events, [*PAIR, "compile_result"], where=has_keys(*PAIR))
-    per_student = logged.groupBy(*PAIR).agg(
-        F.count(F.lit(1)).alias("n"),
-        count_where(F.col("compile_result") == FAILED).alias("failed"),
-    )
     per_problem = per_student.groupBy(*PROBLEM).agg(
         F.avg("n").alias("mean_events"),
         F.coalesce(F.avg(F.when(F.col("failed") > 0, F.col("failed"))), F.lit(0.0)).alias("mean_failed_compiles"),
@@ -253,8 +256,13 @@ FROM ms LEFT JOIN me USING (assignment_id, problem_id)
 
 def problem_difficulty_report(outcomes: DataFrame, events: DataFrame) -> DataFrame:
     """Per problem in either source: mean attempts per student and mean failed compiles."""
+    return difficulty_from_failures(outcomes, problem_failed_compiles(events))
+
+
+def difficulty_from_failures(outcomes: DataFrame, failures: DataFrame) -> DataFrame:
+    """The difficulty report from outcomes and each problem's ``mean_failed_compiles``."""
     attempts = problem_attempts(outcomes.where(has_keys(*PROBLEM))).select(*PROBLEM, "mean_attempts")
-    failed = problem_failed_compiles(events).select(*PROBLEM, "mean_failed_compiles")
+    failed = failures.select(*PROBLEM, "mean_failed_compiles")
     return attempts.join(failed, PROBLEM, "full_outer").select(*PROBLEM, "mean_attempts", "mean_failed_compiles")
 
 

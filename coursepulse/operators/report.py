@@ -3,8 +3,8 @@
 Every figure of the report is one row: section, its keys (problem or hour,
 NULL where they do not apply), metric name and value. Sections: student counts,
 problem difficulty (mean attempts and failed compiles), problem struggle, runs
-by New York hour and the score spread by hour. All sections are planned
-together, so Spark can share scans and shuffles of the event log among them.
+by New York hour and the score spread by hour. The event log is read and rid of
+redelivered events once; all sections work on the few columns stored then.
 """
 
 from __future__ import annotations
@@ -14,9 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.operators.charts import correlation_matrix, errors_box_by_band, runs_by_hour, score_box_by_hour
-from coursepulse.operators.models import FittedGradeModel, feature_importances, held_out_predictions, regression_metrics
-from coursepulse.operators.problems import problem_difficulty_report, problem_struggle
+from coursepulse.functions.boxstats import box_stats
+from coursepulse.functions.timeparse import local_hour
+from coursepulse.operators.charts import correlation_matrix, errors_box_by_band
+from coursepulse.operators.events import FAILED, RUN, count_where, has_keys, timed_events
+from coursepulse.operators.models import FittedGradeModel, feature_importances, held_out_predictions, materialise, regression_metrics
+from coursepulse.operators.problems import PAIR, PROBLEM, difficulty_from_failures, struggle_from_counts
 from coursepulse.operators.students import early_attempts_vs_grade, student_counts
 
 KEYS = ["assignment_id", "problem_id", "hour"]
@@ -33,16 +36,18 @@ def _long(df: DataFrame, section: str, metrics: list[str]) -> DataFrame:
 
 def course_activity_report(events: DataFrame, roster: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per reported figure: section, assignment_id, problem_id, hour, metric, value."""
+    timed = timed_events(events, [*PAIR, "event_type", "compile_result", "score"], keep_untimed=True)
+    is_run = F.col("event_type") == RUN
+    logged = materialise(timed.select(*PAIR, (F.col("compile_result") == FAILED).alias("failed"), F.when(is_run, local_hour("event_time")).alias("hour"), "score"))
+    counts = logged.where(has_keys(*PAIR)).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"), count_where(F.col("failed")).alias("failed"))
+    failures = counts.where("failed > 0").groupBy(*PROBLEM).agg(F.avg("failed").alias("mean_failed_compiles"))
+    runs = logged.where("hour is not null")
     parts = [
-        _long(student_counts(events, roster), "student_counts", ["students_in_log", "students_in_roster"]),
-        _long(problem_difficulty_report(outcomes, events), "problem_difficulty", ["mean_attempts", "mean_failed_compiles"]),
-        _long(problem_struggle(events), "problem_struggle", ["mean_events", "mean_failed_compiles", "stacked_total"]),
-        _long(runs_by_hour(events), "runs_by_hour", ["runs"]),
-        _long(
-            score_box_by_hour(events),
-            "score_box_by_hour",
-            ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"],
-        ),
+        _long(student_counts(logged, roster), "student_counts", ["students_in_log", "students_in_roster"]),
+        _long(difficulty_from_failures(outcomes, failures), "problem_difficulty", ["mean_attempts", "mean_failed_compiles"]),
+        _long(struggle_from_counts(counts), "problem_struggle", ["mean_events", "mean_failed_compiles", "stacked_total"]),
+        _long(runs.groupBy("hour").agg(F.count(F.lit(1)).alias("runs")), "runs_by_hour", ["runs"]),
+        _long(box_stats(runs, ["hour"], "score"), "score_box_by_hour", ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"]),
     ]
     return reduce(DataFrame.unionByName, parts)
 

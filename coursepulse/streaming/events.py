@@ -99,6 +99,10 @@ def ingest_events(
         .dropDuplicates(["event_id"])
         .withColumn("subject_bucket", student_bucket())
     )
+    # Tasks that write many buckets each would leave many small files, so each bucket goes to a few tasks only.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.pmod(F.xxhash64("event_id"), F.lit(max(1, tasks // STUDENT_BUCKETS)))
+    clean = clean.repartition(tasks, "subject_bucket", spread)
     query = (
         clean.writeStream.format("parquet")
         .partitionBy("subject_bucket")

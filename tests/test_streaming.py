@@ -35,6 +35,13 @@ def test_ingest_equals_distinct_events(spark, odd_dir):
     )
 
 
+def test_ingest_writes_one_file_per_bucket_and_batch(spark, odd_dir, tmp_path):
+    E.ingest_events(spark, odd_dir, str(tmp_path / "clean"), str(tmp_path / "progress"), "event_log.parquet")
+    files = list((tmp_path / "clean").glob("*/*.parquet"))
+    buckets = {file.parent for file in files}
+    assert 1 < len(files) == len(buckets) <= E.STUDENT_BUCKETS
+
+
 @pytest.mark.parametrize(
     "job,sql",
     [
@@ -95,11 +102,11 @@ def test_restart_resumes_without_loss_or_repeats(spark, odd_dir):
     work = os.path.join(base, "work")
     for step, name in enumerate(names):
         os.link(os.path.join(staging, name), os.path.join(landing, name))
-        E.ingest_events(spark, landing, clean, checkpoint, max_files_per_trigger=1)
+        E.clean_event_stream(spark, landing, clean, checkpoint, max_files_per_trigger=1)
         hours = E.run_stream_aggregate(spark, "runs_by_hour", clean, work)
         if step == 1:
             # A second pass with nothing new changes nothing.
-            E.ingest_events(spark, landing, clean, checkpoint)
+            E.clean_event_stream(spark, landing, clean, checkpoint)
             again = E.run_stream_aggregate(spark, "runs_by_hour", clean, work)
             assert _rows(again) == _rows(hours)
     table = spark.read.parquet(clean)
@@ -132,7 +139,7 @@ def test_late_event_bridges_sessions(spark):
         (2, "s", 1, 1, "c2", "Run.Program", 1.0, "2026-02-03T10:50:00", "0", None),
     ]
     _write_events(os.path.join(landing, "part-000.parquet"), first)
-    E.ingest_events(spark, landing, clean, os.path.join(work, "ingest"))
+    E.clean_event_stream(spark, landing, clean, os.path.join(work, "ingest"))
     E.refresh_sessions(spark, clean, sessions, os.path.join(work, "sessions"))
     assert E.current_sessions(spark, sessions).count() == 2
     late = [
@@ -140,7 +147,7 @@ def test_late_event_bridges_sessions(spark):
         (1, "s", 1, 1, "c1", "Run.Program", 0.5, "2026-02-03T10:00:00", "0", None),
     ]
     _write_events(os.path.join(landing, "part-001.parquet"), late)
-    E.ingest_events(spark, landing, clean, os.path.join(work, "ingest"))
+    E.clean_event_stream(spark, landing, clean, os.path.join(work, "ingest"))
     E.refresh_sessions(spark, clean, sessions, os.path.join(work, "sessions"))
     rows = E.current_sessions(spark, sessions).collect()
     assert [(r["events"], r["runs"], r["duration_seconds"]) for r in rows] == [(3, 2, 3000.0)]
@@ -155,7 +162,7 @@ def test_late_success_splits_a_streak(spark):
         # Made-up compiles of one student on one problem.
         rows = [(i, "s", 1, 1, f"c{i}", "Compile", None, f"2026-02-{time}", "0", result) for i, time, result in compiles]
         _write_events(os.path.join(landing, f"part-{part}.parquet"), rows)
-        E.ingest_events(spark, landing, clean, os.path.join(work, "ingest"))
+        E.clean_event_stream(spark, landing, clean, os.path.join(work, "ingest"))
         return [tuple(r)[3:-1] + (str(r["stuck_since"]),) for r in E.run_stream_aggregate(spark, "stuck_students", clean, work).collect()]
 
     failures = [(1, "03T23:50:00", "Error"), (2, "03T23:58:00", "Error"), (4, "04T00:10:00", "Error"), (6, "05T09:00:00", "Error")]

@@ -73,6 +73,18 @@ def test_activity_report_sections_match_their_queries(spark, small_dir):
     counts = student_jobs.run_student_counts(spark, small_dir).first()
     got = {r["metric"]: r["value"] for r in report.where("section = 'student_counts'").collect()}
     assert got == {"students_in_log": counts[0], "students_in_roster": counts[1]}
+    queries = {
+        "problem_difficulty": problem_jobs.run_problem_difficulty_report, "problem_struggle": problem_jobs.run_problem_struggle,
+        "runs_by_hour": student_jobs.run_runs_by_hour, "score_box_by_hour": student_jobs.run_score_box_by_hour,
+    }
+    figures = {}
+    for r in report.collect():
+        figures.setdefault(r["section"], {})[r["assignment_id"], r["problem_id"], r["hour"], r["metric"]] = r["value"]
+    for section, query in queries.items():
+        rows = [r.asDict() for r in query(spark, small_dir).collect()]
+        for (assignment, problem, hour, metric), value in figures[section].items():
+            own = [r for r in rows if (r.get("assignment_id"), r.get("problem_id"), r.get("hour")) == (assignment, problem, hour)]
+            assert len(own) == 1 and own[0][metric] == pytest.approx(value), (section, metric)
 
 
 @pytest.mark.parametrize(
