@@ -86,16 +86,21 @@ def recover(counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Empty subtracted tables: whether each was emptied, and row, digest and sign of what they held.
 
     The sign is 1 for digests of the first version only and -1 for those of the second.
+
+    Now and then a mix of digests looks like a single one. Each cell is therefore emptied
+    at most once, and a table that gave a digest twice does not count as emptied.
     """
     counts, sums, cells = counts.copy(), sums.copy(), counts.shape[1]
+    unused = np.ones(counts.size, bool)
     found = []
     while True:
-        at = np.flatnonzero(np.abs(counts.reshape(-1)) == 1)
+        at = np.flatnonzero((np.abs(counts.reshape(-1)) == 1) & unused)
         digest = sums.reshape(-1)[at] * counts.reshape(-1)[at].astype(np.uint64)
         alone = _signed(digest) == digest
         at, digest = at[alone], digest[alone]
         if not len(at):
             break
+        unused[at] = False
         row, sign = at // cells, counts.reshape(-1)[at]
         order = np.lexsort((digest, row))
         row, digest, sign = row[order], digest[order], sign[order]
@@ -103,7 +108,11 @@ def recover(counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarra
         found.append((row[once], digest[once], sign[once]))
         _add(counts, sums, row[once], digest[once], -sign[once])
     emptied = ~(counts.any(axis=1) | sums.any(axis=1))
-    return emptied, *_joined(found)
+    row, digest, sign = _joined(found)
+    order = np.lexsort((digest, row))
+    twice = (np.diff(row[order]) == 0) & (np.diff(digest[order]) == 0)
+    emptied[row[order][1:][twice]] = False
+    return emptied, row, digest, sign
 
 
 def _joined(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

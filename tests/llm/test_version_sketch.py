@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import collections
+import signal
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from coursepulse.llm import version_sketch
@@ -36,3 +39,26 @@ def test_odd_tables(repeated, no_documents):
     assert version_sketch.compare_versions(no_documents, "doc_id", "text", ["source"]).count() == 0
     rows = version_sketch.compare_versions(repeated, "doc_id", "text", ["source"]).collect()
     assert sorted(r["source_likeness"] for r in rows) == [0, 0, 0, 0, 1]  # the last has neither text
+
+
+@pytest.mark.parametrize("among_own_cells", [False, True])
+def test_mix_that_looks_like_one_digest(among_own_cells):
+    """Made-up tables: one cell seems to hold a single digest, but the digest is not in its other cells."""
+    digest = version_sketch._signed(np.array([123456789 << 24], np.uint64))
+    own = np.zeros((1, version_sketch.CELLS), np.int64)
+    version_sketch._add(own, own.astype(np.uint64), np.array([0]), digest, np.array([1]))
+    counts, sums = np.zeros_like(own), np.zeros(own.shape, np.uint64)
+    at = np.flatnonzero((own[0] != 0) == among_own_cells)[0]
+    counts[0, at], sums[0, at] = 1, digest[0]
+
+    def too_long(*_):
+        raise TimeoutError("the table is emptied without end")
+
+    before = signal.signal(signal.SIGALRM, too_long)
+    signal.alarm(20)
+    try:
+        emptied, *_ = version_sketch.recover(counts, sums)
+    finally:
+        signal.alarm(0)
+        signal.signal(signal.SIGALRM, before)
+    assert emptied.tolist() == [False]
