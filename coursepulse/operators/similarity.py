@@ -1,9 +1,9 @@
 """Pairs of students whose accepted solutions to the same problem are nearly the same code.
 
-Two solutions are compared as sets of lines. Sets that share most of their lines also
-share one of their rarer ones, so only solutions with such a line in common are compared.
-A problem that everybody solved is spread over as many tasks as it has rare lines, and
-students who handed in the same lines are compared once, as one solution.
+Two solutions are compared as sets of lines. With the lines dealt into groups, sets that
+share most of their lines have whole groups in common, so only solutions with such groups
+are compared. A problem that everybody solved is spread over as many tasks as it has groups
+of lines, and students who handed in the same lines are compared once, as one solution.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from coursepulse.operators.models import materialise
 PROBLEM = ["assignment_id", "problem_id"]
 #: Least share of common lines, as a fraction of whole numbers so that comparing it is exact.
 ALIKE = (4, 5)
+#: Sets that may differ in more lines than this share single groups of lines, others pairs of groups.
+MOST_IN_PAIRS = 8
 #: Students of one solution that a task pairs with others.
 STUDENTS_PER_TASK = 500
 
@@ -35,31 +37,45 @@ def accepted_solutions(events: DataFrame, code_states: DataFrame) -> DataFrame:
     return named.select("subject_id", *PROBLEM, "solution", "lines")
 
 
+def signatures(sets: DataFrame) -> DataFrame:
+    """(signature, solution, size, parity): two sets of a problem that are alike share a signature.
+
+    Two sets of n and m lines are alike if at most (n + m) / 9 lines are in one of them only.
+    With their lines dealt into more groups than that, some group is the same in both. For
+    short sets two groups more are made, and a signature covers two groups. One set takes part
+    for each number of differences that a set like it may bring. Of longer sets these numbers
+    are rounded up, so that few remain.
+    """
+    part, whole = ALIKE
+    most = F.sequence(F.floor(F.col("size") * (whole - part) / whole), F.floor(F.col("size") * (whole - part) / part))
+    step = lambda number: F.pow(F.lit(2), F.greatest(F.floor(F.log2(number)) - 2, F.lit(0)))
+    rounded = F.array_distinct(F.transform(F.filter(most, lambda number: number > 0), lambda number: (F.ceil(number / step(number)) * step(number)).cast("int")))
+    # Each line turns one of 64 bits over, so that at least as many lines differ as bits.
+    turned = F.aggregate("lines", F.lit(0).cast("bigint"), lambda bits, line: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(line, 58).cast("int"))))
+    sized = sets.select(*PROBLEM, "solution", "lines", F.size("lines").alias("size")).select("*", turned.alias("parity"), F.explode(rounded).alias("differing"))
+    in_pairs = F.col("differing") <= MOST_IN_PAIRS
+    numbers = F.sequence(F.lit(0), F.col("differing") + in_pairs.cast("int"))
+    groups = F.transform(numbers, lambda number: F.xxhash64(F.filter("lines", lambda line: F.pmod(line, F.size(numbers)) == number)))
+    grouped = sized.select(*PROBLEM, "solution", "size", "parity", "differing", groups.alias("groups"))
+    sign = lambda *of: F.xxhash64(*PROBLEM, "differing", *of, *[F.get("groups", number) for number in of])
+    by_two = F.flatten(F.transform(numbers, lambda one: F.transform(F.filter(numbers, lambda other: other > one), lambda other: sign(one, other))))
+    signed = F.when(in_pairs, by_two).otherwise(F.transform(numbers, lambda number: sign(number)))
+    return grouped.select(F.explode(signed).alias("signature"), "solution", "size", "parity")
+
+
 def similar_sets(sets: DataFrame) -> DataFrame:
     """(one, other, similarity) for every two different line sets of a problem that are alike.
 
-    ``sets`` holds each problem's line sets once and should be a stored table. A set of n
-    lines needs 4n/5 of them in common with the other, so even the rarest fifth and one
-    more can't all be missing there.
+    ``sets`` holds each problem's line sets once and should be a stored table.
     """
     part, whole = ALIKE
-    lines = sets.select(*PROBLEM, "solution", F.explode("lines").alias("line"))
-    counted = lines.groupBy(*PROBLEM, "line").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
-    # A line that no other set has can't be shared, but it counts among the rare ones.
-    ranked = lines.join(counted, [*PROBLEM, "line"], "left").groupBy(*PROBLEM, "solution").agg(
-        F.array_sort(F.collect_list(F.struct(F.coalesce("uses", F.lit(1)).alias("uses"), "line"))).alias("ranked")
-    )
-    needed = F.ceil(F.size("ranked") * part / whole).cast("int")
-    rare = F.transform(F.slice("ranked", F.lit(1), F.size("ranked") - needed + 1), lambda entry: entry["line"])
-    size = F.size("ranked").alias("size")
-    rows = ranked.select(*PROBLEM, "solution", size, rare.alias("rare"))
-    spread = materialise(rows.select("*", F.explode("rare").alias("line")).join(counted, [*PROBLEM, "line"], "left_semi"))
-    one, other = spread.alias("one"), spread.alias("other")
-    same_line = [F.col(f"one.{c}") == F.col(f"other.{c}") for c in (*PROBLEM, "line")]
-    first_shared = F.get(F.array_intersect("one.rare", "other.rare"), F.lit(0)) == F.col("one.line")
+    signed = materialise(signatures(sets))
+    one, other = signed.alias("one"), signed.alias("other")
+    sizes = F.col("one.size") + F.col("other.size")
+    few_differ = (whole + part) * F.bit_count(F.col("one.parity").bitwiseXOR(F.col("other.parity"))) <= (whole - part) * sizes
     near_size = part * F.greatest("one.size", "other.size") <= whole * F.least("one.size", "other.size")
-    found = one.join(other, same_line).where((F.col("one.solution") < F.col("other.solution")) & near_size & first_shared)
-    pairs = found.select(F.col("one.solution").alias("one"), F.col("other.solution").alias("other"))
+    found = one.join(other, F.col("one.signature") == F.col("other.signature")).where((F.col("one.solution") < F.col("other.solution")) & near_size & few_differ)
+    pairs = found.select(F.col("one.solution").alias("one"), F.col("other.solution").alias("other")).distinct()
     own = sets.select(F.col("solution").alias("one"), F.col("lines").alias("own_lines"))
     others = sets.select(F.col("solution").alias("other"), F.col("lines").alias("other_lines"))
     both = F.size(F.array_intersect("own_lines", "other_lines"))

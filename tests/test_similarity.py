@@ -48,3 +48,21 @@ def test_equals_all_pairs_on_made_up_code(spark, monkeypatch):
             if problem == other_problem and a < b and best >= 0.8:
                 expected[problem, a, b] = best
     assert {(r["problem_id"], r["student_a"], r["student_b"]): r["similarity"] for r in found.collect()} == expected and len(expected) > 100
+
+
+@pytest.mark.parametrize("size", [5, 9, 11, 18, 40, 47, 150])
+def test_sets_at_the_limit_share_a_signature(spark, size):
+    """Made-up line sets that differ from the first in as many lines as similar sets may, and sets that share one rare line."""
+    rng = random.Random(size)
+    draw = lambda count: [rng.getrandbits(64) - 2**63 for _ in range(count)]
+    first = draw(size)
+    most = size // 9 if size >= 9 else 0
+    near = [sorted(rng.sample(first, size - most) + draw(most)) for _ in range(30)] + [sorted(first + draw(size // 4)), sorted(first[size // 5 :])]
+    rare = [sorted(first[:1] + draw(size - 1)) for _ in range(300)]
+    rows = [(1, 1, number, lines) for number, lines in enumerate([sorted(first), *near, *rare])]
+    signed = similarity.signatures(spark.createDataFrame(rows, "assignment_id bigint, problem_id bigint, solution bigint, lines array<bigint>")).collect()
+    own = {r["signature"] for r in signed if r["solution"] == 0}
+    sharing = {r["solution"] for r in signed if r["signature"] in own} - {0}
+    alike = {number for _, _, number, lines in rows[1:] if 5 * len({*lines} & {*first}) >= 4 * len({*lines} | {*first}) and {*lines} != {*first}}
+    assert alike and alike <= sharing
+    assert len(sharing - alike) < 60
