@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from coursepulse.sources import csv_export
 from coursepulse.sources.csv_export import csv_roundtrip, export_csv_dataset, multiset_difference, read_csv_dataset
 from coursepulse.sources.dataset import bind_schema
 from coursepulse.sources.schemas import SCHEMAS
@@ -89,6 +90,16 @@ def test_export_uses_course_headers_and_phase_folders(spark):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in outcomes.collect())
 
 
+def test_part_files_stay_small(spark, monkeypatch):
+    """Code spans lines, so each file of it is read by one task, however many rows a task wrote."""
+    monkeypatch.setattr(csv_export, "ROWS_PER_FILE", 10)
+    codes = spark.range(95).coalesce(1).selectExpr("concat('c', id) as code_state_id", "concat('int x;\n\"', id, '\"') as code")
+    folder = _new_folder()
+    report = _report(csv_roundtrip(spark, {"code_states": codes}, folder))
+    assert report["code_states"]["identical"] and report["code_states"]["csv_rows"] == 95
+    assert len([f for f in os.listdir(os.path.join(folder, "code_states")) if f.endswith(".csv")]) == 10
+
+
 def test_comparison_sees_changes_and_null_positions(spark):
     left = spark.createDataFrame([("a", None), ("b", "c"), ("b", "c")], "x string, y string")
     swapped = spark.createDataFrame([(None, "a"), ("b", "c"), ("b", "c")], "x string, y string")
