@@ -27,8 +27,8 @@ def reasons_array(rules: list[tuple[str, Column]]) -> Column:
 
 
 def dedupe_event_log(events: DataFrame) -> DataFrame:
-    """One row per event_id with all its columns; copies are identical rows, so ``distinct()`` serves."""
-    return events.distinct()
+    """One row per event_id with all its columns."""
+    return distinct_events(events)
 
 
 DEDUPE_EVENT_LOG_SQL = f"SELECT {', '.join(EVENT_COLUMNS)} FROM {DISTINCT_EVENTS} e"

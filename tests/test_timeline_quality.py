@@ -118,3 +118,14 @@ def test_property_check_turns_false(spark):
     rows[1] = ("EventOrderScopeColumns", "ProblemID;SubjectID;AssignmentID")
     meta = spark.createDataFrame(rows, "property string, value string")
     assert {r["ordering_ok"] for r in K.dataset_properties(meta).collect()} == {True}
+
+
+def test_whole_events_meet_before_copies_are_dropped(spark):
+    """No task looks for copies in its part of the files, where it would hold all of it."""
+    from coursepulse.operators.quality import dedupe_event_log
+
+    events = spark.createDataFrame([(1, "a"), (2, None), (1, "a"), (2, None), (3, "a")], "event_id bigint, event_type string")
+    clean = dedupe_event_log(events)
+    before_shuffle = clean._jdf.queryExecution().executedPlan().toString().split("Exchange ")[-1]
+    assert "Aggregate" not in before_shuffle
+    assert sorted(map(tuple, clean.collect())) == [(1, "a"), (2, None), (3, "a")]
