@@ -27,18 +27,23 @@ def breaking_lines(events: DataFrame, code_states: DataFrame) -> DataFrame:
     """
     usable = F.col("compile_result").isin(FAILED, SUCCESS) & has_keys("subject_id", *PROBLEM)
     timed = timed_events(events, ["subject_id", *PROBLEM, "compile_result", "code_state_id"], where=usable)
-    compiles = materialise(with_previous_row(timed.withColumn("pair", F.struct("subject_id", *PROBLEM)), "pair", ["compile_result", "code_state_id"]))
-    lines = code_states.where(F.col("code").isNotNull()).select("code_state_id", code_lines(F.col("code")).alias("lines"))
-    succeeded = compiles.where(F.col("compile_result") == SUCCESS)
+    by_pair = timed.select("event_id", "event_time", F.struct("subject_id", *PROBLEM).alias("pair"), "compile_result", "code_state_id")
+    compiles = with_previous_row(by_pair, "pair", ["compile_result", "code_state_id"])
+    repaired = F.col("previous.compile_result") == FAILED
+    succeeded = materialise(compiles.where(F.col("compile_result") == SUCCESS).select("pair.*", "code_state_id", repaired.alias("repaired"), F.when(repaired, F.col("previous.code_state_id")).alias("failed")))
+    # The texts are sent to their ids once, and all three joins below take them from there.
+    texts = code_states.where(F.col("code").isNotNull() & F.col("code_state_id").isNotNull()).select("code_state_id", "code").repartition("code_state_id")
+    lines = texts.select("code_state_id", code_lines(F.col("code")).alias("lines"))
 
-    repairs = succeeded.where(F.col("previous.compile_result") == FAILED).select("subject_id", *PROBLEM, F.col("previous.code_state_id").alias("failed"), "code_state_id")
+    repairs = succeeded.where("repaired").select("subject_id", *PROBLEM, "failed", "code_state_id")
     failed = lines.select(F.col("code_state_id").alias("failed"), F.col("lines").alias("failed_lines"))
     removed = repairs.join(lines, "code_state_id").join(failed, "failed").select("subject_id", *PROBLEM, F.explode(F.array_except("failed_lines", "lines")).alias("line"))
     by_student = removed.groupBy(*PROBLEM, "line", "subject_id").agg(F.count(F.lit(1)).alias("n"))
     counted = by_student.groupBy(*PROBLEM, "line").agg(F.sum("n").alias("repairs"), F.count(F.lit(1)).alias("students"))
 
     programs = succeeded.select(*PROBLEM, "code_state_id").distinct().join(lines, "code_state_id")
-    compiled = programs.select(*PROBLEM, F.explode("lines").alias("line")).groupBy(*PROBLEM, "line").agg(F.count(F.lit(1)).alias("compiled"))
+    # Spark would look for programs without lines before it sends the texts, and so send them again.
+    compiled = programs.select(*PROBLEM, F.explode_outer("lines").alias("line")).where("line is not null").groupBy(*PROBLEM, "line").agg(F.count(F.lit(1)).alias("compiled"))
     return counted.join(compiled, [*PROBLEM, "line"], "left").select(*PROBLEM, "line", "repairs", "students", F.coalesce("compiled", F.lit(0)).cast("bigint").alias("compiled"))
 
 

@@ -70,3 +70,14 @@ def test_only_direct_repairs_count_and_layout_does_not(spark):
     events = spark.createDataFrame(rows + rows[:4], EVENTS)
     found = repairs.breaking_lines(events, spark.createDataFrame(list(codes.items()), "code_state_id string, code string"))
     assert {r["line"]: (r["repairs"], r["students"], r["compiled"]) for r in found.collect()} == {"int x": (3, 2, 1), "z": (1, 1, 1)}
+
+
+def test_code_texts_are_shuffled_once(spark, tiny_dir):
+    from coursepulse.operators.repairs import breaking_lines
+    from coursepulse.sources.dataset import load_table
+
+    found = breaking_lines(load_table(spark, tiny_dir, "event_log"), load_table(spark, tiny_dir, "code_states"))
+    execution = found._jdf.queryExecution()
+    execution.toRdd().count()
+    final = execution.executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("ReusedExchange") == 2 and final.count("FileScan parquet") == 1
