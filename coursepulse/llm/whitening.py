@@ -120,6 +120,7 @@ def _vectors(a: np.ndarray) -> np.ndarray:
             own = x[:, group]
             small = own.T @ a @ own
             x[:, group] = own @ _rough_vectors(small - np.eye(len(group), dtype=HIGH) * np.diag(small).mean())
+        x = x @ (3 * np.eye(len(a), dtype=HIGH) - x.T @ x) / 2  # turning close vectors leaves them slightly askew
     return x
 
 
