@@ -257,3 +257,14 @@ def test_predictions_below_zero_are_low(spark):
     listed = {r["subject_id"]: r for r in M.early_warning_list(roster, outcomes, events).collect()}
     assert set(listed) == {s for s, g in rows if g < 0}
     assert all(r["predicted_grade"] < 0 and r["predicted_band"] == "Low (0-0.3)" for r in listed.values())
+
+
+def test_training_rows_are_split_by_their_number(spark, monkeypatch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(M, "ROWS_PER_PART", 10)
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        parts = [M.fit_layout(spark.range(rows), ["id"]).rdd.getNumPartitions() for rows in (0, 50, 195)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert parts == [8, 8, 20]
