@@ -23,7 +23,7 @@ from coursepulse.llm.common import let, stored, words
 #: Words of a phrase. Repeats of twice as many are found for certain.
 PHRASE_WORDS = 25
 #: Bits of a phrase's mark that hold its place, so that the first of equal phrases is kept.
-PLACE_MASK = (1 << 24) - 1
+PLACE_MASK = (1 << 31) - 1
 #: Stands for deleted words while a text is put together; the text's own \x01 is written \x01e meanwhile.
 DELETED = "\x01m"
 
@@ -41,29 +41,26 @@ def over_phrases(values: Column, join: Callable[[Column, Column], Column]) -> Co
     width = 1
     while width < PHRASE_WORDS:
         step = min(width, PHRASE_WORDS - width)
-        values = let(values, neighbours_joined(step, join))
+        values = let(values, joined_to_earlier(step, join))
         width += step
-    return values
+    # Both ends reach past the text until here: cutting them off once costs far less than in every step.
+    return let(values, lambda v: F.slice(v, F.lit(PHRASE_WORDS), F.greatest(F.size(v) - 2 * (PHRASE_WORDS - 1), F.lit(0))))
 
 
-def neighbours_joined(step: int, join: Callable[[Column, Column], Column]) -> Callable[[Column], Column]:
-    """Join each value with the one ``step`` places on."""
-
-    def joined(values: Column) -> Column:
-        left = F.greatest(F.size(values) - step, F.lit(0))
-        return F.zip_with(F.slice(values, F.lit(1), left), F.slice(values, F.lit(step + 1), left), lambda a, b: join(a, b))
-
-    return joined
+def joined_to_earlier(step: int, join: Callable[[Column, Column], Column]) -> Callable[[Column], Column]:
+    """Join each value to the one ``step`` places before; the result has ``step`` more, and nulls stand for what is missing."""
+    missing = F.array_repeat(F.lit(None).cast("long"), step)
+    return lambda values: F.zip_with(F.concat(missing, values), values, lambda earlier, value: join(earlier, value))
 
 
 def kept_phrases(hashes: Column) -> Column:
     """The winnowed phrases of a text's word hashes: an array of (place, phrase)."""
 
     def winnowed(phrases: Column) -> Column:
-        marks = F.transform(phrases, lambda phrase, i: phrase.bitwiseAND(F.lit(~PLACE_MASK)).bitwiseOR(i.cast("long").bitwiseAND(F.lit(PLACE_MASK))))
+        marks = F.transform(phrases, lambda phrase, i: phrase.bitwiseAND(F.lit(~PLACE_MASK)).bitwiseOR(i.cast("long")))
         smallest = let(marks, lambda m: F.when(F.size(m) < PHRASE_WORDS, F.array(F.array_min(m))).otherwise(over_phrases(m, F.least)))
-        places = F.transform(smallest, lambda mark, i: (i + F.pmod(mark.bitwiseAND(F.lit(PLACE_MASK)) - i, F.lit(PLACE_MASK + 1))).cast("int"))
-        return F.transform(F.array_distinct(places), lambda place: F.struct(place.alias("place"), F.get(phrases, place).alias("phrase")))
+        places = F.transform(F.array_distinct(smallest), lambda mark: mark.bitwiseAND(F.lit(PLACE_MASK)).cast("int"))
+        return F.transform(places, lambda place: F.struct(place.alias("place"), F.get(phrases, place).alias("phrase")))
 
     return let(over_phrases(hashes, F.xxhash64), lambda phrases: F.when(F.size(phrases) > 0, winnowed(phrases)))
 
@@ -109,21 +106,27 @@ def equal_words(a: Column, b: Column) -> Column:
 def without(text: Column, runs: Column) -> Column:
     """(text, removed_lines) of a text without its repeated runs, each extended as far as its words are equal."""
 
-    def extended(hashes: Column) -> Column:
+    def hashed(pieces: Column) -> Column:
+        return F.transform(pieces, lambda piece: F.xxhash64(F.rtrim(piece, F.lit(" \t\n\v\f\r"))))
+
+    def extended(pieces: Column) -> Column:
         return F.transform(runs, lambda r: F.struct(
-            (r["first"] - equal_words(words_before(hashes, r["first"]), r["before"])).alias("start"),
-            (r["last"] + PHRASE_WORDS + equal_words(words_after(hashes, r["last"]), r["after"])).alias("end"),
+            (r["first"] - equal_words(hashed(words_before(pieces, r["first"])), r["before"])).alias("start"),
+            (r["last"] + PHRASE_WORDS + equal_words(hashed(words_after(pieces, r["last"])), r["after"])).alias("end"),
         ))
 
+    def joined(pieces: Column) -> Column:
+        return F.replace(F.array_join(pieces, ""), F.lit("\x01"), F.lit("\x01e"))
+
     def marked(pieces: Column, ranges: Column) -> Column:
         def piece(r: Column, i: Column) -> Column:
             at = F.when(i == 0, 0).otherwise(F.get(ranges, i - 1)["end"])
             start = F.greatest(r["start"], at)
-            kept = F.array_join(F.slice(pieces, at + 1, start - at), "")
+            kept = joined(F.slice(pieces, at + 1, start - at))
             return F.concat(kept, F.regexp_replace(F.array_join(F.slice(pieces, start + 1, r["end"] - start), ""), r"[^\x20\x09-\x0D][^\n]*", DELETED))
 
         rest = F.slice(pieces, F.element_at(ranges, -1)["end"] + 1, F.size(pieces))
-        return F.concat(F.array_join(F.transform(ranges, piece), ""), F.array_join(rest, ""))
+        return F.concat(F.array_join(F.transform(ranges, piece), ""), joined(rest))
 
     def finished(lines: Column) -> Column:
         emptied = lambda line: F.contains(line, F.lit(DELETED)) & ~F.replace(line, F.lit(DELETED), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
@@ -133,9 +136,8 @@ def without(text: Column, runs: Column) -> Column:
         ))
 
     indent = F.regexp_extract(text, r"^[\x20\x09-\x0D]*", 0)
-    body = F.replace(F.substring(text, F.length(indent) + 1, F.length(text)), F.lit("\x01"), F.lit("\x01e"))
-    pieces = F.split(body, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")  # a word and the space after it
-    whole = let(pieces, lambda p: let(let(word_hashes(text), extended), lambda ranges: F.concat(indent, marked(p, ranges))))
+    pieces = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))  # a word and the space after it
+    whole = let(pieces, lambda p: let(extended(p), lambda ranges: F.concat(indent, marked(p, ranges))))
     return let(F.split(whole, "\n"), finished)
 
 

@@ -248,6 +248,14 @@ def test_repeated_passages_go_and_other_words_stay(documents, repeated, no_docum
     assert line_dedup.drop_repeated_lines(no_documents, "doc_id", "text").count() == 0
 
 
+def test_neighbours_are_joined_without_copies_of_the_text_at_every_step(spark):
+    rows = [[(k * 7919) % 1009 for k in range(n)] for n in (0, 1, 24, 25, 26, 60)]
+    least = line_dedup.over_phrases(F.col("v"), F.least)
+    got = spark.createDataFrame([(r,) for r in rows], "v array<bigint>").select("v", least.alias("least")).collect()
+    assert all(r["least"] == [min(r["v"][k : k + 25]) for k in range(len(r["v"]) - 24)] for r in got) and len(got) == len(rows)
+    assert str(least).count("slice(") == 1
+
+
 def test_a_repeat_inside_lines_goes_and_the_lines_around_it_stay(spark):
     passage = [f"p{k}" for k in range(53)]
     texts = ["start " + " ".join(passage) + " end", "  own \x01words " + " ".join(passage[:20]) + "\n" + " ".join(passage[20:40]) + "\n\n" + " ".join(passage[40:]) + " go on\nlast"]
