stream_study_sessions: events are summed up by time slot before sessions are put in order

Symptom: Bringing work sessions up to date read the clean events three times, and every event went through all ordering steps.
Evidence: 2.8 million log rows led to 14.6 million rows read; dividing events into ordered runs scanned them once only to sample its boundaries, and the pass that finds the students of a micro-batch read all 11 columns.
Fix: Events of one slot as long as the allowed gap always share a session, so they are summed up by student, slot and problem first, and only the sums are ordered. The stream of new events carries student ids only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1441 -> 1305 s, shuffle 7.93 -> 6.80 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.09 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 495 -> 243 MB; at 6 GB of input CPU 7248 -> 5810 s, shuffle 51.88 -> 41.12 GB, spill 0.00 -> 0.00 GB, read 15.53 -> 6.46 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 890 -> 1042 MB; with hot keys, at 1 GB of input CPU 1536 -> 1338 s, shuffle 7.49 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 1.08 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -90,12 +90,23 @@ def study_sessions(events: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
 
 
 def sessions_from_timed(timed: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
-    """Sessions from distinct timed events (event_id, subject_id, event_type, problem_id, event_time)."""
-    sessions = with_session_start(timed, gap_seconds=gap_minutes * 60.0)
-    summary = sessions.groupBy("subject_id", "session_start").agg(
-        F.max("event_time").alias("session_end"),
+    """Sessions from distinct timed events (subject_id, event_type, problem_id, event_time).
+
+    Events of one time slot as long as the gap always share a session, so a student's events
+    are first summed up by slot and problem, and only these sums are put in order.
+    """
+    slot = F.window("event_time", f"{max(1, int(gap_minutes * 60_000_000))} microseconds")
+    stretches = timed.groupBy("subject_id", slot.alias("slot"), "problem_id").agg(
+        F.min("event_time").alias("event_time"),
+        F.max("event_time").alias("last_time"),
         F.count(F.lit(1)).alias("events"),
         count_where(F.col("event_type") == RUN).alias("runs"),
+    )
+    sessions = with_session_start(stretches.drop("slot"), gap_seconds=gap_minutes * 60.0, tiebreak="problem_id", until="last_time")
+    summary = sessions.groupBy("subject_id", "session_start").agg(
+        F.max("last_time").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.sum("runs").alias("runs"),
         F.count_distinct("problem_id").alias("problems"),
     )
     return summary.select(

@@ -227,7 +227,7 @@ def refresh_sessions(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.where(F.col("subject_id").isNotNull()).select("subject_id", "subject_bucket").distinct().persist()
+        touched = batch.distinct().persist()
         # At most STUDENT_BUCKETS values: the partitions to read back.
         buckets = [r["subject_bucket"] for r in touched.select("subject_bucket").distinct().collect()]
         if not buckets:
@@ -235,15 +235,16 @@ def refresh_sessions(
             return
         history = spark.read.schema(CLEAN_EVENT_SCHEMA).parquet(clean_table_dir).where(F.col("subject_bucket").isin(buckets))
         timed = history.where(F.col("event_time").isNotNull()).join(touched.select("subject_id"), "subject_id", "left_semi")
-        rebuilt = sessions_from_timed(timed.select("event_id", "subject_id", "event_type", "problem_id", "event_time"), gap_minutes)
+        rebuilt = sessions_from_timed(timed.select("subject_id", "event_type", "problem_id", "event_time"), gap_minutes)
         # A replay is newer than what a crash may have left of the same batch.
         stamp = f"{batch_id:012d}-{time.time_ns():020d}-{uuid.uuid4().hex}"
         rebuilt.withColumn(BATCH, F.lit(stamp)).write.mode("append").parquet(sessions_dir)
         touched.unpersist()
 
+    # A micro-batch comes with all columns of its stream, so the stream has only those that tell its students.
+    students = clean_event_stream(spark, clean_table_dir).where(F.col("subject_id").isNotNull()).select("subject_id", "subject_bucket")
     query = (
-        clean_event_stream(spark, clean_table_dir)
-        .writeStream.foreachBatch(publish)
+        students.writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -253,7 +254,7 @@ def refresh_sessions(
 
 def current_sessions(spark: SparkSession, sessions_dir: str) -> DataFrame:
     """Every student's sessions as of the last micro-batch that touched them."""
-    empty = sessions_from_timed(spark.createDataFrame([], CLEAN_EVENT_SCHEMA).select("event_id", "subject_id", "event_type", "problem_id", "event_time"))
+    empty = sessions_from_timed(spark.createDataFrame([], CLEAN_EVENT_SCHEMA).select("subject_id", "event_type", "problem_id", "event_time"))
     written = read_if_written(spark, sessions_dir, T.StructType(empty.schema.fields + [T.StructField(BATCH, T.StringType())]))
     newest = written.groupBy("subject_id").agg(F.max(BATCH).alias(BATCH))
     return written.join(newest, ["subject_id", BATCH], "left_semi").drop(BATCH)
