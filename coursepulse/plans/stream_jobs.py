stream_student_activity: the log is shuffled once, not a second time to lay it out by student

Symptom: Keeping student activity current moved the log through two shuffles of whole rows before any figure was counted.
Evidence: Of 519 MB shuffled for 2.8 million log rows, 238 MB went into dropping redelivered events and 239 MB into dividing the clean table by student; only work that goes back to some students' history needs that order, and this stream reads each event once.
Fix: Streaming aggregates keep a clean table with the same rows and columns that isn't divided by student, in a folder of its own, so an existing job reads its log anew once. Event times and student buckets are added after the last shuffle of every ingest.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1138 -> 1149 s, shuffle 6.20 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.65 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 168 -> 201 MB; at 6 GB of input CPU 5326 -> 5211 s, shuffle 38.46 -> 26.55 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 10.08 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 872 -> 336 MB; with hot keys, at 1 GB of input CPU 1234 -> 1163 s, shuffle 5.75 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.55 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 503 -> 201 MB.

@@ -24,50 +24,53 @@ def _work_folder(spark: SparkSession, folder: str, job: str) -> str:
     return job_folder(spark, job, folder, files.agg(F.min("file")).first()[0])
 
 
-def _ingest(spark: SparkSession, folder: str, job: str) -> tuple[str, str]:
+def _ingest(spark: SparkSession, folder: str, job: str, by_student: bool = True) -> tuple[str, str]:
+    """Bring the job's clean table up to date. Without ``by_student`` it and what is made from it have a folder of their own."""
     work = _work_folder(spark, folder, job)
+    if not by_student:
+        work = f"{work}/undivided"
     clean = f"{work}/clean_events"
     files = spark.read.schema(SCHEMAS["event_log"]).parquet(f"{folder}/{EVENT_LOG}").inputFiles()
     one_file = len(files) == 1 and files[0].endswith(f"/{EVENT_LOG}")
     # A stream reads folders only, so a single file is picked from its folder by name.
     landing, pattern = (folder, EVENT_LOG) if one_file else (f"{folder}/{EVENT_LOG}", "*")
-    S.ingest_events(spark, landing, clean, f"{work}/_checkpoints/ingest", file_pattern=pattern)
+    S.ingest_events(spark, landing, clean, f"{work}/_checkpoints/ingest", file_pattern=pattern, by_student=by_student)
     return work, clean
 
 
+def _aggregate(spark: SparkSession, folder: str, job: str, name: str) -> DataFrame:
+    """Bring a streaming aggregate up to date. It reads each clean event once, so these need not lie by student."""
+    work, clean = _ingest(spark, folder, job, by_student=False)
+    return S.run_stream_aggregate(spark, name, clean, work)
+
+
 def run_stream_event_ingest(spark: SparkSession, folder: str) -> DataFrame:
     _, clean = _ingest(spark, folder, "stream_event_ingest")
     return spark.read.schema(S.CLEAN_EVENT_SCHEMA).parquet(clean).drop("subject_bucket")
 
 
 def run_stream_runs_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    work, clean = _ingest(spark, folder, "stream_runs_by_hour")
-    return S.run_stream_aggregate(spark, "runs_by_hour", clean, work)
+    return _aggregate(spark, folder, "stream_runs_by_hour", "runs_by_hour")
 
 
 def run_stream_problem_failed_compiles(spark: SparkSession, folder: str) -> DataFrame:
-    work, clean = _ingest(spark, folder, "stream_problem_failed_compiles")
-    return S.run_stream_aggregate(spark, "problem_failed_compiles", clean, work)
+    return _aggregate(spark, folder, "stream_problem_failed_compiles", "problem_failed_compiles")
 
 
 def run_stream_student_activity(spark: SparkSession, folder: str) -> DataFrame:
-    work, clean = _ingest(spark, folder, "stream_student_activity")
-    return S.run_stream_aggregate(spark, "student_activity", clean, work)
+    return _aggregate(spark, folder, "stream_student_activity", "student_activity")
 
 
 def run_stream_stuck_students(spark: SparkSession, folder: str) -> DataFrame:
-    work, clean = _ingest(spark, folder, "stream_stuck_students")
-    return S.run_stream_aggregate(spark, "stuck_students", clean, work)
+    return _aggregate(spark, folder, "stream_stuck_students", "stuck_students")
 
 
 def run_stream_student_status(spark: SparkSession, folder: str) -> DataFrame:
-    work, clean = _ingest(spark, folder, "stream_student_status")
-    return S.run_stream_aggregate(spark, "student_status", clean, work)
+    return _aggregate(spark, folder, "stream_student_status", "student_status")
 
 
 def run_hourly_event_windows(spark: SparkSession, folder: str) -> DataFrame:
-    work, clean = _ingest(spark, folder, "hourly_event_windows")
-    return S.run_stream_aggregate(spark, "hourly_event_windows", clean, work)
+    return _aggregate(spark, folder, "hourly_event_windows", "hourly_event_windows")
 
 
 def run_stream_study_sessions(spark: SparkSession, folder: str) -> DataFrame:

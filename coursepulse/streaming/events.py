@@ -5,9 +5,10 @@ with late and redelivered events. One ingest stream parses event times, drops
 redelivered copies (streaming deduplication on event_id, its state kept in the
 state store and checkpointed) and appends to a clean table through the
 exactly-once file sink. Downstream streams read that clean table as a stream,
-so every analysis sees each event once. The clean table is partitioned by a
-hash bucket of the student id, so work that revisits some students' history
-reads only their buckets.
+so every analysis sees each event once. Where work revisits some students'
+history, the clean table is partitioned by a hash bucket of the student id, so it
+reads only their buckets. Streams that read each event once need no such order, and
+dividing events by student would shuffle the whole log a second time.
 
 Aggregating streams keep their per-key partial results in streaming state and
 append only the keys that a micro-batch changed, so a batch costs what it brings
@@ -86,26 +87,26 @@ def ingest_events(
     checkpoint_dir: str,
     file_pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    by_student: bool = True,
 ) -> str:
     """Append every new event of the landing folder to the clean table, each event_id once.
 
     Processes what is available and returns; rerunning with the same
-    checkpoint resumes where the last run stopped.
+    checkpoint resumes where the last run stopped. ``by_student`` partitions the
+    table by student bucket; it must stay the same for the life of a table.
     """
     keep_state_on_disk(spark)
-    stream = raw_event_stream(spark, landing_dir, file_pattern, max_files_per_trigger)
-    clean = (
-        stream.withColumn("event_time", parse_event_time("server_timestamp"))
-        .dropDuplicates(["event_id"])
-        .withColumn("subject_bucket", student_bucket())
-    )
-    # Tasks that write many buckets each would leave many small files, so each bucket goes to a few tasks only.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.pmod(F.xxhash64("event_id"), F.lit(max(1, tasks // STUDENT_BUCKETS)))
-    clean = clean.repartition(tasks, "subject_bucket", spread)
+    events = raw_event_stream(spark, landing_dir, file_pattern, max_files_per_trigger).dropDuplicates(["event_id"])
+    if by_student:
+        # Tasks that write many buckets each would leave many small files, so each bucket goes to a few tasks only.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spread = F.pmod(F.xxhash64("event_id"), F.lit(max(1, tasks // STUDENT_BUCKETS)))
+        events = events.repartition(tasks, student_bucket(), spread)
+    # Columns that follow from others are added last, so that no shuffle carries them.
+    clean = events.withColumn("event_time", parse_event_time("server_timestamp")).withColumn("subject_bucket", student_bucket())
     query = (
         clean.writeStream.format("parquet")
-        .partitionBy("subject_bucket")
+        .partitionBy(*(["subject_bucket"] if by_student else []))
         .outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)

@@ -42,6 +42,18 @@ def test_ingest_writes_one_file_per_bucket_and_batch(spark, odd_dir, tmp_path):
     assert 1 < len(files) == len(buckets) <= E.STUDENT_BUCKETS
 
 
+def test_streams_that_read_each_event_once_do_not_divide_the_log_by_student(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(J, "job_folder", lambda spark, job, *inputs: str(tmp_path / job))
+    J.run_stream_student_activity(spark, odd_dir)
+    plain, by_student = J.run_stream_event_ingest(spark, odd_dir), tmp_path / "stream_event_ingest" / "clean_events"
+    assert list(by_student.glob("subject_bucket=*"))
+    clean = tmp_path / "stream_student_activity" / "undivided" / "clean_events"
+    assert not list(clean.glob("subject_bucket=*"))
+    assert 1 < len(list(clean.glob("*.parquet"))) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    both = [spark.read.schema(E.CLEAN_EVENT_SCHEMA).parquet(str(table)).select(E.CLEAN_EVENT_SCHEMA.names) for table in (clean, by_student)]
+    assert _rows(both[0]) == _rows(both[1]) and plain.count() == both[0].count()
+
+
 @pytest.mark.parametrize(
     "job,sql",
     [
