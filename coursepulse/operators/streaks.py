stream_stuck_students: a day's compiles are summed up when they change, not at every read

Symptom: Reading the current streaks shuffled the full lists of compiles of every student, problem and day.
Evidence: The published changes held each day's whole list, though only a short summary of the day is needed to join streaks; the lists took 19 MB of files and 29 of 322 MB shuffled.
Fix: The stream publishes the day's summary. It goes to a new table, filled from all clean events; the older one is no longer read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1311 -> 1162 s, shuffle 6.49 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.73 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 168 -> 75 MB; at 6 GB of input CPU 7112 -> 5618 s, shuffle 39.37 -> 21.56 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 10.47 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 872 -> 336 MB; with hot keys, at 1 GB of input CPU 1618 -> 1352 s, shuffle 6.03 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.62 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 503 -> 75 MB.

@@ -16,13 +16,6 @@ from coursepulse.operators.events import FAILED, SUCCESS, has_keys
 PAIR = ["subject_id", "assignment_id", "problem_id"]
 
 
-def daily_compiles(timed: DataFrame) -> DataFrame:
-    """Per student, problem and UTC day, its compiles as (event_time, event_id, failed). Each event must come once."""
-    compiles = timed.where(F.col("compile_result").isin(FAILED, SUCCESS) & has_keys(*PAIR, "event_time"))
-    compile_ = F.struct("event_time", "event_id", (F.col("compile_result") == FAILED).alias("failed"))
-    return compiles.groupBy(*PAIR, F.to_date("event_time").alias("day")).agg(F.collect_list(compile_).alias("compiles"))
-
-
 def _summary(compiles: Column, longest: Column, lead: Column, trail: Column, since: Column, lead_since: Column) -> Column:
     return F.struct(
         compiles.cast("bigint").alias("compiles"), longest.cast("bigint").alias("longest"), lead.cast("bigint").alias("lead"),
@@ -47,21 +40,31 @@ def _joined(a: Column, b: Column) -> Column:
     )
 
 
-def stuck_students(days: DataFrame) -> DataFrame:
-    """The streaks of every student on every problem, from ``daily_compiles``."""
+def _nothing() -> Column:
     zero, never = F.lit(0), F.lit(None)
-    nothing = _summary(zero, zero, zero, zero, never, never)
+    return _summary(zero, zero, zero, zero, never, never)
+
+
+def daily_compiles(timed: DataFrame) -> DataFrame:
+    """Per student, problem and UTC day, the ``summary`` of its compiles. Each event must come once."""
+    compiles = timed.where(F.col("compile_result").isin(FAILED, SUCCESS) & has_keys(*PAIR, "event_time"))
+    compile_ = F.struct("event_time", "event_id", (F.col("compile_result") == FAILED).alias("failed"))
+    days = compiles.groupBy(*PAIR, F.to_date("event_time").alias("day")).agg(F.collect_list(compile_).alias("compiles"))
 
     def single(compile_: Column) -> Column:
         failed = compile_["failed"].cast("int")
         time = F.when(compile_["failed"], compile_["event_time"])
         return _summary(F.lit(1), failed, failed, failed, time, time)
 
-    one_day = F.aggregate(F.array_sort("compiles"), nothing, lambda so_far, c: _joined(so_far, single(c)))
-    whole = F.aggregate("days", nothing, lambda so_far, day: _joined(so_far, day["summary"]))
-    summaries = days.select(*PAIR, F.struct("day", one_day.alias("summary")).alias("day"))
+    one_day = F.aggregate(F.array_sort("compiles"), _nothing(), lambda so_far, c: _joined(so_far, single(c)))
+    return days.select(*PAIR, "day", one_day.alias("summary"))
+
+
+def stuck_students(days: DataFrame) -> DataFrame:
+    """The streaks of every student on every problem, from ``daily_compiles``."""
+    whole = F.aggregate("days", _nothing(), lambda so_far, day: _joined(so_far, day["summary"]))
     return (
-        summaries.groupBy(*PAIR).agg(F.array_sort(F.collect_list("day")).alias("days")).withColumn("all", whole)
+        days.groupBy(*PAIR).agg(F.array_sort(F.collect_list(F.struct("day", "summary"))).alias("days")).withColumn("all", whole)
         .select(*PAIR, "all.compiles", F.col("all.trail").alias("current_streak"), F.col("all.longest").alias("longest_streak"), F.col("all.since").alias("stuck_since"))
     )
 

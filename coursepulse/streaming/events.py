@@ -288,6 +288,8 @@ STATE_BUILDERS = {
     "stuck_students": (daily_compiles, [*PAIR, "day"], stuck_students),
     "hourly_event_windows": (hourly_windows_state, ["w", "event_type", "subject_id"], finalise_hourly_windows),
 }
+# Analyses whose table of changes got other columns. A new table is filled from all clean events; the old one is not read.
+TABLE_NAMES = {"stuck_students": "daily_streaks"}
 
 
 def run_stream_aggregate(spark: SparkSession, name: str, clean_table_dir: str, work_dir: str) -> DataFrame:
@@ -295,7 +297,7 @@ def run_stream_aggregate(spark: SparkSession, name: str, clean_table_dir: str, w
     build, keys, finalise = STATE_BUILDERS[name]
     keep_state_on_disk(spark)
     state = build(clean_event_stream(spark, clean_table_dir))
-    table = f"{work_dir}/state/{name}"
+    table = f"{work_dir}/state/{TABLE_NAMES.get(name, name)}"
     append_changes(state, table, f"{table}/_checkpoint", keys)
     return finalise(current_state(spark, table, state.schema, keys))
 

@@ -7,6 +7,7 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duckdb_for, normalised_rows
 from coursepulse.functions.sqltext import TIMED_EVENTS
@@ -185,6 +186,17 @@ def test_late_success_splits_a_streak(spark):
     assert streaks(2, [(7, "05T10:00:00", "Success"), failures[0]]) == [(6, 0, 2, "None")]
 
 
+def test_a_day_of_compiles_is_published_as_one_summary(spark):
+    # Made-up compiles of one student: three failures, a success, two failures; those without a problem or a time don't count.
+    results = ["Error", "Error", "Error", "Success", "Error", "Error", None]
+    rows = [(i, "s", 1, 1, f"2026-02-03 10:0{i}:00", result) for i, result in enumerate(results)]
+    rows += [(8, "s", 1, None, "2026-02-03 10:08:00", "Error"), (9, "s", 1, 1, None, "Error")]
+    names = "event_id long, subject_id string, assignment_id long, problem_id long, event_time string, compile_result string"
+    timed = spark.createDataFrame(rows, names).withColumn("event_time", F.col("event_time").cast("timestamp_ntz"))
+    [day] = K.daily_compiles(timed.repartition(3)).select(*K.PAIR, "summary.*").collect()
+    assert [*map(str, day)] == ["s", "1", "1", "6", "3", "3", "2", "2026-02-03 10:04:00", "2026-02-03 10:00:00"]
+
+
 def test_readers_see_the_same_rows_while_changes_are_compacted(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(E, "COMPACT_EVERY", 2)
     compact, seen = E.compact, []
